@@ -183,52 +183,24 @@ def _sql_is_number(k: str) -> str:
 
 
 def _sql_exact(v: str, k: str, t: str) -> str:
-    """DECIMAL(38,18) of a number or numeric text, else NULL."""
+    """DECIMAL(38,18) of a number or numeric text, else NULL (JSON integers are left to the fast path)."""
     return (
-        f"CASE WHEN {_sql_is_number(k)} THEN try_variant_get({v}, '$', 'decimal(38,18)') "
+        f"CASE WHEN {k} = 'BIGINT' THEN NULL "
+        f"WHEN {_sql_is_number(k)} THEN try_variant_get({v}, '$', 'decimal(38,18)') "
         f"WHEN {k} = 'STRING' AND {t} RLIKE '{_SQL_NUMERIC_TEXT}' THEN try_cast(trim({t}) AS decimal(38,18)) END"
     )
 
 
-def _sql_integer(v: str, k: str, t: str, bits: int) -> tuple[str, str]:
+def _sql_whole(d: str, bits: int) -> str:
     low, high = _INT_RANGE if bits == 32 else _BIGINT_RANGE
-    target = "int" if bits == 32 else "bigint"
-    exact = _sql_exact(v, k, t)
-    # Fast path: a JSON integer literal needs no decimal arithmetic.
-    fast = f"try_variant_get({v}, '$', '{target}')"
-    slow_ok = f"(({exact}) IS NOT NULL AND ({exact}) = floor({exact}) AND ({exact}) BETWEEN {low} AND {high})"
-    value = f"CASE WHEN {k} = 'BIGINT' THEN {fast} WHEN {slow_ok} THEN CAST(({exact}) AS {target}) END"
-    ok = f"({_sql_absent(v)} OR CASE WHEN {k} = 'BIGINT' THEN {fast} IS NOT NULL ELSE {slow_ok} END)"
-    return value, ok
+    return f"({d} IS NOT NULL AND {d} = floor({d}) AND {d} BETWEEN {low} AND {high})"
 
 
-def _sql_float(v: str, k: str, t: str) -> tuple[str, str]:
-    dbl = (
+def _sql_float(v: str, k: str, t: str) -> str:
+    return (
         f"CASE WHEN {_sql_is_number(k)} THEN try_variant_get({v}, '$', 'double') "
         f"WHEN {k} = 'STRING' AND {t} RLIKE '{_SQL_NUMERIC_TEXT}' THEN try_cast(trim({t}) AS double) END"
     )
-    return f"CAST(({dbl}) AS float)", f"({_sql_absent(v)} OR ({dbl}) IS NOT NULL)"
-
-
-def _sql_text(v: str, k: str, t: str) -> tuple[str, str]:
-    good = f"({k} = 'STRING' OR {_sql_is_number(k)})"
-    return f"CASE WHEN {good} THEN {t} END", f"({_sql_absent(v)} OR {good})"
-
-
-def _sql_int_array(v: str, k: str, a: str) -> tuple[str, str]:
-    """``a`` is the field as array<string>: numbers give their text, JSON null NULL."""
-    as_int = f"try_variant_get({v}, '$', 'array<int>')"
-    plain = f"({k} LIKE 'ARRAY%' AND {a} IS NOT NULL AND CAST({as_int} AS array<string>) <=> {a})"
-    num = f"CASE WHEN e RLIKE '{_SQL_NUMERIC_TEXT}' THEN try_cast(trim(e) AS decimal(38,18)) END"
-    lo, hi = _INT_RANGE
-    elem_ok = f"(e IS NULL OR (({num}) IS NOT NULL AND ({num}) = floor({num}) AND ({num}) BETWEEN {lo} AND {hi}))"
-    slow_ok = f"({k} LIKE 'ARRAY%' AND forall({a}, e -> {elem_ok}))"
-    value = (
-        f"CASE WHEN {plain} THEN {as_int} "
-        f"WHEN {slow_ok} THEN transform({a}, e -> CAST(({num}) AS int)) END"
-    )
-    ok = f"({_sql_absent(v)} OR {plain} OR {slow_ok})"
-    return value, ok
 
 
 def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload: str = "payload"):
@@ -237,55 +209,110 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
     ``_reason`` is NULL for a good record, else ``unparseable`` (not a JSON
     object), ``missing_id`` (id missing or null), ``bad_id`` or
     ``bad_field:<field>`` naming the first failing field in list order.
+
+    Stages: parse; extract each field's VARIANT; classify it (type name, text,
+    exact number, fast integer); compute values and checks without lambda
+    functions, so the projection stays in whole-stage code generation; last,
+    the few arrays that are not plain integer lists are checked element by
+    element in a small projection of their own.
     """
-    names = ["id"] + [f for _, f, _ in fields if f != "id"]
-    names = list(dict.fromkeys(names))
+    names = list(dict.fromkeys(["id"] + [f for _, f, _ in fields]))
     kinds = {f: t for _, f, t in fields}
     kinds.setdefault("id", INT)
-    ids = {n: i for i, n in enumerate(names)}
-    kept = [F.col(c) for c in keep]
-    parsed = df.select(*kept, F.col(payload).alias("_payload"), parse_record(F.col(payload)).alias("_parsed"))
+    ix = {n: i for i, n in enumerate(names)}
+    kept = [f"`{c}`" for c in keep]
+    parsed = df.select(*[F.col(c) for c in keep], F.col(payload).alias("_payload"), parse_record(F.col(payload)).alias("_parsed"))
     extracted = parsed.select(
-        *kept,
+        *[F.col(c) for c in keep],
         is_json_object(F.col("_payload"), F.col("_parsed")).alias("_is_object"),
-        *[field_of(F.col("_parsed"), n).alias(f"_v{ids[n]}") for n in names],
+        *[field_of(F.col("_parsed"), n).alias(f"_v{ix[n]}") for n in names],
     )
-    classify = []
+    # Stage: type name and text of every field.
+    first = []
     for n in names:
-        i = ids[n]
-        classify.append(f"schema_of_variant(_v{i}) AS _k{i}")
+        i = ix[n]
+        first += [f"_v{i}", f"schema_of_variant(_v{i}) AS _k{i}", f"{_sql_absent(f'_v{i}')} AS _n{i}"]
         if kinds[n] == INT_ARRAY:
-            classify.append(f"try_variant_get(_v{i}, '$', 'array<string>') AS _a{i}")
+            first += [f"try_variant_get(_v{i}, '$', 'array<string>') AS _a{i}", f"try_variant_get(_v{i}, '$', 'array<int>') AS _ai{i}"]
         else:
-            classify.append(f"try_variant_get(_v{i}, '$', 'string') AS _t{i}")
-    classified = extracted.selectExpr(*[f"`{c}`" for c in keep], "_is_object", *[f"_v{ids[n]}" for n in names], *classify)
-
-    def typed(n: str) -> tuple[str, str]:
-        i = ids[n]
+            first.append(f"try_variant_get(_v{i}, '$', 'string') AS _t{i}")
+    classified = extracted.selectExpr(*kept, "_is_object", *first)
+    # Stage: exact numbers, fast integers, plain arrays.
+    second = []
+    for n in names:
+        i, kind = ix[n], kinds[n]
         v, k = f"_v{i}", f"_k{i}"
-        kind = kinds[n]
-        if kind == INT_ARRAY:
-            return _sql_int_array(v, k, f"_a{i}")
-        t = f"_t{i}"
-        if kind == INT:
-            return _sql_integer(v, k, t, 32)
-        if kind == BIGINT:
-            return _sql_integer(v, k, t, 64)
-        if kind == FLOAT:
-            return _sql_float(v, k, t)
-        return _sql_text(v, k, t)
-
-    checks = []
-    values = []
+        second += [f"_k{i}", f"_n{i}"]
+        if kind in (INT, BIGINT):
+            target = "int" if kind == INT else "bigint"
+            second += [f"CASE WHEN {k} = 'BIGINT' THEN try_variant_get({v}, '$', '{target}') END AS _f{i}",
+                       f"{_sql_exact(v, k, f'_t{i}')} AS _d{i}"]
+        elif kind == FLOAT:
+            second.append(f"CAST(({_sql_float(v, k, f'_t{i}')}) AS float) AS _x{i}")
+        elif kind == STRING:
+            second += [f"_t{i}"]
+        else:
+            second += [f"_a{i}", f"_ai{i}",
+                       f"({k} LIKE 'ARRAY%' AND _a{i} IS NOT NULL AND CAST(_ai{i} AS array<string>) <=> _a{i}) AS _p{i}"]
+    staged = classified.selectExpr(*kept, "_is_object", *second)
+    # Stage: values and checks, no lambda functions.
+    third = []
+    arrays = []
+    for n in names:
+        i, kind = ix[n], kinds[n]
+        k, absent = f"_k{i}", f"_n{i}"
+        if kind in (INT, BIGINT):
+            bits = 32 if kind == INT else 64
+            target = "int" if kind == INT else "bigint"
+            whole = _sql_whole(f"_d{i}", bits)
+            third += [f"coalesce(_f{i}, CASE WHEN {whole} THEN CAST(_d{i} AS {target}) END) AS _val{i}",
+                      f"({absent} OR _f{i} IS NOT NULL OR {whole}) AS _ok{i}"]
+        elif kind == FLOAT:
+            third += [f"_x{i} AS _val{i}", f"({absent} OR _x{i} IS NOT NULL) AS _ok{i}"]
+        elif kind == STRING:
+            good = f"({k} = 'STRING' OR {_sql_is_number(k)})"
+            third += [f"CASE WHEN {good} THEN _t{i} END AS _val{i}", f"({absent} OR {good}) AS _ok{i}"]
+        else:
+            third += [f"_k{i}", absent, f"_a{i}", f"_ai{i}", f"_p{i}"]
+            arrays.append(i)
+    checked = staged.selectExpr(*kept, "_is_object", "_n0 AS _id_absent", *third)
+    # Stage: arrays that are not plain integer lists, element by element.
+    fourth = []
     for n in names:
-        value, ok = typed(n)
-        values.append(f"{value} AS _val{ids[n]}")
-        checks.append(f"{ok} AS _ok{ids[n]}")
-    evaluated = classified.selectExpr(*[f"`{c}`" for c in keep], "_is_object", f"{_sql_absent('_v0')} AS _id_absent", *values, *checks)
+        i = ix[n]
+        if i in arrays:
+            num = f"CASE WHEN e RLIKE '{_SQL_NUMERIC_TEXT}' THEN try_cast(trim(e) AS decimal(38,18)) END"
+            elem_ok = f"(e IS NULL OR {_sql_whole(f'({num})', 32)})"
+            slow_ok = f"(NOT _p{i} AND _k{i} LIKE 'ARRAY%' AND forall(_a{i}, e -> {elem_ok}))"
+            fourth += [
+                f"CASE WHEN _p{i} THEN _ai{i} WHEN {slow_ok} THEN transform(_a{i}, e -> CAST(({num}) AS int)) END AS _val{i}",
+                f"(_n{i} OR _p{i} OR {slow_ok}) AS _ok{i}",
+            ]
+        else:
+            fourth += [f"_val{i}", f"_ok{i}"]
+    done = checked.selectExpr(*kept, "_is_object", "_id_absent", *fourth) if arrays else checked
     reason = ["CASE WHEN NOT _is_object THEN 'unparseable'", "WHEN _id_absent THEN 'missing_id'", "WHEN NOT _ok0 THEN 'bad_id'"]
     for _, f, _ in fields:
         if f != "id":
-            reason.append(f"WHEN NOT _ok{ids[f]} THEN 'bad_field:{f}'")
+            reason.append(f"WHEN NOT _ok{ix[f]} THEN 'bad_field:{f}'")
     reason.append("END AS _reason")
-    outputs = [f"_val{ids[f]} AS `{out}`" for out, f, _ in fields]
-    return evaluated.selectExpr(*[f"`{c}`" for c in keep], *outputs, " ".join(reason))
+    outputs = [f"_val{ix[f]} AS `{out}`" for out, f, _ in fields]
+    # The task number is a non-deterministic column: a filter on this
+    # projection's output (see ``keep_typed``) is not pushed below it, which
+    # would copy the whole typing expression into an earlier filter and
+    # evaluate it twice, for lines a later join would have removed.
+    return done.selectExpr(*kept, *outputs, " ".join(reason), f"spark_partition_id() AS {TYPING_BARRIER}")
+
+
+TYPING_BARRIER = "_typed_in_task"
+
+
+def keep_typed(typed, good: bool = True):
+    """Rows of :func:`type_frame` output that typed cleanly (or, with ``good=False``, that did not).
+
+    The filter also references the typing barrier column, so it stays above
+    the typing projection; both helper columns are dropped.
+    """
+    test = F.col("_reason").isNull() if good else F.col("_reason").isNotNull()
+    kept = typed.where(test & (F.col(TYPING_BARRIER) >= 0)).drop(TYPING_BARRIER)
+    return kept.drop("_reason") if good else kept

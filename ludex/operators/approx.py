@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.json_typing import type_frame
+from ludex.functions.json_typing import keep_typed, type_frame
 from ludex.specs import INT, INT_ARRAY
 from ludex.operators.reports import distinct_ids, unfold
 
@@ -29,7 +29,7 @@ def approx_distinct_games_per_platform(game_lines: DataFrame, rsd: float = DISTI
     Only ``id`` and ``platforms`` need to type; other fields are not checked.
     """
     typed = type_frame(game_lines, [("id", "id", INT), ("platforms", "platforms", INT_ARRAY)], [])
-    rows = typed.where(F.col("_reason").isNull())
+    rows = keep_typed(typed)
     pairs = unfold(rows, "platforms", "platform_id", ["id"])
     return pairs.groupBy("platform_id").agg(F.approx_count_distinct("id", rsd).cast("double").alias("est_games"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludex.functions.json_typing import spec_columns, type_frame
+from ludex.functions.json_typing import keep_typed, spec_columns, type_frame
 from ludex.functions.scalars import epoch_to_date, release_year
 from ludex.operators.snapshots import read_current_snapshot
 from ludex.sources.landing import LandingTables
@@ -40,13 +40,14 @@ def type_records(lines: DataFrame, fields: list[tuple[str, str, str]], keep: lis
 
 def good(typed: DataFrame) -> DataFrame:
     """Lines that typed cleanly, without the reason column."""
-    return typed.where(F.col(REASON).isNull()).drop(REASON)
+    return keep_typed(typed, good=True)
 
 
 def quarantined(typed: DataFrame, entity: str | None = None) -> DataFrame:
     """Lines that failed typing: landing_id, pos, entity and reason."""
     ent = F.lit(entity) if entity is not None else F.col("entity")
-    return typed.where(F.col(REASON).isNotNull()).select("landing_id", "pos", ent.alias("entity"), F.col(REASON).alias("reason"))
+    bad = keep_typed(typed, good=False)
+    return bad.select("landing_id", "pos", ent.alias("entity"), F.col(REASON).alias("reason"))
 
 
 def typed_games(lines: DataFrame) -> DataFrame:

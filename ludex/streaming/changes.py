@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ludex.functions.json_typing import spec_columns, type_frame
+from ludex.functions.json_typing import TYPING_BARRIER, keep_typed, spec_columns, type_frame
 from ludex.operators.tables import REASON
 from ludex.specs import GAMES
 
@@ -62,10 +62,8 @@ def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir:
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
         typed = _typed(batch.dropDuplicates(["landing_id", "pos"]))
-        good = typed.where(F.col(REASON).isNull()).select(
-            "landing_id", "pos", "extracted_at", *RATING_FIELDS
-        )
-        bad = typed.where(F.col(REASON).isNotNull()).select(
+        good = keep_typed(typed).select("landing_id", "pos", "extracted_at", *RATING_FIELDS)
+        bad = keep_typed(typed, good=False).select(
             "landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason")
         )
         good.write.mode("overwrite").parquet(_batch_dir(output_dir, epoch_id))
@@ -87,7 +85,7 @@ def read_typed_change_lines(spark: SparkSession, output_dir: str) -> DataFrame:
 def current_games_state(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
     """Newest rating state per game id and its count of distinct change lines, as a streaming aggregate."""
     deduped = stream.withWatermark("written_at", dedupe_delay).dropDuplicates(["landing_id", "pos", "written_at"])
-    typed = _typed(deduped).where(F.col(REASON).isNull())
+    typed = keep_typed(_typed(deduped))
     order = F.struct("extracted_at", "landing_id", "pos")
     newest = F.max_by(F.struct("rating", "rating_count", "total_rating", "total_rating_count", F.col("extracted_at").alias("version_at")), order)
     return typed.groupBy("id").agg(newest.alias("v"), F.count(F.lit(1)).alias("updates"))
@@ -124,7 +122,7 @@ def start_changes_per_hour(stream: DataFrame, output_dir: str, checkpoint_dir: s
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         lines = batch.dropDuplicates(["landing_id", "pos"])
         typed = type_frame(lines, [("id", "id", "int")], ["landing_id", "extracted_at"])
-        ids = typed.where(F.col("id").isNotNull()).select(
+        ids = typed.where(F.col("id").isNotNull()).drop(TYPING_BARRIER).select(
             F.window("extracted_at", "1 hour").start.alias("window_start"), "landing_id", "id"
         )
         per_game = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("records"))
