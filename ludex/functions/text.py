@@ -1,12 +1,14 @@
 """Title normalisation for duplicate detection.
 
-Spark has no Unicode NFKC normalisation or full case folding, so that one step
-is a vectorised pandas UDF (Arrow batches, no per-row serialisation); the
-white-space collapsing and trimming stay native.
+Spark has no Unicode NFKC normalisation or full case folding, and Java's
+``\\s`` does not cover every Unicode space, so normalisation is one vectorised
+pandas UDF (Arrow batches, no per-row serialisation): NFKC, case folding,
+white-space runs collapsed to one space, outer spaces removed.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -14,15 +16,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+_SPACES = re.compile(r"\s+")
+
+
+def normalise_text(text: str | None) -> str | None:
+    """NFKC, case fold, one space per white-space run, trimmed; empty results give None."""
+    if text is None:
+        return None
+    folded = unicodedata.normalize("NFKC", text).casefold()
+    collapsed = _SPACES.sub(" ", folded).strip(" ")
+    return collapsed or None
+
 
 @F.pandas_udf(StringType())
-def nfkc_casefold(names: pd.Series) -> pd.Series:
-    """NFKC-normalise and case-fold each text; NULL stays NULL."""
-    return names.map(lambda s: None if s is None else unicodedata.normalize("NFKC", s).casefold())
+def _normalise_titles(names: pd.Series) -> pd.Series:
+    return names.map(normalise_text)
 
 
 def normalise_title(name: Column) -> Column:
-    """NFKC, case fold, collapse white-space runs to one space, trim; empty text gives NULL."""
-    folded = nfkc_casefold(name)
-    collapsed = F.trim(F.regexp_replace(folded, r"\s+", " "))
-    return F.when(collapsed != "", collapsed)
+    """Normalised title column; NULL for NULL names and names that normalise to empty text."""
+    return _normalise_titles(name)

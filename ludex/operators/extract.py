@@ -239,3 +239,25 @@ def snapshot_names(landings: DataFrame) -> DataFrame:
     return files.select(
         "landing_id", snapshot_file_name(F.col("entity"), t).alias("name"), iso_text(t).alias("extracted_text")
     )
+
+
+# Reference SQL (DuckDB dialect) over the page log, used by the tests.
+EXTRACTION_RUN_SUMMARY_SQL = """
+    SELECT run_id, any_value(entity) AS entity, count(*) AS pages, sum(page_rows) AS records,
+           min(requested_at) AS started_at, max(requested_at) AS ended_at,
+           CASE WHEN arg_max(status, page_no) = 'empty' THEN 'complete' ELSE arg_max(status, page_no) END AS outcome,
+           max(landing_id) AS landing_id,
+           CASE WHEN epoch_us(max(requested_at)) > epoch_us(min(requested_at))
+                THEN sum(page_rows) / ((epoch_us(max(requested_at)) - epoch_us(min(requested_at))) / 1000000.0) END
+               AS records_per_second
+    FROM fetch_log GROUP BY run_id
+"""
+
+RESUME_EXTRACT_SQL = """
+    SELECT run_id, any_value(entity) AS entity, arg_max(cursor_in, page_no) AS resume_cursor,
+           count(*) FILTER (WHERE status = 'ok') AS pages_done,
+           coalesce(sum(page_rows) FILTER (WHERE status = 'ok'), 0) AS rows_done,
+           arg_max(requested_at, page_no) AS failed_at
+    FROM fetch_log GROUP BY run_id
+    HAVING arg_max(status, page_no) IN ('http_error', 'decode_error')
+"""

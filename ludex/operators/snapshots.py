@@ -227,3 +227,47 @@ def change_lines(tables: LandingTables, entity: str = "games", checked: bool = T
         batches = batches.where("valid")
     files = batches.select("landing_id", "extracted_ts", "written_at", "line_table")
     return lines_of(tables, files).select("landing_id", "pos", "payload", "extracted_ts", "written_at")
+
+
+# Reference SQL (DuckDB dialect) over the landing tables registered as views,
+# used by the tests to check the jobs above.
+_CATALOG_SQL = r"""
+    WITH m AS (
+        SELECT landing_id, path, entity, record_count,
+               regexp_full_match(path, '^landing/([a-z_]+)_raw_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})(\.json|/data/part-[0-9-]+\.json)$') AS ok,
+               regexp_extract(path, '^landing/([a-z_]+)_raw_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})(\.json|/data/part-[0-9-]+\.json)$', 1) AS e,
+               regexp_extract(path, '^landing/([a-z_]+)_raw_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})(\.json|/data/part-[0-9-]+\.json)$', 2) AS s,
+               regexp_extract(path, '^landing/([a-z_]+)_raw_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})(\.json|/data/part-[0-9-]+\.json)$', 3) AS tail
+        FROM landings)
+    SELECT landing_id, path, entity, record_count,
+           CASE WHEN ok THEN e END AS name_entity,
+           CASE WHEN ok THEN strptime(s, '%Y-%m-%d_%H-%M-%S') END AS stamp,
+           CASE WHEN ok THEN CASE WHEN tail = '.json' THEN 'envelope' ELSE 'sharded' END END AS layout,
+           coalesce(ok AND entity = e AND record_count IS NOT NULL, false) AS committed
+    FROM m
+"""
+
+SNAPSHOT_CATALOG_SQL = f"""
+    SELECT landing_id, path, name_entity, stamp, layout, committed FROM ({_CATALOG_SQL})
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+    WITH per AS (
+        SELECT name_entity AS entity, stamp, count(*) AS files, sum(record_count) AS records
+        FROM ({_CATALOG_SQL}) WHERE committed GROUP BY name_entity, stamp)
+    SELECT entity, stamp, files, records FROM per
+    QUALIFY stamp = max(stamp) OVER (PARTITION BY entity)
+"""
+
+SNAPSHOT_VALIDATION_SQL = f"""
+    WITH c AS (SELECT * FROM ({_CATALOG_SQL}) WHERE committed),
+    landed AS (
+        SELECT 'game_lines' AS t, landing_id, count(DISTINCT pos) AS n FROM game_lines GROUP BY landing_id
+        UNION ALL SELECT 'company_lines', landing_id, count(DISTINCT pos) FROM company_lines GROUP BY landing_id
+        UNION ALL SELECT 'lookup_lines', landing_id, count(DISTINCT pos) FROM lookup_lines GROUP BY landing_id)
+    SELECT c.landing_id, c.entity, c.stamp, c.record_count AS declared, coalesce(l.n, 0) AS landed,
+           c.record_count = coalesce(l.n, 0) AS valid
+    FROM c LEFT JOIN landed l
+      ON l.landing_id = c.landing_id
+     AND l.t = CASE c.entity WHEN 'games' THEN 'game_lines' WHEN 'companies' THEN 'company_lines' ELSE 'lookup_lines' END
+"""

@@ -101,3 +101,12 @@ def test_company_records_and_code_padding(spark):
     assert [out[i]["code3"] for i in range(1, 6)] == ["004", "999", "8401", None, "250"]
     assert out[5]["country"] == 250
     assert out[2]["developed"] == []
+
+
+def test_title_normalisation(spark):
+    from ludex.functions.text import normalise_title
+
+    # Made-up titles: width, case and blank variants of one name, an accented one, and blanks only.
+    rows = [("Ｓｔａｒ  Quest",), ("star quest ",), ("STAR QUEST",), ("Stär Quest",), ("   ",), (None,)]
+    got = [r[0] for r in spark.createDataFrame(rows, "name string").select(normalise_title(F.col("name"))).collect()]
+    assert got == ["star quest", "star quest", "star quest", "stär quest", None, None]
