@@ -107,10 +107,14 @@ def lines_of(tables: LandingTables, files: DataFrame, dedupe: bool = True) -> Da
     ``line_table`` is carried onto the lines. Adaptive execution broadcasts it
     when its measured size is small and falls back to a shuffle join otherwise.
     """
+    # The id range of the chosen files becomes a literal filter on each scan, so
+    # Parquet skips row groups of other files before the join picks exact ids.
+    low, high = files.agg(F.min("landing_id"), F.max("landing_id")).first()
+    in_range = F.col("landing_id").between(low, high) if low is not None else F.lit(False)
     parts = []
     for table in LINE_TABLES:
         wanted = files.where(F.col("line_table") == table).drop("line_table")
-        parts.append(tables.lines(table).join(wanted, "landing_id"))
+        parts.append(tables.lines(table).where(in_range).join(wanted, "landing_id"))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
@@ -185,16 +189,17 @@ def skipped_current_files(tables: LandingTables, entities: list[str] | None = No
     )
 
 
-def read_current_snapshot(tables: LandingTables, entities: list[str] | None = None) -> DataFrame:
+def read_current_snapshot(tables: LandingTables, entities: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Record lines of every entity's current snapshot, from committed files that pass the count check.
 
     One row per distinct (landing_id, pos) with entity, stamp, landing_id, pos,
-    payload and the file's ``extracted_ts``.
+    payload and the file's ``extracted_ts``. With ``dedupe=False`` copies of a
+    line are kept, for callers whose result copies cannot change.
     """
     files = current_files(tables, entities).where("valid").select(
         "landing_id", "entity", "stamp", "extracted_ts", "line_table"
     )
-    return lines_of(tables, files).select("entity", "stamp", "landing_id", "pos", "payload", "extracted_ts")
+    return lines_of(tables, files, dedupe).select("entity", "stamp", "landing_id", "pos", "payload", "extracted_ts")
 
 
 def envelope_unnest(tables: LandingTables) -> DataFrame:

@@ -53,11 +53,11 @@ def valid_change_batches(tables: LandingTables) -> DataFrame:
     return change_batch_detail(tables, "games").where("valid")
 
 
-def change_lines_typed(tables: LandingTables, since_current: bool = False) -> DataFrame:
+def change_lines_typed(tables: LandingTables, since_current: bool = False, dedupe: bool = True) -> DataFrame:
     """Typed lines (with ``_reason``) of the valid games change batches.
 
     With ``since_current`` only batches extracted at or after the current games
-    stamp are read.
+    stamp are read. ``dedupe=False`` keeps copies of a line.
     """
     batches = valid_change_batches(tables)
     if since_current:
@@ -66,12 +66,12 @@ def change_lines_typed(tables: LandingTables, since_current: bool = False) -> Da
         ).distinct()
         batches = batches.join(current, "entity").where(F.col("extracted_ts") >= F.col("_current_stamp"))
     files = batches.select("landing_id", "extracted_ts", "written_at", "line_table")
-    return typed_games(lines_of(tables, files))
+    return typed_games(lines_of(tables, files, dedupe))
 
 
-def snapshot_lines_typed(tables: LandingTables) -> DataFrame:
+def snapshot_lines_typed(tables: LandingTables, dedupe: bool = True) -> DataFrame:
     """Typed lines (with ``_reason``) of the current games snapshot."""
-    return typed_games(read_current_snapshot(tables, ["games"]).drop("entity", "stamp"))
+    return typed_games(read_current_snapshot(tables, ["games"], dedupe).drop("entity", "stamp"))
 
 
 def upsert_current_games(tables: LandingTables) -> DataFrame:
@@ -81,8 +81,13 @@ def upsert_current_games(tables: LandingTables) -> DataFrame:
     extracted at or after the snapshot's stamp. Ids that only appear in change
     batches are not added.
     """
-    snap = good(snapshot_lines_typed(tables)).withColumn("_in_snapshot", F.lit(True))
-    changes = good(change_lines_typed(tables, since_current=True)).drop("written_at").withColumn("_in_snapshot", F.lit(False))
+    # Copies of a line are identical versions with the same order key, so the
+    # newest-version choice needs no deduplication shuffle.
+    snap = good(snapshot_lines_typed(tables, dedupe=False)).withColumn("_in_snapshot", F.lit(True))
+    changes = (
+        good(change_lines_typed(tables, since_current=True, dedupe=False))
+        .drop("written_at").withColumn("_in_snapshot", F.lit(False))
+    )
     versions = games_from_typed(snap.unionByName(changes), extra=list(VERSION_ORDER) + ["_in_snapshot"])
     cols = [c for c in GAMES_TABLE_COLUMNS if c != "id"]
     newest = newest_per_id(versions, cols, flags={"_in_snapshot": F.col("_in_snapshot")})
@@ -113,7 +118,7 @@ def games_as_of(tables: LandingTables, as_of: str = "2026-09-12 00:00:00") -> Da
     full = m.where(F.col("committed") & (F.col("name_entity") == "games") & F.col("valid"))
     batches = m.where(F.col("is_change_batch") & (F.col("entity") == "games") & F.col("valid"))
     files = full.unionByName(batches).where(F.col("extracted_ts") <= limit).select("landing_id", "extracted_ts", "line_table")
-    versions = good(typed_games(lines_of(tables, files)))
+    versions = good(typed_games(lines_of(tables, files, dedupe=False)))
     newest = newest_per_id(versions, list(RATING_COLUMNS))
     return newest.select("id", *RATING_COLUMNS, "version_at")
 

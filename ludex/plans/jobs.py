@@ -320,9 +320,22 @@ def genres_of_recent_games(spark: SparkSession, source_dir: str, root: str | Non
 # ---------------------------------------------------------------- versions
 
 
-def upsert_current_games(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The current games, each in its newest version after the change batches."""
-    return versions.upsert_current_games(_open(spark, source_dir))
+def upsert_current_games(spark: SparkSession, source_dir: str, store_as: str | None = None,
+                         database: str | None = None) -> DataFrame:
+    """The current games, each in its newest version after the change batches.
+
+    With ``store_as`` the result is merged into that stored table by id (the
+    newest version of each id wins, so a rerun on the same input changes
+    nothing) and the stored table is returned; batches skipped by the count
+    check are listed by :func:`skipped_change_batches`.
+    """
+    current = versions.upsert_current_games(_open(spark, source_dir))
+    if store_as is None:
+        return current
+    qualified = f"{database}.{store_as}" if database else store_as
+    if spark.catalog.tableExists(qualified):
+        current = versions.merge_newest(spark.table(qualified), current)
+    return table_store.replace_table(current, store_as, database)
 
 
 def skipped_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -147,3 +147,12 @@ def test_company_pairs_brute_force(tables):
                     exp[(d, p)].add(g)
     got = {(r["developer_id"], r["publisher_id"]): r["games"] for r in reports.developer_publisher_pairs(companies).collect()}
     assert got == {k: len(v) for k, v in exp.items()}
+
+
+def test_upsert_into_stored_table_is_repeatable(spark, small_dir):
+    from ludex.plans import jobs
+
+    first = sorted(map(tuple, jobs.upsert_current_games(spark, small_dir, store_as="games_current_case").collect()), key=repr)
+    second = sorted(map(tuple, jobs.upsert_current_games(spark, small_dir, store_as="games_current_case").collect()), key=repr)
+    assert first == second
+    assert len(first) == len({r[0] for r in first})
