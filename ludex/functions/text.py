@@ -4,35 +4,35 @@ Spark has no Unicode NFKC normalisation or full case folding, and Java's
 ``\\s`` does not cover every Unicode space, so normalisation is one vectorised
 pandas UDF (Arrow batches, no per-row serialisation): NFKC, case folding,
 white-space runs collapsed to one space, outer spaces removed.
+
+The UDF's function is built inside :func:`normalise_title`, so it is shipped to
+the Python workers by value and they need nothing from this package.
 """
 
 from __future__ import annotations
 
-import re
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-_SPACES = re.compile(r"\s+")
 
+def normalise_title(name: Column) -> Column:
+    """Normalised title column; NULL for NULL names and names that normalise to empty text."""
 
-def normalise_text(text: str | None) -> str | None:
-    """NFKC, case fold, one space per white-space run, trimmed; empty results give None."""
-    if text is None:
-        return None
-    folded = unicodedata.normalize("NFKC", text).casefold()
-    collapsed = _SPACES.sub(" ", folded).strip(" ")
-    return collapsed or None
+    def normalise(names: pd.Series) -> pd.Series:
+        import re
+        import unicodedata
 
+        spaces = re.compile(r"\s+")
 
-@F.pandas_udf(StringType())
-def _normalise_titles(names: pd.Series) -> pd.Series:
-    return names.map(normalise_text)
+        def one(text):
+            if text is None:
+                return None
+            folded = unicodedata.normalize("NFKC", text).casefold()
+            collapsed = spaces.sub(" ", folded).strip(" ")
+            return collapsed or None
 
+        return names.map(one)
 
-def normalise_title(name: Column) -> Column:
-    """Normalised title column; NULL for NULL names and names that normalise to empty text."""
-    return _normalise_titles(name)
+    return F.pandas_udf(normalise, StringType())(name)
