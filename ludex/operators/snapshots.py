@@ -100,17 +100,25 @@ def require_latest(landings: DataFrame, entity: str) -> DataFrame:
     return row
 
 
+def _id_range(files: DataFrame):
+    """A literal filter for the landing_id range of a small file selection.
+
+    Parquet skips the row groups of the line tables whose ids fall outside it,
+    so a job reads the history of other files only where ids interleave.
+    """
+    low, high = files.agg(F.min("landing_id"), F.max("landing_id")).first()
+    return F.col("landing_id").between(low, high) if low is not None else F.lit(False)
+
+
 def lines_of(tables: LandingTables, files: DataFrame, dedupe: bool = True) -> DataFrame:
     """Record lines of the given files (landing_id, line_table, ...), each (landing_id, pos) once.
 
-    ``files`` is a small selection of the manifest; every column of it besides
-    ``line_table`` is carried onto the lines. Adaptive execution broadcasts it
-    when its measured size is small and falls back to a shuffle join otherwise.
+    ``files`` is a small selection of the file catalogue; every column of it
+    besides ``line_table`` is carried onto the lines. Adaptive execution
+    broadcasts it when its measured size is small and falls back to a shuffle
+    join otherwise.
     """
-    # The id range of the chosen files becomes a literal filter on each scan, so
-    # Parquet skips row groups of other files before the join picks exact ids.
-    low, high = files.agg(F.min("landing_id"), F.max("landing_id")).first()
-    in_range = F.col("landing_id").between(low, high) if low is not None else F.lit(False)
+    in_range = _id_range(files)
     parts = []
     for table in LINE_TABLES:
         wanted = files.where(F.col("line_table") == table).drop("line_table")
@@ -126,35 +134,20 @@ def lines_of(tables: LandingTables, files: DataFrame, dedupe: bool = True) -> Da
     return out
 
 
-def build_manifest(tables: LandingTables) -> DataFrame:
-    """One row per landed file with every fact the jobs select files by.
-
-    Catalogue columns (see :func:`catalog_detail`) plus ``line_table``,
-    ``landed`` (distinct line positions in the file's line table), ``declared``,
-    ``valid`` (declared equals landed), ``latest_stamp`` (the newest committed
-    stamp of the file's named entity), ``is_current`` (committed with the latest
-    stamp) and ``is_change_batch`` (a change batch with metadata).
+def build_file_catalog(tables: LandingTables) -> DataFrame:
+    """One row per landed file with what its name and metadata say, from ``landings`` alone.
 
-    The only large input is the (landing_id, pos) columns of the line tables,
-    counted with a two-level aggregation; the result has one row per file.
+    Catalogue columns (see :func:`catalog_detail`) plus ``line_table`` (where
+    the file's lines are), ``latest_stamp`` (the newest committed stamp of the
+    file's named entity), ``is_current`` (committed with that stamp) and
+    ``is_change_batch`` (a change batch with metadata).
     """
     cat = catalog_detail(tables.landings).withColumn(
         "line_table", line_table_of(F.coalesce(F.col("entity"), F.col("name_entity")))
     )
-    positions = None
-    for table in LINE_TABLES:
-        part = tables.lines(table).select("landing_id", "pos", F.lit(table).alias("line_table"))
-        positions = part if positions is None else positions.unionByName(part)
-    counts = positions.groupBy("line_table", "landing_id").agg(F.count_distinct("pos").alias("landed"))
-    latest = (
-        cat.where("committed").groupBy("name_entity").agg(F.max("stamp").alias("latest_stamp"))
-    )
-    m = cat.join(counts, ["line_table", "landing_id"], "left").join(latest, "name_entity", "left")
-    return m.select(
+    latest = cat.where("committed").groupBy("name_entity").agg(F.max("stamp").alias("latest_stamp"))
+    return cat.join(latest, "name_entity", "left").select(
         *cat.columns,
-        F.coalesce(F.col("landed"), F.lit(0)).cast("long").alias("landed"),
-        F.col("record_count").alias("declared"),
-        F.coalesce(F.col("record_count") == F.coalesce(F.col("landed"), F.lit(0)), F.lit(False)).alias("valid"),
         "latest_stamp",
         (F.col("committed") & (F.col("stamp") == F.col("latest_stamp"))).alias("is_current"),
         (
@@ -164,22 +157,48 @@ def build_manifest(tables: LandingTables) -> DataFrame:
     )
 
 
-def manifest(tables: LandingTables) -> DataFrame:
-    """The file manifest of :func:`build_manifest`, computed once per :class:`LandingTables` and checkpointed."""
-    return tables.manifest(build_manifest)
+def file_catalog(tables: LandingTables) -> DataFrame:
+    """The file catalogue, computed once per :class:`LandingTables` and checkpointed."""
+    return tables.cached("file_catalog", build_file_catalog)
+
+
+def validated(tables: LandingTables, files: DataFrame) -> DataFrame:
+    """Selected catalogue rows with ``landed``, ``declared`` and ``valid``.
+
+    ``landed`` counts the distinct line positions of each file in its line
+    table. Only the selected files' lines are counted: the scan gets their id
+    range as a pushed filter and a join on their ids, and reads only the
+    (landing_id, pos) columns. The small result is checkpointed, so using it
+    twice in a plan does not count twice.
+    """
+    keys = files.select("landing_id", "line_table")
+    in_range = _id_range(keys)
+    positions = None
+    for table in LINE_TABLES:
+        wanted = keys.where(F.col("line_table") == table).select("landing_id")
+        part = tables.lines(table).where(in_range).select("landing_id", "pos").join(wanted, "landing_id")
+        positions = part if positions is None else positions.unionByName(part)
+    counts = positions.groupBy("landing_id").agg(F.count_distinct("pos").alias("landed"))
+    landed = F.coalesce(F.col("landed"), F.lit(0)).cast("long")
+    out = files.join(counts, "landing_id", "left").select(
+        *[c for c in files.columns], landed.alias("landed"), F.col("record_count").alias("declared"),
+        F.coalesce(F.col("record_count") == landed, F.lit(False)).alias("valid"),
+    )
+    return out.checkpoint()
 
 
 def snapshot_validation(tables: LandingTables) -> DataFrame:
     """Every committed file's declared record count against the distinct lines that landed for it."""
-    return manifest(tables).where("committed").select("landing_id", "entity", "stamp", "declared", "landed", "valid")
+    files = validated(tables, file_catalog(tables).where("committed"))
+    return files.select("landing_id", "entity", "stamp", "declared", "landed", "valid")
 
 
 def current_files(tables: LandingTables, entities: list[str] | None = None) -> DataFrame:
     """Committed files of each entity's newest stamp, with their validation result."""
-    files = manifest(tables).where("is_current")
+    files = file_catalog(tables).where("is_current")
     if entities is not None:
         files = files.where(F.col("name_entity").isin(list(entities)))
-    return files
+    return validated(tables, files)
 
 
 def skipped_current_files(tables: LandingTables, entities: list[str] | None = None) -> DataFrame:
@@ -204,7 +223,7 @@ def read_current_snapshot(tables: LandingTables, entities: list[str] | None = No
 
 def envelope_unnest(tables: LandingTables) -> DataFrame:
     """Records of every committed single-document (envelope) snapshot, current or not, metadata dropped."""
-    files = manifest(tables).where(F.col("committed") & (F.col("layout") == "envelope")).select(
+    files = file_catalog(tables).where(F.col("committed") & (F.col("layout") == "envelope")).select(
         "landing_id", "entity", "stamp", "line_table"
     )
     return lines_of(tables, files).select("entity", "stamp", "landing_id", "pos", "payload")
@@ -212,7 +231,7 @@ def envelope_unnest(tables: LandingTables) -> DataFrame:
 
 def change_batch_detail(tables: LandingTables, entity: str = "games") -> DataFrame:
     """Change batches of an entity (kind 'changes' with metadata) and their count check."""
-    return manifest(tables).where(F.col("is_change_batch") & (F.col("entity") == entity))
+    return validated(tables, file_catalog(tables).where(F.col("is_change_batch") & (F.col("entity") == entity)))
 
 
 def skipped_change_batches(tables: LandingTables, entity: str = "games") -> DataFrame:

@@ -21,9 +21,10 @@ from ludex.functions.scalars import date_to_epoch, micros_since_epoch
 from ludex.operators.snapshots import (
     catalog_detail,
     change_batch_detail,
+    file_catalog,
     lines_of,
-    manifest,
     read_current_snapshot,
+    validated,
 )
 from ludex.operators.tables import GAMES_TABLE_COLUMNS, REASON, games_from_typed, good, typed_games
 from ludex.sources.landing import LandingTables
@@ -61,7 +62,7 @@ def change_lines_typed(tables: LandingTables, since_current: bool = False, dedup
     """
     batches = valid_change_batches(tables)
     if since_current:
-        current = manifest(tables).where(F.col("committed") & (F.col("name_entity") == "games")).select(
+        current = file_catalog(tables).where(F.col("committed") & (F.col("name_entity") == "games")).select(
             F.col("name_entity").alias("entity"), F.col("latest_stamp").alias("_current_stamp")
         ).distinct()
         batches = batches.join(current, "entity").where(F.col("extracted_ts") >= F.col("_current_stamp"))
@@ -114,10 +115,12 @@ def games_as_of(tables: LandingTables, as_of: str = "2026-09-12 00:00:00") -> Da
     (any stamp) and from valid change batches.
     """
     limit = F.lit(as_of).cast("timestamp_ntz")
-    m = manifest(tables)
-    full = m.where(F.col("committed") & (F.col("name_entity") == "games") & F.col("valid"))
-    batches = m.where(F.col("is_change_batch") & (F.col("entity") == "games") & F.col("valid"))
-    files = full.unionByName(batches).where(F.col("extracted_ts") <= limit).select("landing_id", "extracted_ts", "line_table")
+    m = file_catalog(tables)
+    candidates = m.where(
+        ((F.col("committed") & (F.col("name_entity") == "games")) | (F.col("is_change_batch") & (F.col("entity") == "games")))
+        & (F.col("extracted_ts") <= limit)
+    )
+    files = validated(tables, candidates).where("valid").select("landing_id", "extracted_ts", "line_table")
     versions = good(typed_games(lines_of(tables, files, dedupe=False)))
     newest = newest_per_id(versions, list(RATING_COLUMNS))
     return newest.select("id", *RATING_COLUMNS, "version_at")
@@ -125,12 +128,13 @@ def games_as_of(tables: LandingTables, as_of: str = "2026-09-12 00:00:00") -> Da
 
 def games_snapshot_files(tables: LandingTables, which: str = "current") -> DataFrame:
     """Valid committed games files of the current stamp, or of the greatest stamp below it."""
-    games = manifest(tables).where(F.col("committed") & (F.col("name_entity") == "games"))
+    games = file_catalog(tables).where(F.col("committed") & (F.col("name_entity") == "games"))
     if which == "current":
-        return games.where(F.col("is_current") & F.col("valid"))
+        return validated(tables, games.where("is_current")).where("valid")
     older = games.where(F.col("stamp") < F.col("latest_stamp"))
     previous = older.groupBy("name_entity").agg(F.max("stamp").alias("_previous"))
-    return older.join(previous, "name_entity").where((F.col("stamp") == F.col("_previous")) & F.col("valid")).drop("_previous")
+    chosen = older.join(previous, "name_entity").where(F.col("stamp") == F.col("_previous")).drop("_previous")
+    return validated(tables, chosen).where("valid")
 
 
 def _typed_games_of(tables: LandingTables, files: DataFrame) -> DataFrame:

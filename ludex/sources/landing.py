@@ -27,7 +27,7 @@ class LandingTables:
     lookup_lines: DataFrame
     countries: DataFrame
     fetch_log: DataFrame
-    _manifest: DataFrame | None = field(default=None, repr=False)
+    _cache: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def from_dir(cls, spark: SparkSession, source_dir: str) -> "LandingTables":
@@ -35,19 +35,19 @@ class LandingTables:
         root = source_dir.rstrip("/")
         return cls(spark, **{name: spark.read.parquet(f"{root}/{name}.parquet") for name in TABLE_NAMES})
 
-    def manifest(self, build) -> DataFrame:
-        """The per-file manifest, built once with ``build(self)`` and checkpointed.
+    def cached(self, name: str, build) -> DataFrame:
+        """A small derived table, built once with ``build(self)`` and checkpointed.
 
-        The manifest is small (one row per landed file) but feeds every file
-        selection of a job; checkpointing it into the shared checkpoint folder
-        computes it once and keeps later plans short.
+        Used for per-file tables (one row per landed file) that feed every file
+        selection of a job: checkpointing into the shared checkpoint folder
+        computes them once and keeps later plans short.
         """
-        if self._manifest is None:
+        if name not in self._cache:
             from ludex.session import ensure_checkpoint_dir
 
             ensure_checkpoint_dir(self.spark)
-            self._manifest = build(self).checkpoint()
-        return self._manifest
+            self._cache[name] = build(self).checkpoint()
+        return self._cache[name]
 
     def lines(self, table: str) -> DataFrame:
         return getattr(self, table)
