@@ -13,12 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludex.functions import scalars
 from ludex.functions.text import normalise_title
 from ludex.operators import approx, extract, graph, model, quality, reports, snapshots, tables, versions
 from ludex.session import fresh_work_dir
 from ludex.sources import snapshot_files, table_store
 from ludex.sources.landing import LandingTables
-from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, singular_id
+from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, singular_id, spec_for
 
 DEFAULT_AS_OF = "2026-09-12 00:00:00"
 
@@ -501,3 +502,92 @@ def rating_model_unrated_games(spark: SparkSession, source_dir: str) -> DataFram
 
 
 JUNCTION_COLUMNS = {name: (singular_id(parent), singular_id(column)) for name, parent, column, _ in JUNCTIONS}
+
+
+# ---------------------------------------------------------------- single operators
+#
+# Each building block of the pipeline as its own job over the current data, so
+# it can be run and checked on its own.
+
+
+def _current_games_typed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return tables.good(tables.current_typed(_open(spark, source_dir), "games"))
+
+
+def field_projection(spark: SparkSession, source_dir: str, entity: str = "games") -> DataFrame:
+    """An entity's current records reduced to its listed fields, with no row filter."""
+    spec = spec_for(entity)
+    return tables.good(tables.current_typed(_open(spark, source_dir), entity)).select(*spec.field_names)
+
+
+def cursor_filter(spark: SparkSession, source_dir: str, cursor: int = 0) -> DataFrame:
+    """Current games with an id strictly above the cursor."""
+    return _current_games_typed(spark, source_dir).where(F.col("id") > cursor).select("id", "name")
+
+
+def release_cutoff(spark: SparkSession, source_dir: str, cutoff=extract.DEFAULT_CUTOFF) -> DataFrame:
+    """Current games released on or after UTC midnight of the cutoff date (NULL dates fail)."""
+    games = _current_games_typed(spark, source_dir)
+    return games.where(F.col("first_release_date") >= extract.cutoff_seconds(*cutoff)).select("id", "name", "first_release_date")
+
+
+def numeric_cast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The numeric fields of current games as 32-bit integers, 64-bit epochs and 32-bit floats."""
+    return _current_games_typed(spark, source_dir).select(
+        "id", "game_type", "rating", "rating_count", "total_rating", "total_rating_count",
+        "aggregated_rating", "aggregated_rating_count", "first_release_date",
+    )
+
+
+def int_array_cast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The id-list fields of current games as integer arrays, order, repeats and nulls kept."""
+    return _current_games_typed(spark, source_dir).select("id", "genres", "game_engines", "platforms")
+
+
+def epoch_to_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current game's release epoch and its UTC calendar date."""
+    games = _current_games_typed(spark, source_dir)
+    return games.select("id", "first_release_date", scalars.epoch_to_date(F.col("first_release_date")).alias("release_date"))
+
+
+def release_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current game's release date and year."""
+    return tables.games_table(_open(spark, source_dir)).select("id", "release_date", "release_year")
+
+
+def zero_pad_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct company country code with its zero-padded form (never cut, NULL stays NULL)."""
+    codes = tables.companies_table(_open(spark, source_dir)).select("country_code").distinct()
+    return codes.select("country_code", scalars.zero_pad_code(F.col("country_code")).alias("code3"))
+
+
+def country_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each current company's country code and the country name it maps to (NULL when unknown)."""
+    return tables.companies_table(_open(spark, source_dir)).select("id", "country_code", "country")
+
+
+def record_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many records each entity's extract selects, repeats included."""
+    return snapshot_envelope(spark, source_dir).select("entity", "record_count")
+
+
+def extract_all(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Select and land every catalogue entity in order (same as :func:`extract_all_entities`)."""
+    return extract_all_entities(spark, source_dir, root)
+
+
+def snapshot_list(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Land every entity's extract, then list the committed snapshots found in the folder."""
+    root = root or fresh_work_dir(spark, "landing")
+    extract_all_entities(spark, source_dir, root)
+    return snapshot_files.list_snapshots(spark, root)
+
+
+def snapshot_read(spark: SparkSession, source_dir: str, entity: str = "games", root: str | None = None) -> DataFrame:
+    """Land an entity's extract, then read the newest committed snapshot back after its count check."""
+    root = root or fresh_work_dir(spark, "landing")
+    t = _open(spark, source_dir)
+    snapshot_files.write_snapshot(extract.entity_extract(t, entity), entity, root, _now())
+    path, layout = snapshot_files.latest_snapshot_path(spark, root, entity)
+    return snapshot_files.read_snapshot(spark, path, layout)
+
