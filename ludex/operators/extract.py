@@ -241,7 +241,7 @@ def snapshot_names(landings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) over the page log, used by the tests.
+# Equivalent SQL (DuckDB dialect) over the page log, used by the tests.
 EXTRACTION_RUN_SUMMARY_SQL = """
     SELECT run_id, any_value(entity) AS entity, count(*) AS pages, sum(page_rows) AS records,
            min(requested_at) AS started_at, max(requested_at) AS ended_at,

@@ -253,7 +253,7 @@ def change_lines(tables: LandingTables, entity: str = "games", checked: bool = T
     return lines_of(tables, files).select("landing_id", "pos", "payload", "extracted_ts", "written_at")
 
 
-# Reference SQL (DuckDB dialect) over the landing tables registered as views,
+# Equivalent SQL (DuckDB dialect) over the landing tables registered as views,
 # used by the tests to check the jobs above.
 _CATALOG_SQL = r"""
     WITH m AS (

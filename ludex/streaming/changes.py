@@ -8,9 +8,10 @@ file per trigger, so each batch is processed as one unit, in arrival order.
 Three jobs run on it:
 
 * :func:`start_typed_change_lines` types every line and writes typed rows and
-  quarantined lines to two Parquet tables, one folder per micro-batch. A
-  restart from the checkpoint rewrites the same folder for an unfinished
-  micro-batch, so no line is lost or repeated.
+  quarantined lines to two Parquet tables, one folder per micro-batch attempt.
+  A restart from the checkpoint replays an unfinished micro-batch into a new
+  folder and readers keep one attempt per micro-batch, so no line is lost or
+  repeated and nothing is ever deleted.
 * :func:`start_current_games` keeps each game's newest rating state in the
   streaming state store (a grouped aggregation of the newest version by
   extraction time), so batches that arrive late still count by when they were
@@ -26,6 +27,8 @@ checkpoint folder, so the jobs survive executor and driver restarts.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -53,7 +56,18 @@ def _typed(lines: DataFrame) -> DataFrame:
 
 
 def _batch_dir(root: str, epoch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch={epoch_id}"
+    """A new folder for one attempt at one micro-batch; nothing is overwritten or removed.
+
+    A micro-batch replayed after a restart reads the same input, so any
+    complete attempt holds the same rows; readers keep one per micro-batch.
+    """
+    return f"{root.rstrip('/')}/batch={epoch_id}/attempt={uuid.uuid4().hex}"
+
+
+def _one_attempt(rows: DataFrame) -> DataFrame:
+    """Rows of one attempt per micro-batch (the smallest attempt id), without the folder columns."""
+    chosen = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
 
 
 def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -66,22 +80,24 @@ def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir:
         bad = keep_typed(typed, good=False).select(
             "landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason")
         )
-        good.write.mode("overwrite").parquet(_batch_dir(output_dir, epoch_id))
-        bad.write.mode("overwrite").parquet(_batch_dir(quarantine_dir, epoch_id))
+        good.write.parquet(_batch_dir(output_dir, epoch_id))
+        bad.write.parquet(_batch_dir(quarantine_dir, epoch_id))
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_typed_change_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed change lines landed by :func:`start_typed_change_lines`, each (landing_id, pos) once."""
-    rows = spark.read.schema(
-        "landing_id bigint, pos int, extracted_at timestamp_ntz, id int, rating float, rating_count int, "
-        "total_rating float, total_rating_count int"
-    ).parquet(output_dir)
+    rows = _one_attempt(spark.read.parquet(output_dir))
     cols = ["landing_id", "pos", "extracted_at", *RATING_FIELDS]
     return rows.select(*cols).dropDuplicates(["landing_id", "pos"])
 
 
+def read_quarantined_change_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
+    """The change lines that failed typing, with their reason."""
+    return _one_attempt(spark.read.parquet(quarantine_dir))
+
+
 def current_games_state(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
     """Newest rating state per game id and its count of distinct change lines, as a streaming aggregate."""
     deduped = stream.withWatermark("written_at", dedupe_delay).dropDuplicates(["landing_id", "pos", "written_at"])
@@ -95,7 +111,7 @@ def start_current_games(stream: DataFrame, output_dir: str, checkpoint_dir: str)
     """Keep each game's newest rating state; every trigger appends the changed ids to a change log."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite").parquet(_batch_dir(output_dir, epoch_id))
+        batch.withColumn("epoch", F.lit(epoch_id)).write.parquet(_batch_dir(output_dir, epoch_id))
 
     return (
         current_games_state(stream)
@@ -108,7 +124,7 @@ def start_current_games(stream: DataFrame, output_dir: str, checkpoint_dir: str)
 
 def read_current_games(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final state: for each id, its row from the latest trigger that changed it."""
-    log = spark.read.parquet(output_dir)
+    log = _one_attempt(spark.read.parquet(output_dir))
     latest = log.groupBy("id").agg(F.max_by(F.struct("v", "updates"), "epoch").alias("s"))
     return latest.select(
         "id", "s.v.rating", "s.v.rating_count", "s.v.total_rating", "s.v.total_rating_count",
@@ -127,16 +143,16 @@ def start_changes_per_hour(stream: DataFrame, output_dir: str, checkpoint_dir: s
         )
         per_game = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("records"))
         per_batch = ids.select("window_start", "landing_id").distinct()
-        per_game.write.mode("overwrite").parquet(_batch_dir(f"{output_dir}/games", epoch_id))
-        per_batch.write.mode("overwrite").parquet(_batch_dir(f"{output_dir}/batches", epoch_id))
+        per_game.write.parquet(_batch_dir(f"{output_dir}/games", epoch_id))
+        per_batch.write.parquet(_batch_dir(f"{output_dir}/batches", epoch_id))
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_changes_per_hour(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final hourly counts: records, distinct games and distinct batches per extraction hour."""
-    games = spark.read.parquet(f"{output_dir}/games")
-    batches = spark.read.parquet(f"{output_dir}/batches")
+    games = _one_attempt(spark.read.parquet(f"{output_dir}/games"))
+    batches = _one_attempt(spark.read.parquet(f"{output_dir}/batches"))
     g = games.groupBy("window_start").agg(F.sum("records").alias("records"), F.count_distinct("id").alias("games"))
     b = batches.groupBy("window_start").agg(F.count_distinct("landing_id").alias("batches"))
     return g.join(b, "window_start").select("window_start", "records", "games", "batches")

@@ -44,9 +44,7 @@ def test_typed_lines_survive_restart(spark, scratch_dir):
     changes.run_to_end(changes.start_typed_change_lines(changes.read_change_stream(spark, f"{scratch_dir}/source"), out, bad, ckpt))
     rows = sorted((r["landing_id"], r["pos"], r["id"]) for r in changes.read_typed_change_lines(spark, out).collect())
     assert rows == [(1, 0, 1), (1, 1, 2), (2, 0, 1), (3, 0, 1), (3, 1, 3)]
-    raw = spark.read.parquet(out).count()
-    assert raw == 5
-    reasons = sorted((r["landing_id"], r["pos"], r["reason"]) for r in spark.read.parquet(bad).collect())
+    reasons = sorted((r["landing_id"], r["pos"], r["reason"]) for r in changes.read_quarantined_change_lines(spark, bad).collect())
     assert reasons == [(2, 1, "bad_id"), (2, 2, "bad_field:genres")]
 
 

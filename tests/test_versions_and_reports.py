@@ -11,7 +11,7 @@ import pytest
 from ludex.operators import extract, reports, versions
 from ludex.operators.tables import companies_one_per_id, lookup_names
 from ludex.sources.landing import LandingTables
-from tests.reference import current_and_change_files, type_game
+from tests.brute_force import current_and_change_files, type_game
 
 
 @pytest.fixture(scope="module")
