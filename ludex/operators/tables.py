@@ -35,7 +35,20 @@ def type_records(lines: DataFrame, fields: list[tuple[str, str, str]], keep: lis
     lines that typed cleanly.
     """
     keep = [c for c in lines.columns if c != "payload"] if keep is None else keep
-    return type_frame(lines, fields, keep)
+    return type_frame(spread_for_cpu(lines), fields, keep)
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores before CPU-heavy work when they arrive in fewer splits.
+
+    A line table stored as one large Parquet row group is read by one task;
+    typing its lines there would use one core. Large inputs arrive in many
+    splits and are left alone, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def good(typed: DataFrame) -> DataFrame:

@@ -80,16 +80,21 @@ def upsert_current_games(tables: LandingTables) -> DataFrame:
 
     Versions are the snapshot's typed records and the typed change lines
     extracted at or after the snapshot's stamp. Ids that only appear in change
-    batches are not added.
+    batches are not added. Snapshot files and qualifying change batches are
+    selected together, so their lines are counted, read and typed in one pass.
     """
+    catalog = file_catalog(tables)
+    current_stamp = catalog.where(F.col("committed") & (F.col("name_entity") == "games")).agg(F.max("stamp")).first()[0]
+    if current_stamp is None:
+        raise ValueError("no committed snapshot of 'games'")
+    snapshot = F.col("is_current") & (F.col("name_entity") == "games")
+    change = F.col("is_change_batch") & (F.col("entity") == "games") & (F.col("extracted_ts") >= F.lit(current_stamp))
+    files = validated(tables, catalog.where(snapshot | change)).where("valid")
+    files = files.select("landing_id", "extracted_ts", "line_table", F.coalesce(snapshot, F.lit(False)).alias("_in_snapshot"))
     # Copies of a line are identical versions with the same order key, so the
     # newest-version choice needs no deduplication shuffle.
-    snap = good(snapshot_lines_typed(tables, dedupe=False)).withColumn("_in_snapshot", F.lit(True))
-    changes = (
-        good(change_lines_typed(tables, since_current=True, dedupe=False))
-        .drop("written_at").withColumn("_in_snapshot", F.lit(False))
-    )
-    versions = games_from_typed(snap.unionByName(changes), extra=list(VERSION_ORDER) + ["_in_snapshot"])
+    typed = good(typed_games(lines_of(tables, files, dedupe=False)))
+    versions = games_from_typed(typed, extra=list(VERSION_ORDER) + ["_in_snapshot"])
     cols = [c for c in GAMES_TABLE_COLUMNS if c != "id"]
     newest = newest_per_id(versions, cols, flags={"_in_snapshot": F.col("_in_snapshot")})
     return newest.where("_in_snapshot").drop("_in_snapshot")
