@@ -130,8 +130,8 @@ def lines_of(tables: LandingTables, files: DataFrame, dedupe: bool = True) -> Da
         # Copies of a (landing_id, pos) line are promised identical, so dropping
         # whole-row duplicates keeps one per (landing_id, pos). A plain distinct
         # is a hash aggregate; keeping the first payload per key would need a sort.
-        out = out.distinct()
-    return out
+        return out.distinct()
+    return tables.spread(out)
 
 
 def build_file_catalog(tables: LandingTables) -> DataFrame:

@@ -481,7 +481,8 @@ def publisher_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_distinct_games_per_platform(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_distinct_games_per_platform(_open(spark, source_dir).game_lines)
+    t = _open(spark, source_dir)
+    return approx.approx_distinct_games_per_platform(t.spread(t.game_lines, ["game_lines"]))
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
