@@ -75,8 +75,14 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     if n == 0:
         return spark.createDataFrame([], "company_id int, score double, rank int")
     out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    links = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w")).checkpoint()
-    y = nodes.select("node", F.lit(1.0).alias("y")).checkpoint()
+    # Edges are hash-partitioned by source and nodes by id, with the shuffle
+    # partition count: the score vector, partitioned by node, then joins the
+    # edges without a shuffle, and only the per-target sum moves data.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    links = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+    links = links.repartition(parts, "src").checkpoint()
+    nodes = nodes.repartition(parts, "node").checkpoint()
+    y = nodes.select("node", F.lit(1.0).alias("y"))
     for round_no in range(1, max_rounds + 1):
         flow = links.join(y.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("y") * F.col("w")).alias("inflow"))
         new = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
