@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.json_typing import json_field_text, spec_columns
 from ludex.functions.scalars import date_to_epoch, iso_text, micros_since_epoch, snapshot_file_name, zero_pad_code
-from ludex.operators.snapshots import committed_files, read_current_snapshot
+from ludex.operators.snapshots import CATALOG_SQL, committed_files, read_current_snapshot
 from ludex.operators.tables import good, type_records
 from ludex.session import ensure_checkpoint_dir
 from ludex.sources.landing import LandingTables
@@ -261,3 +261,16 @@ RESUME_EXTRACT_SQL = """
     FROM fetch_log GROUP BY run_id
     HAVING arg_max(status, page_no) IN ('http_error', 'decode_error')
 """
+
+SNAPSHOT_DAY_EPOCH_SQL = f"""
+    SELECT landing_id, CAST(stamp AS DATE) AS day,
+           date_diff('day', DATE '1970-01-01', CAST(stamp AS DATE)) * 86400 AS epoch
+    FROM ({CATALOG_SQL}) WHERE committed
+"""
+
+SNAPSHOT_NAME_SQL = f"""
+    SELECT landing_id,
+           'landing/' || entity || '_raw_' || strftime(CAST(extracted_at AS TIMESTAMP), '%Y-%m-%d_%H-%M-%S') || '.json' AS name,
+           strftime(CAST(extracted_at AS TIMESTAMP), '%Y-%m-%dT%H:%M:%S.%f') AS extracted_text
+    FROM ({CATALOG_SQL}) c JOIN landings USING (landing_id, path, entity, record_count) WHERE committed
+"""

@@ -255,7 +255,7 @@ def change_lines(tables: LandingTables, entity: str = "games", checked: bool = T
 
 # Equivalent SQL (DuckDB dialect) over the landing tables registered as views,
 # used by the tests to check the jobs above.
-_CATALOG_SQL = r"""
+CATALOG_SQL = r"""
     WITH m AS (
         SELECT landing_id, path, entity, record_count,
                regexp_full_match(path, '^landing/([a-z_]+)_raw_([0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{2}-[0-9]{2}-[0-9]{2})(\.json|/data/part-[0-9-]+\.json)$') AS ok,
@@ -272,19 +272,19 @@ _CATALOG_SQL = r"""
 """
 
 SNAPSHOT_CATALOG_SQL = f"""
-    SELECT landing_id, path, name_entity, stamp, layout, committed FROM ({_CATALOG_SQL})
+    SELECT landing_id, path, name_entity, stamp, layout, committed FROM ({CATALOG_SQL})
 """
 
 LATEST_SNAPSHOT_SQL = f"""
     WITH per AS (
         SELECT name_entity AS entity, stamp, count(*) AS files, sum(record_count) AS records
-        FROM ({_CATALOG_SQL}) WHERE committed GROUP BY name_entity, stamp)
+        FROM ({CATALOG_SQL}) WHERE committed GROUP BY name_entity, stamp)
     SELECT entity, stamp, files, records FROM per
     QUALIFY stamp = max(stamp) OVER (PARTITION BY entity)
 """
 
 SNAPSHOT_VALIDATION_SQL = f"""
-    WITH c AS (SELECT * FROM ({_CATALOG_SQL}) WHERE committed),
+    WITH c AS (SELECT * FROM ({CATALOG_SQL}) WHERE committed),
     landed AS (
         SELECT 'game_lines' AS t, landing_id, count(DISTINCT pos) AS n FROM game_lines GROUP BY landing_id
         UNION ALL SELECT 'company_lines', landing_id, count(DISTINCT pos) FROM company_lines GROUP BY landing_id

@@ -242,3 +242,17 @@ def late_batch_report(landings: DataFrame, max_delay_seconds: int = 3600) -> Dat
 def cutoff_epoch(year: int = 2011, month: int = 1, day: int = 1):
     """Release cutoff column: epoch seconds at UTC midnight of the date."""
     return date_to_epoch(F.make_date(F.lit(year), F.lit(month), F.lit(day)))
+
+
+# Equivalent SQL (DuckDB dialect) over the landing tables, used by the tests.
+LATE_BATCH_SQL = """
+    WITH b AS (
+        SELECT landing_id, CAST(extracted_at AS TIMESTAMP) AS ext, written_at
+        FROM landings WHERE kind = 'changes' AND extracted_at IS NOT NULL),
+    flagged AS (
+        SELECT b.landing_id, b.ext AS extracted_at, b.written_at,
+               CAST(floor((epoch_us(b.written_at) - epoch_us(b.ext)) / 1000000.0) AS BIGINT) AS delay_seconds,
+               EXISTS (SELECT 1 FROM b o WHERE o.written_at < b.written_at AND o.ext > b.ext) AS out_of_order
+        FROM b)
+    SELECT * FROM flagged WHERE delay_seconds > 3600 OR out_of_order
+"""
