@@ -203,12 +203,16 @@ def _sql_float(v: str, k: str, t: str) -> str:
     )
 
 
-def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload: str = "payload"):
+def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload: str = "payload",
+               fields_by_entity: dict[str, list[str]] | None = None, entity_col: str = "entity"):
     """Type a DataFrame's JSON text column; returns ``keep``, the typed (output, field, type) columns and ``_reason``.
 
     ``_reason`` is NULL for a good record, else ``unparseable`` (not a JSON
     object), ``missing_id`` (id missing or null), ``bad_id`` or
-    ``bad_field:<field>`` naming the first failing field in list order.
+    ``bad_field:<field>`` naming the first failing field in list order. With
+    ``fields_by_entity`` (entity -> its field names, in order), rows of
+    several entities are typed in one pass and each is checked only against
+    its own entity's fields, read from the kept ``entity_col``.
 
     Stages: parse; extract each field's VARIANT; classify it (type name, text,
     exact number, fast integer); compute values and checks without lambda
@@ -292,9 +296,19 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
             fourth += [f"_val{i}", f"_ok{i}"]
     done = checked.selectExpr(*kept, "_is_object", "_id_absent", *fourth) if arrays else checked
     reason = ["CASE WHEN NOT _is_object THEN 'unparseable'", "WHEN _id_absent THEN 'missing_id'", "WHEN NOT _ok0 THEN 'bad_id'"]
-    for _, f, _ in fields:
-        if f != "id":
-            reason.append(f"WHEN NOT _ok{ix[f]} THEN 'bad_field:{f}'")
+    if fields_by_entity is None:
+        for _, f, _ in fields:
+            if f != "id":
+                reason.append(f"WHEN NOT _ok{ix[f]} THEN 'bad_field:{f}'")
+    else:
+        # One pass types several entities: each row is checked against its own
+        # entity's fields, in that entity's order.
+        if entity_col not in keep:
+            raise ValueError(f"{entity_col!r} must be among the kept columns")
+        for entity, names_of_entity in fields_by_entity.items():
+            for f in names_of_entity:
+                if f != "id":
+                    reason.append(f"WHEN `{entity_col}` = '{entity}' AND NOT _ok{ix[f]} THEN 'bad_field:{f}'")
     reason.append("END AS _reason")
     outputs = [f"_val{ix[f]} AS `{out}`" for out, f, _ in fields]
     # The task number is a non-deterministic column: a filter on this

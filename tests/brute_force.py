@@ -92,3 +92,24 @@ def current_and_change_files(landings: pd.DataFrame, lines: pd.DataFrame):
     changes = lf[(lf["kind"] == "changes") & (lf["entity"] == "games") & lf["record_count"].notna()
                  & lf["extracted_at"].notna() & lf["valid"]]
     return current, changes, latest
+
+
+KIND_OF = {"int": "int", "string": "str", "float": "float", "bigint": "bigint", "array<int>": "arr"}
+
+
+def reason_for(payload, fields):
+    """The quarantine reason of a line for (field, type) pairs in order, or None when it types."""
+    try:
+        rec = json.loads(payload)
+    except ValueError:
+        return "unparseable"
+    if not isinstance(rec, dict):
+        return "unparseable"
+    if rec.get("id") is None:
+        return "missing_id"
+    if type_value(rec["id"], "int") is BAD:
+        return "bad_id"
+    for name, kind in fields:
+        if name != "id" and type_value(rec.get(name), KIND_OF[kind]) is BAD:
+            return f"bad_field:{name}"
+    return None
