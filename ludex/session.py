@@ -38,6 +38,9 @@ def build_session(master: str | None = None, app_name: str = "ludex", extra: dic
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    # Checkpoint files of DataFrames that are no longer referenced are removed
+    # by Spark's cleaner, so per-job checkpoints do not pile up.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     for key, value in {**SESSION_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
