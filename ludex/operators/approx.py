@@ -16,9 +16,9 @@ from ludex.functions.json_typing import keep_typed, type_frame
 from ludex.specs import INT, INT_ARRAY
 from ludex.operators.reports import distinct_ids, unfold
 
-# HyperLogLog++ relative standard deviation: 0.5 % keeps every estimate well
-# inside a 5 % bound.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ relative standard deviation: 1 % (2^14 registers) puts a 5 %
+# error bound six standard deviations out, with sketches of about 12 KB.
+DISTINCT_RSD = 0.01
 # percentile_approx accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
