@@ -17,7 +17,7 @@ from ludex.functions.json_typing import json_field_text, spec_columns
 from ludex.functions.scalars import date_to_epoch, iso_text, micros_since_epoch, snapshot_file_name, zero_pad_code
 from ludex.operators.snapshots import CATALOG_SQL, committed_files, read_current_snapshot
 from ludex.operators.tables import good, type_records
-from ludex.session import ensure_checkpoint_dir
+from ludex.session import cut_lineage, ensure_checkpoint_dir
 from ludex.sources.landing import LandingTables
 from ludex.specs import GAMES, spec_for
 
@@ -83,19 +83,19 @@ def paged_extract_replay(selection: DataFrame, limit: int = 500) -> DataFrame:
     ensure_checkpoint_dir(spark)
     groups = selection.where(F.col("id") > 0).groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     groups = _with_prefix_start(groups)  # id, copies, start, g (0-based group index)
-    groups = groups.checkpoint()
+    groups = groups.transform(cut_lineage)
     # next(g): first group after the last group whose start fits on a page beginning at g.
     ends = groups.select("g", (F.col("start") + F.lit(limit - 1)).alias("reach"))
     starts = groups.select(F.col("g").alias("h"), F.col("start").alias("h_start"))
     nxt = _last_at_or_below(ends, starts).select("g", (F.col("h") + 1).alias("next"))
     # Follow the chain from group 0: members[m] = page start number m.
-    members = spark.createDataFrame([(0, 0)], "g long, page long").checkpoint()
-    jump = nxt.select("g", F.col("next").alias("to")).checkpoint()
+    members = spark.createDataFrame([(0, 0)], "g long, page long").transform(cut_lineage)
+    jump = nxt.select("g", F.col("next").alias("to")).transform(cut_lineage)
     step = 1
     size = 1
     while True:
         reached = members.join(jump, "g").select(F.col("to").alias("g"), (F.col("page") + step).alias("page"))
-        members = members.unionByName(reached.join(groups.select("g"), "g", "left_semi")).distinct().checkpoint()
+        members = members.unionByName(reached.join(groups.select("g"), "g", "left_semi")).distinct().transform(cut_lineage)
         grown = members.count()
         if grown == size:
             # Members hold every page start m < 2 * step; none was added, so the chain has ended.
@@ -104,7 +104,7 @@ def paged_extract_replay(selection: DataFrame, limit: int = 500) -> DataFrame:
         jump = (
             jump.alias("a").join(jump.alias("b"), F.col("a.to") == F.col("b.g"), "left")
             .select(F.col("a.g"), F.coalesce(F.col("b.to"), F.col("a.to")).alias("to"))
-            .checkpoint()
+            .transform(cut_lineage)
         )
         step *= 2
     # Rows of each page: groups from its start up to (not including) the next start; the last
@@ -124,7 +124,7 @@ def _with_prefix_start(groups: DataFrame) -> DataFrame:
     partition adds its offset, so no task holds all groups.
     """
     # Pinned by a checkpoint, so both uses below see the same partition numbers.
-    ranged = groups.repartitionByRange("id").withColumn("_part", F.spark_partition_id()).checkpoint()
+    ranged = groups.repartitionByRange("id").withColumn("_part", F.spark_partition_id()).transform(cut_lineage)
     totals = ranged.groupBy("_part").agg(F.sum("copies").alias("_rows"), F.count(F.lit(1)).alias("_groups"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -153,7 +153,7 @@ def _last_at_or_below(queries: DataFrame, points: DataFrame) -> DataFrame:
     """
     q = queries.select(F.col("reach").alias("v"), F.lit(1).alias("kind"), F.col("g").alias("q"), F.lit(None).cast("long").alias("p"))
     p = points.select(F.col("h_start").alias("v"), F.lit(0).alias("kind"), F.lit(None).cast("long").alias("q"), F.col("h").alias("p"))
-    both = q.unionByName(p).repartitionByRange("v", "kind").withColumn("_part", F.spark_partition_id()).checkpoint()
+    both = q.unionByName(p).repartitionByRange("v", "kind").withColumn("_part", F.spark_partition_id()).transform(cut_lineage)
     within = Window.partitionBy("_part").orderBy("v", "kind").rowsBetween(Window.unboundedPreceding, 0)
     both = both.withColumn("_last", F.max("p").over(within))
     last_of_part = both.groupBy("_part").agg(F.max("p").alias("_pmax"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ludex.operators.ordering import global_row_number
 from ludex.operators.reports import distinct_ids
-from ludex.session import ensure_checkpoint_dir
+from ludex.session import cut_lineage, ensure_checkpoint_dir
 
 
 def company_game_edges(companies: DataFrame) -> DataFrame:
@@ -33,15 +33,15 @@ def collaboration_components(companies: DataFrame, max_rounds: int = 200) -> Dat
     spark = companies.sparkSession
     ensure_checkpoint_dir(spark)
     nodes = companies.select(F.col("id").alias("company_id")).distinct()
-    edges = company_game_edges(companies).checkpoint()
-    labels = nodes.select("company_id", F.col("company_id").alias("label")).checkpoint()
+    edges = company_game_edges(companies).transform(cut_lineage)
+    labels = nodes.select("company_id", F.col("company_id").alias("label")).transform(cut_lineage)
     for _ in range(max_rounds):
         game_label = edges.join(labels, "company_id").groupBy("game_id").agg(F.min("label").alias("g_label"))
         offered = edges.join(game_label, "game_id").groupBy("company_id").agg(F.min("g_label").alias("offer"))
         new = (
             labels.join(offered, "company_id", "left")
             .select("company_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .checkpoint()
+            .transform(cut_lineage)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "company_id").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
@@ -69,8 +69,8 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = edges.select("src", "dst").distinct().checkpoint()
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().checkpoint()
+    e = edges.select("src", "dst").distinct().transform(cut_lineage)
+    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().transform(cut_lineage)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "company_id int, score double, rank int")
@@ -80,8 +80,8 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     # edges without a shuffle, and only the per-target sum moves data.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     links = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
-    links = links.repartition(parts, "src").checkpoint()
-    nodes = nodes.repartition(parts, "node").checkpoint()
+    links = links.repartition(parts, "src").transform(cut_lineage)
+    nodes = nodes.repartition(parts, "node").transform(cut_lineage)
     y = nodes.select("node", F.lit(1.0).alias("y"))
     for round_no in range(1, max_rounds + 1):
         flow = links.join(y.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("y") * F.col("w")).alias("inflow"))
@@ -91,7 +91,7 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
         if round_no % rounds_per_checkpoint:
             y = new
             continue
-        new = new.checkpoint()
+        new = new.transform(cut_lineage)
         # y converges to a fixed point, so its own relative change bounds the score change.
         change, total = new.join(y.withColumnRenamed("y", "old"), "node").agg(
             F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions.scalars import parse_time_text, stamp_to_time
 from ludex.sources.landing import LINE_TABLES, LandingTables
+from ludex.session import cut_lineage
 
 # Exact snapshot file names: landing/{entity}_raw_{stamp}.json (envelope) or
 # landing/{entity}_raw_{stamp}/data/part-{N}.json (sharded).
@@ -184,7 +185,7 @@ def validated(tables: LandingTables, files: DataFrame) -> DataFrame:
         *[c for c in files.columns], landed.alias("landed"), F.col("record_count").alias("declared"),
         F.coalesce(F.col("record_count") == landed, F.lit(False)).alias("valid"),
     )
-    return out.checkpoint()
+    return out.transform(cut_lineage)
 
 
 def snapshot_validation(tables: LandingTables) -> DataFrame:

@@ -91,3 +91,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Checkpoint a DataFrame into the shared checkpoint folder, computing it once.
+
+    Writing a checkpoint recomputes the plan unless its rows are cached, so the
+    rows are cached for the write and released right after; later reads come
+    from the checkpoint files, which survive the loss of any executor.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint()
+    finally:
+        df.unpersist()

@@ -43,10 +43,10 @@ class LandingTables:
         computes them once and keeps later plans short.
         """
         if name not in self._cache:
-            from ludex.session import ensure_checkpoint_dir
+            from ludex.session import cut_lineage, ensure_checkpoint_dir
 
             ensure_checkpoint_dir(self.spark)
-            self._cache[name] = build(self).checkpoint()
+            self._cache[name] = build(self).transform(cut_lineage)
         return self._cache[name]
 
     def spread(self, df: DataFrame, table_names=LINE_TABLES) -> DataFrame:
