@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Self-loops and repeated edges are allowed; edges with a NULL end are
     ignored. A node whose only edge is a self-loop is its own component.
     """
-    pairs = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    # Used twice below; the edges may be costly to compute.
+    pairs = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL").transform(cut_lineage)
     nodes = pairs.where("src = dst").select("src").distinct()
     stars = pairs.where("src != dst").select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
     stars = stars.distinct().transform(cut_lineage)
