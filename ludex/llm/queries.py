@@ -6,10 +6,14 @@ are in the neighbouring modules and work on any DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import bloom_dedup, decontaminate, near_duplicates, source_mix
+from ludex.llm import bloom_dedup, decontaminate, near_duplicates, source_mix, toxicity
+from ludex.llm import token_files as token_store
+from ludex.session import fresh_work_dir
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -38,3 +42,34 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every benchmark item found inside a document, with the share of it that is there."""
     return decontaminate.contained_items(_read(spark, source_dir, "documents"), _read(spark, source_dir, "benchmark"))
+
+
+def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokenize every document into addressable token files, then check them by reading all ids back."""
+    return stored_tokens(_read(spark, source_dir, "documents"))
+
+
+def stored_tokens(docs: DataFrame) -> DataFrame:
+    """Write a corpus's token files below the shared work folder and report each document as read back."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = f.read()
+    folder = fresh_work_dir(docs.sparkSession, "token-files")
+    return token_store.read_token_files(token_store.write_token_files(docs, tokenizer, folder), folder)
+
+
+def fit_toxicity(spark: SparkSession, source_dir: str) -> toxicity.ToxicityModel:
+    """Train on the labelled documents that are not held out (a fifth is, by checksum of doc_id)."""
+    docs = _read(spark, source_dir, "documents").where(~_held_out(5, 0))
+    return toxicity.train_on_labels(docs, _read(spark, source_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out fifth."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    scored = toxicity.with_scores(docs, fit_toxicity(spark, source_dir), "score")
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _held_out(parts: int, remainder: int) -> Column:
+    """Whether the crc32 of doc_id as text leaves ``remainder`` modulo ``parts``; false for a NULL doc_id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder, F.lit(False))
