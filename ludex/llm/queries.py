@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import bloom_dedup, decontaminate, near_duplicates, source_mix, toxicity
+from ludex.llm import bloom_dedup, decontaminate, language_spans, line_spread, near_duplicates, pitman_yor, source_mix, toxicity, url_trees
 from ludex.llm import token_files as token_store
 from ludex.session import fresh_work_dir
 
@@ -73,3 +73,28 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def _held_out(parts: int, remainder: int) -> Column:
     """Whether the crc32 of doc_id as text leaves ``remainder`` modulo ``parts``; false for a NULL doc_id."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == remainder, F.lit(False))
+
+
+def language_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, from a model that never saw the held-out quarter."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    model = language_spans.train_on_documents(docs.where(~_held_out(4, 2)))
+    labelled = language_spans.label_languages(docs, model)
+    return labelled.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", F.size("spans").alias("spans"))
+
+
+def shared_lines_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document without the lines that five or more sources share."""
+    return line_spread.drop_boilerplate(_read(spark, source_dir, "documents"))
+
+
+def address_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Allow or block every page by its address."""
+    return url_trees.judge_addresses(_read(spark, source_dir, "pages"))
+
+
+def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a language model that never saw the held-out tenth."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    scored = pitman_yor.score(docs, pitman_yor.fit(docs.where(~_held_out(10, 0))))
+    return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
