@@ -29,7 +29,7 @@ from ludex.llm.words import BoundedCache, slices
 WINDOW, STRIDE = 32, 16
 HIDDEN = 8
 CHANNELS = 4
-SAMPLE_PER_LABEL = 1500  # labelled documents of each class that are used at most
+SAMPLE_PER_LABEL = 1000  # labelled documents of each class that are used at most
 MIN_SUPPORT = 3  # toxic sample documents an input must occur in to count
 FOLDS = 4
 ROUNDS = 8
@@ -47,10 +47,19 @@ def _parts(word: str) -> list[tuple[str, ...]]:
     return [(word,), *runs, tuple(word[:n] for n in range(3, min(len(word), 8) + 1))]
 
 
+def _parts_of_text(text: str | None) -> list[set[str]]:
+    """The distinct inputs of a text by channel."""
+    seen: list[set[str]] = [set() for _ in range(CHANNELS)]
+    for word in set(_words(text)):
+        for found, parts in zip(seen, _parts(word)):
+            found.update(parts)
+    return seen
+
+
 def _log_odds(toxic: list[Counter], clean: list[Counter], n_toxic: int, n_clean: int) -> list[dict[str, float]]:
     """By channel, inputs over-represented in toxic documents with the logarithm of the odds ratio."""
     out = []
-    for a, b in zip(toxic, clean):
+    for a, b in zip(toxic, clean, strict=True):
         odds = {p: np.log((k + 0.5) / (n_toxic + 1)) - np.log((b[p] + 0.5) / (n_clean + 1)) for p, k in a.items() if k >= MIN_SUPPORT}
         out.append({p: min(float(v), 5.0) for p, v in odds.items() if v > 1})
     return out
@@ -136,11 +145,20 @@ class ToxicityModel:
     odds: list[dict[str, float]]
     network: Network | None
 
-    def window_scores(self, texts: list[str | None], inputs) -> tuple[np.ndarray, np.ndarray]:
-        """Scores of all overlapping windows of the texts and the first window of each text.
+    def scores(self, texts: list[str | None], cache) -> np.ndarray:
+        if not texts or self.network is None:
+            return np.zeros(len(texts))
+        windows = Windows(texts, cache.__getitem__)
+        return _sigmoid(np.maximum.reduceat(windows.logits(self.network), windows.firsts)).astype(float)
+
+
+class Windows:
+    """All overlapping windows of some texts; ``firsts`` has the first window of each text.
 
-        ``inputs`` maps a word to its channels. An empty text has one window without words.
-        """
+    ``inputs`` maps a word to its channels. An empty text has one window without words.
+    """
+
+    def __init__(self, texts: list[str | None], inputs):
         ids: defaultdict = defaultdict()
         ids.default_factory = ids.__len__
         blank = ids[""]
@@ -153,20 +171,19 @@ class ToxicityModel:
             padded = -(-max(len(words), 1) // STRIDE) * STRIDE + WINDOW
             flat.append(np.pad(words, (0, padded - len(words)), constant_values=blank))
             at += padded
-        flat, starts = np.concatenate(flat), np.array(starts)
-        table = np.array([inputs(w) for w in ids], np.float32)
-        forward, backward = (self.network.gates(table, d) for d in "fb")
-        logits = []
-        for i in range(0, len(starts), _BATCH):
-            at_word = flat[starts[None, i : i + _BATCH] + np.arange(WINDOW)[:, None]]
-            logits.append(self.network.logits(forward[at_word], backward[at_word]))
-        return np.concatenate(logits), np.array(firsts), (table, flat, starts)
+        self.words, self.starts, self.firsts = np.concatenate(flat), np.array(starts), np.array(firsts)
+        self.table = np.array([inputs(w) for w in ids], np.float32)
 
-    def scores(self, texts: list[str | None], cache) -> np.ndarray:
-        if not texts or self.network is None:
-            return np.zeros(len(texts))
-        logits, firsts, _ = self.window_scores(texts, cache.__getitem__)
-        return _sigmoid(np.maximum.reduceat(logits, firsts)).astype(float)
+    def logits(self, network: Network) -> np.ndarray:
+        forward, backward = (network.gates(self.table, d) for d in "fb")
+        out = []
+        for i in range(0, len(self.starts), _BATCH):
+            at_word = self.words[self.starts[None, i : i + _BATCH] + np.arange(WINDOW)[:, None]]
+            out.append(network.logits(forward[at_word], backward[at_word]))
+        return np.concatenate(out)
+
+    def inputs(self, chosen: np.ndarray) -> np.ndarray:
+        return self.table[self.words[self.starts[chosen][:, None] + np.arange(WINDOW)]]
 
 
 def train(texts: list[str | None], labels: list[int], seed: int = 1) -> ToxicityModel:
@@ -176,14 +193,17 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> Toxicity
         return ToxicityModel([{}] * CHANNELS, None)
     rng = np.random.default_rng(seed)
     fold = rng.permutation(len(y)) % FOLDS
+    support = [Counter() for _ in range(CHANNELS)]
+    for text, label in zip(texts, labels):
+        if label:
+            for counter, found in zip(support, _parts_of_text(text)):
+                counter.update(found)
+    known = [{p for p, n in counter.items() if n >= MIN_SUPPORT} for counter in support]
+    del support
     counts = {(f, c): [Counter() for _ in range(CHANNELS)] for f in range(FOLDS) for c in (0, 1)}
     for text, label, f in zip(texts, labels, fold):
-        seen = [set() for _ in range(CHANNELS)]
-        for word in set(_words(text)):
-            for found, parts in zip(seen, _parts(word)):
-                found.update(parts)
-        for counter, found in zip(counts[f, int(label)], seen):
-            counter.update(found)
+        for counter, found, useful in zip(counts[f, int(label)], _parts_of_text(text), known):
+            counter.update(found & useful)
 
     def odds(folds: list[int]) -> list[dict[str, float]]:
         both = [[sum((counts[f, c][i] for f in folds), Counter()) for i in range(CHANNELS)] for c in (1, 0)]
@@ -195,25 +215,25 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> Toxicity
     for f in range(FOLDS):
         members = np.flatnonzero(fold == f)
         other = odds([g for g in range(FOLDS) if g != f])
-        parts.append((members, BoundedCache(lambda w, o=other: _inputs(w, o))))
+        if len(members):
+            parts.append((members, Windows([texts[i] for i in members], lambda w, o=other: _inputs(w, o))))
     moment = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in model.network.w.items()}
     step = 0
     for round_no in range(ROUNDS):
         xs, ys = [], []
-        for members, cache in parts:
-            if not len(members):
-                continue
-            logits, firsts, (table, flat, starts) = model.window_scores([texts[i] for i in members], cache.__getitem__)
-            ends = np.append(firsts[1:], len(logits))
-            if round_no == 0:  # before any training, the window with the most telling words
-                logits = table.sum(axis=1)[flat[starts[:, None] + np.arange(WINDOW)]].sum(axis=1)
+        for members, windows in parts:
+            if round_no:
+                logits = windows.logits(model.network)
+            else:  # before any training, the window with the most telling words
+                logits = windows.inputs(np.arange(len(windows.starts))).sum(axis=(1, 2))
+            firsts, ends = windows.firsts, np.append(windows.firsts[1:], len(logits))
             worst = np.array([a + int(np.argmax(logits[a:b])) for a, b in zip(firsts, ends)])
             clean = y[members] == 0
             chosen = np.concatenate([worst, rng.integers(firsts[clean], ends[clean])])
-            xs.append(table[flat[starts[chosen][:, None] + np.arange(WINDOW)]])
+            xs.append(windows.inputs(chosen))
             ys.append(np.concatenate([y[members], np.zeros(clean.sum(), np.float32)]))
         x, target = np.concatenate(xs), np.concatenate(ys)
-        for _ in range(max(2, 40 * 64 // len(target))):
+        for _ in range(max(3, 40 * 64 // len(target))):
             order = rng.permutation(len(target))
             for i in range(0, len(order), 64):
                 step += 1
