@@ -61,7 +61,7 @@ def _log_odds(toxic: list[Counter], clean: list[Counter], n_toxic: int, n_clean:
     out = []
     for a, b in zip(toxic, clean, strict=True):
         odds = {p: np.log((k + 0.5) / (n_toxic + 1)) - np.log((b[p] + 0.5) / (n_clean + 1)) for p, k in a.items() if k >= MIN_SUPPORT}
-        out.append({p: min(float(v), 5.0) for p, v in odds.items() if v > 1})
+        out.append({p: min(float(v), 5.0) for p, v in odds.items() if v > 2})
     return out
 
 
@@ -176,11 +176,15 @@ class Windows:
 
     def logits(self, network: Network) -> np.ndarray:
         forward, backward = (network.gates(self.table, d) for d in "fb")
-        out = []
-        for i in range(0, len(self.starts), _BATCH):
-            at_word = self.words[self.starts[None, i : i + _BATCH] + np.arange(WINDOW)[:, None]]
-            out.append(network.logits(forward[at_word], backward[at_word]))
-        return np.concatenate(out)
+        # Windows whose words tell nothing all have the score of a window without words.
+        telling = np.concatenate([[0], np.cumsum(self.table.any(axis=1)[self.words])])
+        busy = np.flatnonzero(telling[self.starts + WINDOW] > telling[self.starts])
+        blank = np.zeros((WINDOW, 1), np.int64)
+        out = np.full(len(self.starts), network.logits(forward[blank], backward[blank])[0])
+        for i in range(0, len(busy), _BATCH):
+            at_word = self.words[self.starts[None, busy[i : i + _BATCH]] + np.arange(WINDOW)[:, None]]
+            out[busy[i : i + _BATCH]] = network.logits(forward[at_word], backward[at_word])
+        return out
 
     def inputs(self, chosen: np.ndarray) -> np.ndarray:
         return self.table[self.words[self.starts[chosen][:, None] + np.arange(WINDOW)]]
