@@ -41,10 +41,10 @@ ROOT_CONCENTRATION = 100.0
 NEW_WORD_SHARE = 0.9  # of the root's base measure; known words share the rest evenly
 BURN_IN, SWEEPS = 2, 4
 FREQUENT_SHARE = 1e-6
-BUCKET_TOKENS = 20_000_000  # training tokens for each bucket
+BUCKET_TOKENS = 8_000_000  # training tokens for each bucket
 SMOOTHING = 0.1  # of the plain word-frequency score
 _ONE_BY_ONE = 16  # customers of a dish seated singly; later ones in groups that double
-_SLICE = 16_000_000
+_SLICE = 8_000_000
 
 
 def _ending(word: bytes) -> int:
