@@ -45,8 +45,12 @@ def parse_record(payload: Column) -> Column:
 
 
 def is_json_object(payload: Column, parsed: Column) -> Column:
-    """True when the text parsed and is a JSON object (not an array or scalar)."""
-    return parsed.isNotNull() & payload.rlike(OBJECT_TEXT)
+    """True when the text parsed and is one JSON object (not an array or scalar, and nothing after it).
+
+    The parser ignores text after the first value; within brackets it counts as further elements or an error.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    return parsed.isNotNull() & payload.rlike(OBJECT_TEXT) & F.coalesce(alone, F.lit(False))
 
 
 def field_of(parsed: Column, name: str) -> Column:
@@ -272,7 +276,9 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
             third += [f"coalesce(_f{i}, CASE WHEN {whole} THEN CAST(_d{i} AS {target}) END) AS _val{i}",
                       f"({absent} OR _f{i} IS NOT NULL OR {whole}) AS _ok{i}"]
         elif kind == FLOAT:
-            third += [f"_x{i} AS _val{i}", f"({absent} OR _x{i} IS NOT NULL) AS _ok{i}"]
+            # A number too large for 32 bits becomes infinite in the cast.
+            finite = f"coalesce(abs(_x{i}) < float('Infinity'), false)"
+            third += [f"CASE WHEN {finite} THEN _x{i} END AS _val{i}", f"({absent} OR {finite}) AS _ok{i}"]
         elif kind == STRING:
             good = f"({k} = 'STRING' OR {_sql_is_number(k)})"
             third += [f"CASE WHEN {good} THEN _t{i} END AS _val{i}", f"({absent} OR {good}) AS _ok{i}"]

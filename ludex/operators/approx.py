@@ -27,8 +27,6 @@ def approx_distinct_games_per_platform(game_lines: DataFrame, rsd: float = DISTI
     """Estimated distinct game ids per platform id over every landed game line.
 
     Only ``id`` and ``platforms`` need to type; other fields are not checked.
-    Pass ``LandingTables.spread(game_lines, ["game_lines"])`` to use all cores
-    on a table stored in few splits.
     """
     typed = type_frame(game_lines, [("id", "id", INT), ("platforms", "platforms", INT_ARRAY)], [])
     rows = keep_typed(typed)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.operators.components import connected_components
 from ludex.operators.ordering import global_row_number
 from ludex.operators.reports import distinct_ids
 from ludex.session import cut_lineage, ensure_checkpoint_dir
@@ -22,38 +23,24 @@ def company_game_edges(companies: DataFrame) -> DataFrame:
     return companies.select(F.col("id").alias("company_id"), F.explode(games).alias("game_id"))
 
 
-def collaboration_components(companies: DataFrame, max_rounds: int = 200) -> DataFrame:
+def collaboration_components(companies: DataFrame) -> DataFrame:
     """Connected groups of companies linked by sharing a game; labelled by the smallest company id.
 
-    Min-label propagation on the company-game graph: each game takes the
-    smallest label of its companies, each company the smallest label of its
-    games, until no label changes. A game shared by many companies is reduced
-    by partial aggregation, never gathered in one task.
+    Each company is linked to the first company of every game it shares, which
+    keeps the links as few as the company-game pairs.
     """
-    spark = companies.sparkSession
-    ensure_checkpoint_dir(spark)
-    nodes = companies.select(F.col("id").alias("company_id")).distinct()
     edges = company_game_edges(companies).transform(cut_lineage)
-    labels = nodes.select("company_id", F.col("company_id").alias("label")).transform(cut_lineage)
-    for _ in range(max_rounds):
-        game_label = edges.join(labels, "company_id").groupBy("game_id").agg(F.min("label").alias("g_label"))
-        offered = edges.join(game_label, "game_id").groupBy("company_id").agg(F.min("g_label").alias("offer"))
-        new = (
-            labels.join(offered, "company_id", "left")
-            .select("company_id", F.least("label", F.coalesce("offer", "label")).alias("label"))
-            .transform(cut_lineage)
-        )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "company_id").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("company_id", F.col("label").alias("component_id"), "component_size")
+    first = edges.groupBy("game_id").agg(F.min("company_id").alias("dst"))
+    links = edges.join(first, "game_id").select(F.col("company_id").alias("src"), "dst")
+    alone = companies.select(F.col("id").alias("src"), F.col("id").alias("dst"))
+    labels = connected_components(links.union(alone)).transform(cut_lineage)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("company_id"), F.col("component").alias("component_id"), "component_size"
+    )
 
 
-def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 1000,
+def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 1000,
                    rounds_per_checkpoint: int = 10) -> DataFrame:
     """Stationary score of a random walk on directed edges (src, dst), with ranks.
 
@@ -99,6 +86,8 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
         y = new
         if change / total < tolerance:
             break
+    else:
+        raise RuntimeError(f"scores did not settle in {max_rounds} rounds")
     total = y.agg(F.sum("y")).first()[0]
     score = y.select("node", (F.col("y") / F.lit(total)).alias("score"))
     ranked = global_row_number(score, [F.col("score").desc(), F.col("node").asc()])

@@ -28,8 +28,7 @@ SNAPSHOT_PATH = (
     r"(\.json|/data/part-[0-9-]+\.json)$"
 )
 
-# Which line table holds the records of a file of each entity.
-LINE_TABLE_OF_ENTITY = {"games": "game_lines", "companies": "company_lines"}
+# The line table of every entity but games and companies.
 DEFAULT_LINE_TABLE = "lookup_lines"
 
 
@@ -132,7 +131,7 @@ def lines_of(tables: LandingTables, files: DataFrame, dedupe: bool = True) -> Da
         # whole-row duplicates keeps one per (landing_id, pos). A plain distinct
         # is a hash aggregate; keeping the first payload per key would need a sort.
         return out.distinct()
-    return tables.spread(out)
+    return out
 
 
 def build_file_catalog(tables: LandingTables) -> DataFrame:

@@ -87,8 +87,10 @@ def upsert_current_games(tables: LandingTables) -> DataFrame:
     current_stamp = catalog.where(F.col("committed") & (F.col("name_entity") == "games")).agg(F.max("stamp")).first()[0]
     if current_stamp is None:
         raise ValueError("no committed snapshot of 'games'")
+    # As text: a Python time would pass through the machine's time zone.
+    since = F.lit(current_stamp.isoformat(sep=" ")).cast("timestamp_ntz")
     snapshot = F.col("is_current") & (F.col("name_entity") == "games")
-    change = F.col("is_change_batch") & (F.col("entity") == "games") & (F.col("extracted_ts") >= F.lit(current_stamp))
+    change = F.col("is_change_batch") & (F.col("entity") == "games") & (F.col("extracted_ts") >= since)
     files = validated(tables, catalog.where(snapshot | change)).where("valid")
     files = files.select("landing_id", "extracted_ts", "line_table", F.coalesce(snapshot, F.lit(False)).alias("_in_snapshot"))
     # Copies of a line are identical versions with the same order key, so the
@@ -100,19 +102,6 @@ def upsert_current_games(tables: LandingTables) -> DataFrame:
     return newest.where("_in_snapshot").drop("_in_snapshot")
 
 
-def merge_newest(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge update rows into a stored table by id, keeping each id's newest version.
-
-    Both inputs carry ``version_at`` and ``version_landing_id``; ids only in
-    ``updates`` are added. Merging the same updates twice changes nothing.
-    """
-    cols = [c for c in stored.columns if c not in ("id", "version_at", "version_landing_id")]
-    both = stored.unionByName(updates.select(*stored.columns))
-    order = F.struct("version_at", "version_landing_id")
-    out = both.groupBy("id").agg(F.max_by(F.struct(*cols, "version_at", "version_landing_id"), order).alias("v"))
-    return out.select("id", *[F.col(f"v.{c}").alias(c) for c in cols], "v.version_at", "v.version_landing_id")
-
-
 def games_as_of(tables: LandingTables, as_of: str = "2026-09-12 00:00:00") -> DataFrame:
     """Each game's rating state as of an instant, from every version extracted by then.
 

@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
 from ludex.operators import approx, extract, graph, model, quality, reports, snapshots, tables, versions
-from ludex.session import fresh_work_dir
+from ludex.session import apply_settings, fresh_work_dir
 from ludex.sources import snapshot_files, table_store
 from ludex.sources.landing import LandingTables
-from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, singular_id, spec_for
+from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, spec_for
 
 DEFAULT_AS_OF = "2026-09-12 00:00:00"
 
 
 def _open(spark: SparkSession, source_dir: str) -> LandingTables:
+    apply_settings(spark)
     return LandingTables.from_dir(spark, source_dir)
 
 
@@ -267,7 +268,7 @@ def snapshot_envelope(spark: SparkSession, source_dir: str, instant: dt.datetime
     for part in parts[1:]:
         counts = counts.unionByName(part)
     return counts.where(F.col("record_count") > 0).select(
-        "entity", F.lit(instant).cast("timestamp_ntz").alias("extracted_at"), "record_count",
+        "entity", F.lit(instant.isoformat(sep=" ")).cast("timestamp_ntz").alias("extracted_at"), "record_count",
         F.lit(source).alias("source"), F.lit(version).alias("version"),
     )
 
@@ -321,22 +322,15 @@ def genres_of_recent_games(spark: SparkSession, source_dir: str, root: str | Non
 # ---------------------------------------------------------------- versions
 
 
-def upsert_current_games(spark: SparkSession, source_dir: str, store_as: str | None = None,
+def upsert_current_games(spark: SparkSession, source_dir: str, store_as: str = "current_games",
                          database: str | None = None) -> DataFrame:
-    """The current games, each in its newest version after the change batches.
+    """Bring the stored table of current games up to date and return it.
 
-    With ``store_as`` the result is merged into that stored table by id (the
-    newest version of each id wins, so a rerun on the same input changes
-    nothing) and the stored table is returned; batches skipped by the count
-    check are listed by :func:`skipped_change_batches`.
+    It holds exactly the ids of the current snapshot, each in its newest version
+    after the change batches, so a rerun on the same input changes nothing.
+    Batches skipped by the count check are listed by :func:`skipped_change_batches`.
     """
-    current = versions.upsert_current_games(_open(spark, source_dir))
-    if store_as is None:
-        return current
-    qualified = f"{database}.{store_as}" if database else store_as
-    if spark.catalog.tableExists(qualified):
-        current = versions.merge_newest(spark.table(qualified), current)
-    return table_store.replace_table(current, store_as, database)
+    return table_store.replace_table(versions.upsert_current_games(_open(spark, source_dir)), store_as, database)
 
 
 def skipped_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -482,7 +476,7 @@ def publisher_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_distinct_games_per_platform(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _open(spark, source_dir)
-    return approx.approx_distinct_games_per_platform(t.spread(t.game_lines, ["game_lines"]))
+    return approx.approx_distinct_games_per_platform(t.game_lines)
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -502,9 +496,6 @@ def rating_model_unrated_games(spark: SparkSession, source_dir: str) -> DataFram
     return model.rating_model_unrated_games(_games(spark, source_dir)[1])
 
 
-JUNCTION_COLUMNS = {name: (singular_id(parent), singular_id(column)) for name, parent, column, _ in JUNCTIONS}
-
-
 # ---------------------------------------------------------------- single operators
 #
 # Each building block of the pipeline as its own job over the current data, so

@@ -49,29 +49,9 @@ class LandingTables:
             self._cache[name] = build(self).transform(cut_lineage)
         return self._cache[name]
 
-    def spread(self, df: DataFrame, table_names=LINE_TABLES) -> DataFrame:
-        """Spread rows read from line tables over all cores when the scans have fewer splits.
-
-        A line table stored as one large Parquet row group is read by one task,
-        and typing its lines there would use one core. The decision uses the
-        scans' split counts only (no query runs); inputs in many splits are
-        left alone, so no shuffle is added at scale.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        key = ("splits", tuple(table_names))
-        if key not in self._cache:
-            self._cache[key] = sum(self.lines(t).rdd.getNumPartitions() for t in table_names)
-        return df.repartition(cores) if self._cache[key] < cores else df
-
     def lines(self, table: str) -> DataFrame:
         return getattr(self, table)
 
-    def lines_for(self, entity: str) -> DataFrame:
-        """The line table holding an entity's records."""
-        from ludex.specs import spec_for
-
-        return self.lines(spec_for(entity).lines_table)
-
     def all_lines(self) -> DataFrame:
         """The three line tables together, with the table each row came from."""
         from pyspark.sql import functions as F

@@ -41,12 +41,16 @@ CHANGE_LINE_SCHEMA = "landing_id bigint, pos int, payload string, extracted_at t
 RATING_FIELDS = ("id", "rating", "rating_count", "total_rating", "total_rating_count")
 
 
-def read_change_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1, fmt: str = "parquet") -> DataFrame:
-    """The change-batch stream: one arriving file is one batch, processed whole in one trigger."""
+def read_change_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 200, fmt: str = "parquet") -> DataFrame:
+    """The change-batch stream: one arriving file is one batch, processed whole in one trigger.
+
+    Files count however old their modification time is.
+    """
     return (
         spark.readStream.format(fmt)
         .schema(CHANGE_LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", "36500d")
         .load(source_dir)
     )
 
@@ -98,37 +102,33 @@ def read_quarantined_change_lines(spark: SparkSession, quarantine_dir: str) -> D
     return _one_attempt(spark.read.parquet(quarantine_dir))
 
 
-def current_games_state(stream: DataFrame, dedupe_delay: str = "1 hour") -> DataFrame:
-    """Newest rating state per game id and its count of distinct change lines, as a streaming aggregate."""
-    deduped = stream.withWatermark("written_at", dedupe_delay).dropDuplicates(["landing_id", "pos", "written_at"])
-    typed = keep_typed(_typed(deduped))
-    order = F.struct("extracted_at", "landing_id", "pos")
-    newest = F.max_by(F.struct("rating", "rating_count", "total_rating", "total_rating_count", F.col("extracted_at").alias("version_at")), order)
-    return typed.groupBy("id").agg(newest.alias("v"), F.count(F.lit(1)).alias("updates"))
-
+def start_current_games(stream: DataFrame, output_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Keep each game's newest rating state: every micro-batch appends its own newest state by id.
 
-def start_current_games(stream: DataFrame, output_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Keep each game's newest rating state; every trigger appends the changed ids to a change log."""
+    Nothing is dropped for being late. Lines that can't be typed are quarantined.
+    """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        batch.withColumn("epoch", F.lit(epoch_id)).write.parquet(_batch_dir(output_dir, epoch_id))
+        # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
+        typed = _typed(batch.dropDuplicates(["landing_id", "pos"]))
+        state = F.struct("rating", "rating_count", "total_rating", "total_rating_count", F.col("extracted_at").alias("version_at"))
+        order = F.struct("extracted_at", "landing_id", "pos")
+        newest = keep_typed(typed).groupBy("id").agg(
+            F.max_by(state, order).alias("v"), F.max(order).alias("version"), F.count(F.lit(1)).alias("updates")
+        )
+        bad = keep_typed(typed, good=False).select("landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason"))
+        newest.write.parquet(_batch_dir(output_dir, epoch_id))
+        bad.write.parquet(_batch_dir(quarantine_dir, epoch_id))
 
-    return (
-        current_games_state(stream)
-        .writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_current_games(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Final state: for each id, its row from the latest trigger that changed it."""
+    """Final state: for each id, its newest version over all micro-batches and its number of change lines."""
     log = _one_attempt(spark.read.parquet(output_dir))
-    latest = log.groupBy("id").agg(F.max_by(F.struct("v", "updates"), "epoch").alias("s"))
+    latest = log.groupBy("id").agg(F.max_by("v", "version").alias("v"), F.sum("updates").alias("updates"))
     return latest.select(
-        "id", "s.v.rating", "s.v.rating_count", "s.v.total_rating", "s.v.total_rating_count",
-        "s.updates", "s.v.version_at",
+        "id", "v.rating", "v.rating_count", "v.total_rating", "v.total_rating_count", "updates", "v.version_at"
     )
 
 

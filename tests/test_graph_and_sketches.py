@@ -20,10 +20,18 @@ def test_components_match_union_find(spark):
     assert got == {1: (1, 3), 2: (1, 3), 3: (1, 3), 4: (4, 1), 5: (5, 2), 6: (5, 2), 7: (7, 1)}
 
 
+def test_a_long_chain_of_companies_is_one_component(spark):
+    # Made-up companies: each shares one game with the next.
+    rows = [(i, [i], [i + 1]) for i in range(1, 301)]
+    companies = spark.createDataFrame(rows, "id int, game_developed array<int>, game_published array<int>")
+    got = graph.collaboration_components(companies).select("component_id", "component_size").distinct().collect()
+    assert [tuple(r) for r in got] == [(1, 300)]
+
+
 def test_influence_rank_matches_power_iteration(spark):
     edges = [(1, 2), (2, 3), (3, 1), (4, 1), (1, 5), (2, 5), (6, 2)]
     df = spark.createDataFrame(edges, "src int, dst int")
-    got = {r["company_id"]: (r["score"], r["rank"]) for r in graph.influence_rank(df).collect()}
+    got = {r["company_id"]: (r["score"], r["rank"]) for r in graph.influence_rank(df, tolerance=1e-10).collect()}
     nodes = sorted({n for e in edges for n in e})
     idx = {n: i for i, n in enumerate(nodes)}
     n = len(nodes)

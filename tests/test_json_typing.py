@@ -110,3 +110,13 @@ def test_title_normalisation(spark):
     rows = [("Ｓｔａｒ  Quest",), ("star quest ",), ("STAR QUEST",), ("Stär Quest",), ("   ",), (None,)]
     got = [r[0] for r in spark.createDataFrame(rows, "name string").select(normalise_title(F.col("name"))).collect()]
     assert got == ["star quest", "star quest", "star quest", "stär quest", None, None]
+
+
+def test_overflowing_ratings_and_trailing_text_are_quarantined(spark):
+    from ludex.functions.json_typing import type_frame
+
+    # Made-up records.
+    rows = [('{"id": 1, "rating": 1e39}',), ('{"id": 2} trailing',), ('{"id": 3}{"id": 4}',), ('{"id": 5, "rating": 7.5}',)]
+    typed = type_frame(spark.createDataFrame(rows, "payload string"), [("id", "id", "int"), ("rating", "rating", "float")], ["payload"])
+    got = {r["payload"]: r["_reason"] for r in typed.collect()}
+    assert [got[r[0]] for r in rows] == ["bad_field:rating", "unparseable", "unparseable", None]

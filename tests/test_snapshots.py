@@ -26,8 +26,8 @@ LANDINGS = [
     landing(20, "landing/games_changes/2026-09-08/batch-000-00001.json", "games", "changes", "2026-09-08T07:00:00", 2, "2026-09-08 07:01:00"),
 ]
 LOOKUP_LINES = [
-    (1, 0, '{"id": 2, "name": "Old"}'), (1, 1, '{"id": 4, "name": "Old four"}'),
-    (2, 0, '{"id": 2, "name": "Point"}'), (2, 1, '{"id": 4, "name": "Fight"}'), (2, 1, '{"id": 4, "name": "Fight"}'),
+    (1, 0, '{"id": 71, "name": "Old"}'), (1, 1, '{"id": 88, "name": "Old tea"}'),
+    (2, 0, '{"id": 71, "name": "Clouds"}'), (2, 1, '{"id": 88, "name": "Tea racing"}'), (2, 1, '{"id": 88, "name": "Tea racing"}'),
     (3, 0, '{"id": 9, "name": "Stray"}'),
 ]
 GAME_LINES = [

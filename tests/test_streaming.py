@@ -51,14 +51,23 @@ def test_typed_lines_survive_restart(spark, scratch_dir):
 def test_current_games_state_orders_by_extraction_time(spark, scratch_dir):
     for batch in BATCHES:
         _land(spark, scratch_dir, batch)
-    out, ckpt = f"{scratch_dir}/state", f"{scratch_dir}/ckpt"
-    changes.run_to_end(changes.start_current_games(changes.read_change_stream(spark, f"{scratch_dir}/source"), out, ckpt))
+    out, bad, ckpt = f"{scratch_dir}/state", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt"
+    changes.run_to_end(changes.start_current_games(changes.read_change_stream(spark, f"{scratch_dir}/source"), out, bad, ckpt))
     got = {r["id"]: r for r in changes.read_current_games(spark, out).collect()}
     assert set(got) == {1, 2, 3}
     # Batch 3 arrived last but was extracted before batch 2, so batch 2 still wins for id 1.
     assert got[1]["rating"] == 12.0 and got[1]["rating_count"] == 3 and got[1]["updates"] == 3
     assert got[1]["version_at"] == dt.datetime(2026, 9, 1, 11, 5)
     assert got[2]["updates"] == 1 and got[3]["total_rating"] == 70.0
+    assert changes.read_quarantined_change_lines(spark, bad).count() == 2
+
+
+def test_very_late_lines_and_old_files_count(spark, scratch_dir):
+    _land(spark, scratch_dir, BATCHES[2])
+    _land(spark, scratch_dir, (4, "2024-01-01 00:00:00", "2024-01-01 00:00:00", ['{"id": 9, "rating": 1}']))
+    out, bad, ckpt = f"{scratch_dir}/state", f"{scratch_dir}/bad", f"{scratch_dir}/ckpt"
+    changes.run_to_end(changes.start_current_games(changes.read_change_stream(spark, f"{scratch_dir}/source"), out, bad, ckpt))
+    assert {r["id"] for r in changes.read_current_games(spark, out).collect()} == {1, 3, 9}
 
 
 def test_hourly_counts_include_late_batches(spark, scratch_dir):
