@@ -27,11 +27,11 @@ from pyspark.sql import functions as F
 
 from ludex.specs import BIGINT, FLOAT, INT, INT_ARRAY, STRING, EntitySpec
 
-_INTEGRAL_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-_FLOAT_TYPES = ("FLOAT", "DOUBLE")
 # Text that holds a number: optional sign, digits with an optional fraction,
 # optional exponent, surrounding blanks allowed.
 NUMERIC_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+# A number outside strings, and everything since the number before it.
+BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 # A JSON object starts with '{' after optional JSON white space.
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
@@ -61,103 +61,17 @@ def field_of(parsed: Column, name: str) -> Column:
 def json_field_text(payload: Column, name: str) -> Column:
     """A top-level field as text: a string's text, or the JSON text of any other value.
 
-    NULL for a missing key, a JSON null, a non-object payload or text that does
-    not parse.
+    A number keeps its spelling (``1.10``, ``1e2``). NULL for a missing key, a
+    JSON null, a non-object payload or text that does not parse.
     """
     parsed = parse_record(payload)
     value = field_of(parsed, name)
-    return F.when(is_json_object(payload, parsed) & ~F.is_variant_null(value), F.try_variant_get(value, "$", "string"))
-
-
-def _absent(value: Column) -> Column:
-    # Missing key (SQL NULL) or JSON null (variant null).
-    return value.isNull() | F.is_variant_null(value)
-
-
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
-
-
-def _is_number(kind: Column) -> Column:
-    return kind.isin(*_INTEGRAL_TYPES, *_FLOAT_TYPES) | kind.startswith("DECIMAL")
-
-
-def _exact_number(value: Column) -> Column:
-    """The value as DECIMAL(38,18) when it is a number or numeric text, else NULL."""
-    kind = _kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    return (
-        F.when(_is_number(kind), F.try_variant_get(value, "$", "decimal(38,18)"))
-        .when((kind == "STRING") & text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("decimal(38,18)"))
-    )
-
-
-def _whole_in_range(number: Column, low: int, high: int) -> Column:
-    return number.isNotNull() & (number == F.floor(number)) & number.between(low, high)
-
-
-def typed_integer(value: Column, bits: int = 32) -> tuple[Column, Column]:
-    """(typed value, acceptable) for a 32- or 64-bit integer field."""
-    low, high = _INT_RANGE if bits == 32 else _BIGINT_RANGE
-    target = "int" if bits == 32 else "bigint"
-    number = _exact_number(value)
-    good = _whole_in_range(number, low, high)
-    return F.when(good, number.cast(target)), _absent(value) | good
-
-
-def typed_float(value: Column) -> tuple[Column, Column]:
-    """(typed 32-bit value, acceptable) for a rating field."""
-    kind = _kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    as_double = (
-        F.when(_is_number(kind), F.try_variant_get(value, "$", "double"))
-        .when((kind == "STRING") & text.rlike(NUMERIC_TEXT), F.trim(text).try_cast("double"))
-    )
-    good = as_double.isNotNull()
-    return F.when(good, as_double.cast("float")), _absent(value) | good
-
-
-def typed_text(value: Column) -> tuple[Column, Column]:
-    """(text, acceptable) for a name field: a JSON string or a number's text."""
-    kind = _kind(value)
-    good = (kind == "STRING") | _is_number(kind)
-    return F.when(good, F.try_variant_get(value, "$", "string")), _absent(value) | good
-
-
-def typed_int_array(value: Column) -> tuple[Column, Column]:
-    """(array<int>, acceptable) for an id-list field."""
-    # Each element as text: a number gives its digits, a string its own text, a
-    # JSON null gives NULL, and a boolean, array or object gives non-numeric text.
-    is_array = _kind(value).startswith("ARRAY")
-    elements = F.when(is_array, F.try_variant_get(value, "$", "array<string>"))
-
-    def element_number(e: Column) -> Column:
-        return F.when(e.rlike(NUMERIC_TEXT), F.trim(e).try_cast("decimal(38,18)"))
-
-    def element_ok(e: Column) -> Column:
-        return e.isNull() | _whole_in_range(element_number(e), *_INT_RANGE)
-
-    # Fast path without lambdas: plain integer elements read back as the same text.
-    as_int = F.try_variant_get(value, "$", "array<int>")
-    plain = is_array & elements.isNotNull() & as_int.cast("array<string>").eqNullSafe(elements)
-    slow_good = is_array & F.forall(elements, element_ok)
-    slow_value = F.when(slow_good, F.transform(elements, lambda e: element_number(e).cast("int")))
-    good = plain | slow_good
-    return F.when(plain, as_int).otherwise(slow_value), _absent(value) | good
-
-
-TYPERS = {
-    INT: typed_integer,
-    BIGINT: lambda v: typed_integer(v, 64),
-    FLOAT: typed_float,
-    STRING: typed_text,
-    INT_ARRAY: typed_int_array,
-}
-
-
-def typed_field(parsed: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(typed value, acceptable) for one top-level field of a parsed record."""
-    return TYPERS[kind](field_of(parsed, name))
+    kind = F.schema_of_variant(value)
+    number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
+    # The parser normalises numbers, so in a record where the field is one, numbers are quoted and parsed as text.
+    spelled = field_of(parse_record(F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')), name)
+    text = F.when(number, F.try_variant_get(spelled, "$", "string")).otherwise(F.try_variant_get(value, "$", "string"))
+    return F.when(is_json_object(payload, parsed) & ~F.is_variant_null(value), text)
 
 
 def spec_columns(spec: EntitySpec, renamed: bool = False) -> list[tuple[str, str, str]]:
@@ -165,7 +79,6 @@ def spec_columns(spec: EntitySpec, renamed: bool = False) -> list[tuple[str, str
     return [(spec.renames.get(f, f) if renamed else f, f, t) for f, t in spec.fields]
 
 
-
 # ---------------------------------------------------------------------------
 # Staged typing of a whole record, as SQL expression text.
 #

@@ -38,11 +38,6 @@ def date_to_epoch(day: Column) -> Column:
     return F.unix_date(day).cast("long") * F.lit(SECONDS_PER_DAY)
 
 
-def ymd_to_epoch(year: int, month: int, day: int) -> Column:
-    """Epoch seconds at UTC midnight of year-month-day; an impossible date raises."""
-    return date_to_epoch(F.make_date(F.lit(year), F.lit(month), F.lit(day)))
-
-
 def zero_pad_code(code: Column) -> Column:
     """Country code padded with zeros to at least three digits, never cut; NULL stays NULL."""
     return F.when(code.isNotNull(), F.format_string("%03d", code))

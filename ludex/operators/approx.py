@@ -67,8 +67,3 @@ def sample_by_key(df: DataFrame, key: str, fraction: float = 0.01, seed: int = 4
 def sample_games_by_type(games: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Stratified sample of current games: every game drawn independently, so each type keeps its share."""
     return sample_by_key(games, "id", fraction, seed).select("id", "name", "game_type")
-
-
-def multiplatform_sets(games: DataFrame) -> DataFrame:
-    """Distinct platform ids per game (helper for reports that need the set size)."""
-    return games.select("id", distinct_ids(F.col("platforms")).alias("platforms"))

@@ -221,9 +221,11 @@ def snapshot_day_epochs(landings: DataFrame) -> DataFrame:
 
 
 def json_field(lines: DataFrame, field: str = "name") -> DataFrame:
-    """One top-level field of every distinct landed line as text."""
-    distinct = lines.dropDuplicates(["landing_id", "pos"])
-    return distinct.select("landing_id", "pos", json_field_text(F.col("payload"), field).alias("value"))
+    """One top-level field of every distinct landed line as text.
+
+    Copies of a line are identical, so they are dropped after the field is cut out: whole payloads stay put.
+    """
+    return lines.select("landing_id", "pos", json_field_text(F.col("payload"), field).alias("value")).distinct()
 
 
 def country_codes_in_use(companies: DataFrame) -> DataFrame:

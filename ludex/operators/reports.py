@@ -26,12 +26,6 @@ def unfold(df: DataFrame, array_col: str, out: str, keep: list[str]) -> DataFram
     return df.select(*keep, F.explode(distinct_ids(F.col(array_col))).alias(out))
 
 
-def one_per_id(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per id: the copy at the greatest (landing_id, pos)."""
-    best = rows.groupBy("id").agg(F.max_by(F.struct(*columns), F.struct("landing_id", "pos")).alias("r"))
-    return best.select("id", *[F.col(f"r.{c}").alias(c) for c in columns])
-
-
 def games_per_genre_year(games: DataFrame, genre_names: DataFrame) -> DataFrame:
     """Current games per genre and release year, with the genre's name."""
     rows = unfold(games, "genres", "genre_id", ["id", "release_year"])
@@ -234,3 +228,27 @@ def games_enriched(games: DataFrame, names: dict[str, DataFrame]) -> DataFrame:
     empty = F.array().cast("array<string>")
     out = games.select("id", "name", "release_date").join(per_game, "id", "left")
     return out.select("id", "name", "release_date", *[F.coalesce(o, empty).alias(o) for _, o in kinds])
+
+
+def critic_user_agreement(games: DataFrame) -> DataFrame:
+    """Per genre, how critics and players rate the games that both have rated, and how their ratings correlate."""
+    user, critic = F.col("rating").cast("double").alias("user"), F.col("aggregated_rating").cast("double").alias("critic")
+    rows = unfold(games.where("rating IS NOT NULL AND aggregated_rating IS NOT NULL"), "genres", "genre_id", [user, critic])
+    varied = (F.min("user") < F.max("user")) & (F.min("critic") < F.max("critic"))
+    return rows.groupBy("genre_id").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if(F.col("critic") > F.col("user")).alias("critics_higher"),
+        F.avg("user").alias("mean_user"), F.avg("critic").alias("mean_critic"),
+        F.when(varied, F.corr("user", "critic")).alias("correlation"),
+    )
+
+
+def developer_track_record(companies: DataFrame, games: DataFrame) -> DataFrame:
+    """Each company's developed games in release order, with the mean rating of those before."""
+    released = games.where("release_date IS NOT NULL").select(F.col("id").alias("game_id"), "release_date", "total_rating")
+    rows = unfold(companies, "game_developed", "game_id", [F.col("id").alias("company_id")]).join(released, "game_id")
+    order = Window.partitionBy("company_id").orderBy("release_date", "game_id")
+    return rows.select(
+        "company_id", "game_id", F.row_number().over(order).alias("release_no"), "release_date",
+        F.date_diff("release_date", F.lag("release_date").over(order)).alias("days_since_previous"), "total_rating",
+        F.avg(F.col("total_rating").cast("double")).over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_mean"),
+    )

@@ -148,17 +148,11 @@ def junction(parent: DataFrame, parent_entity: str, column: str, names: dict[str
 
 
 def junction_edges(games: DataFrame, companies: DataFrame) -> DataFrame:
-    """All five junctions together as (junction, parent_id, child_id)."""
-    sources = {"games": games, "companies": companies}
-    parts = [
-        sources[parent].select(F.lit(name).alias("junction"), F.col("id").alias("parent_id"), F.explode(column).alias("child_id"))
-        for name, parent, column, _ in JUNCTIONS
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def spec_output_columns(spec: EntitySpec) -> list[str]:
-    return [spec.renames.get(f, f) for f in spec.field_names]
+    """All five junctions together as (junction, parent_id, child_id); each parent table is computed once."""
+
+    def edges(parent: str, rows: DataFrame) -> DataFrame:
+        arrays = [F.struct(F.lit(name).alias("junction"), F.col(column).alias("ids")) for name, p, column, _ in JUNCTIONS if p == parent]
+        unfolded = rows.select(F.col("id").alias("parent_id"), F.inline(F.array(*arrays)))
+        return unfolded.select("junction", "parent_id", F.explode("ids").alias("child_id"))
+
+    return edges("games", games).unionByName(edges("companies", companies))

@@ -27,6 +27,7 @@ from ludex.operators.snapshots import (
     validated,
 )
 from ludex.operators.tables import GAMES_TABLE_COLUMNS, REASON, games_from_typed, good, typed_games
+from ludex.session import cut_lineage
 from ludex.sources.landing import LandingTables
 
 VERSION_ORDER = ("extracted_ts", "landing_id", "pos")
@@ -70,11 +71,6 @@ def change_lines_typed(tables: LandingTables, since_current: bool = False, dedup
     return typed_games(lines_of(tables, files, dedupe))
 
 
-def snapshot_lines_typed(tables: LandingTables, dedupe: bool = True) -> DataFrame:
-    """Typed lines (with ``_reason``) of the current games snapshot."""
-    return typed_games(read_current_snapshot(tables, ["games"], dedupe).drop("entity", "stamp"))
-
-
 def upsert_current_games(tables: LandingTables) -> DataFrame:
     """Each game of the current snapshot in its newest version, change batches included.
 
@@ -103,23 +99,45 @@ def upsert_current_games(tables: LandingTables) -> DataFrame:
 
 
 def games_as_of(tables: LandingTables, as_of: str = "2026-09-12 00:00:00") -> DataFrame:
-    """Each game's rating state as of an instant, from every version extracted by then.
-
-    Versions come from committed full games files that pass the count check
-    (any stamp) and from valid change batches.
-    """
-    limit = F.lit(as_of).cast("timestamp_ntz")
-    m = file_catalog(tables)
-    candidates = m.where(
-        ((F.col("committed") & (F.col("name_entity") == "games")) | (F.col("is_change_batch") & (F.col("entity") == "games")))
-        & (F.col("extracted_ts") <= limit)
-    )
-    files = validated(tables, candidates).where("valid").select("landing_id", "extracted_ts", "line_table")
-    versions = good(typed_games(lines_of(tables, files, dedupe=False)))
+    """Each game's rating state as of an instant, from every version extracted by then."""
+    versions = good(_version_lines(tables, F.col("extracted_ts") <= F.lit(as_of).cast("timestamp_ntz")))
     newest = newest_per_id(versions, list(RATING_COLUMNS))
     return newest.select("id", *RATING_COLUMNS, "version_at")
 
 
+def _version_lines(tables: LandingTables, wanted) -> DataFrame:
+    """Typed lines of all games files that pass the count check: committed snapshots of any stamp and change batches."""
+    games = (F.col("committed") & (F.col("name_entity") == "games")) | (F.col("is_change_batch") & (F.col("entity") == "games"))
+    files = validated(tables, file_catalog(tables).where(games & wanted)).where("valid").select("landing_id", "extracted_ts", "line_table")
+    return typed_games(lines_of(tables, files, dedupe=False))
+
+
+def games_history(tables: LandingTables) -> DataFrame:
+    """Every state each game has had, with the time from which and up to which it held.
+
+    A state lasts until a later version differs in any column; ``valid_to`` is
+    NULL for the last one. Versions are compared within one day of one game, and only a day's
+    last (or first) version with other days, so a title with very many updates is spread over tasks.
+    """
+    columns = [c for c in GAMES_TABLE_COLUMNS if c != "id"]
+    typed = games_from_typed(good(_version_lines(tables, F.col("extracted_ts").isNotNull())), extra=list(VERSION_ORDER))
+    versions = typed.groupBy("id", F.col("extracted_ts").alias("valid_from")).agg(
+        F.max_by(F.struct(*columns), F.struct("landing_id", "pos")).alias("state")
+    ).withColumn("day", F.to_date("valid_from")).transform(cut_lineage)
+    in_day, by_day = Window.partitionBy("id", "day").orderBy("valid_from"), Window.partitionBy("id").orderBy("day")
+
+    last = versions.groupBy("id", "day").agg(F.max_by("state", "valid_from").alias("state"))
+    before = last.select("id", "day", F.lag("state").over(by_day).alias("before"))
+    earlier = F.coalesce(F.lag("state").over(in_day), "before")
+    changes = versions.join(before, ["id", "day"]).withColumn("earlier", earlier).where(~F.col("state").eqNullSafe(F.col("earlier")))
+    changes = changes.select("id", "day", "valid_from", "state").transform(cut_lineage)
+
+    first = changes.groupBy("id", "day").agg(F.min("valid_from").alias("first"))
+    after = first.select("id", "day", F.lead("first").over(by_day).alias("after"))
+    ended = changes.join(after, ["id", "day"]).withColumn("valid_to", F.coalesce(F.lead("valid_from").over(in_day), "after"))
+    return ended.select("id", "state.*", "valid_from", "valid_to")
+
+
 def games_snapshot_files(tables: LandingTables, which: str = "current") -> DataFrame:
     """Valid committed games files of the current stamp, or of the greatest stamp below it."""
     games = file_catalog(tables).where(F.col("committed") & (F.col("name_entity") == "games"))
@@ -228,11 +246,6 @@ def late_batch_report(landings: DataFrame, max_delay_seconds: int = 3600) -> Dat
     )
 
 
-def cutoff_epoch(year: int = 2011, month: int = 1, day: int = 1):
-    """Release cutoff column: epoch seconds at UTC midnight of the date."""
-    return date_to_epoch(F.make_date(F.lit(year), F.lit(month), F.lit(day)))
-
-
 # Equivalent SQL (DuckDB dialect) over the landing tables, used by the tests.
 LATE_BATCH_SQL = """
     WITH b AS (

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
 from ludex.operators import approx, extract, graph, model, quality, reports, snapshots, tables, versions
-from ludex.session import apply_settings, fresh_work_dir
+from ludex.session import apply_settings, cut_lineage, fresh_work_dir
 from ludex.sources import snapshot_files, table_store
 from ludex.sources.landing import LandingTables
 from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, spec_for
@@ -156,7 +156,8 @@ def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def dangling_junction_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Junction child ids that name no record of their target entity."""
     t = _open(spark, source_dir)
-    games = tables.games_table(t)
+    # Used for edges and as a target, so typed once.
+    games = tables.games_table(t).select("id", *[column for _, parent, column, _ in JUNCTIONS if parent == "games"]).transform(cut_lineage)
     edges = tables.junction_edges(games, tables.companies_table(t))
     lookups = tables.lookup_table(t)
     parts = []
@@ -188,8 +189,8 @@ def refresh_catalogue(spark: SparkSession, source_dir: str, database: str | None
 
     Entity tables are written first; junctions are unfolded from the written
     games and companies rows, so JSON is parsed once. No table name is switched
-    until every table has been written, and quarantined records are written
-    beside the tables.
+    until every table has been written, and quarantined records are stored
+    as the table ``catalogue_quarantine``.
     """
     t = _open(spark, source_dir)
     root = table_store.table_root(spark)
@@ -203,13 +204,26 @@ def refresh_catalogue(spark: SparkSession, source_dir: str, database: str | None
     for name, parent, column, _ in JUNCTIONS:
         rows = tables.junction(stored[parent], parent, column)
         written[name] = table_store.write_version(rows, name, root)
-    table_store.write_version(quality.quarantine_bad_records(t), "catalogue_quarantine", root)
+    written["catalogue_quarantine"] = table_store.write_version(quality.quarantine_bad_records(t), "catalogue_quarantine", root)
     for name, (location, _) in written.items():
         table_store.point_table(spark, name, location, database)
     order = ["games", "companies", *LOOKUP_ENTITIES, *[j[0] for j in JUNCTIONS]]
     return spark.createDataFrame([(n, written[n][1]) for n in order], "table_name string, rows bigint")
 
 
+def catalogue_quarantine_history(spark: SparkSession, source_dir: str, store_as: str = "catalogue_quarantine_history",
+                                 database: str | None = None) -> DataFrame:
+    """Store and return the records that each past refresh could not type, to watch typing failures over time.
+
+    The history is derived from the landed and archived files, so a rerun adds no row twice.
+    """
+    t = _open(spark, source_dir)
+    archive_landings, archive_lines, runs = (
+        spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in ("archive_landings", "archive_lines", "refresh_runs")
+    )
+    return table_store.replace_table(quality.refresh_quarantine(t, archive_landings, archive_lines, runs), store_as, database)
+
+
 # ---------------------------------------------------------------- extraction
 
 
@@ -248,6 +262,11 @@ def extraction_run_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract.extraction_run_summary(_open(spark, source_dir).fetch_log)
 
 
+def extract_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each extraction received against what its snapshot declares and holds."""
+    return quality.extract_reconciliation(_open(spark, source_dir))
+
+
 def json_field(spark: SparkSession, source_dir: str, field: str = "name") -> DataFrame:
     """One top-level field of every landed game line, as text."""
     return extract.json_field(_open(spark, source_dir).game_lines, field)
@@ -343,6 +362,11 @@ def games_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF
     return versions.games_as_of(_open(spark, source_dir), as_of)
 
 
+def games_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state each game has had, as validity intervals."""
+    return versions.games_history(_open(spark, source_dir))
+
+
 def snapshot_diff_games(spark: SparkSession, source_dir: str) -> DataFrame:
     """Games added, removed or changed between the two newest committed games snapshots."""
     return versions.snapshot_diff_games(_open(spark, source_dir))
@@ -425,6 +449,15 @@ def publisher_activity_by_year(spark: SparkSession, source_dir: str) -> DataFram
     return reports.publisher_activity_by_year(tables.companies_one_per_id(t), games)
 
 
+def critic_user_agreement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.critic_user_agreement(_games(spark, source_dir)[1])
+
+
+def developer_track_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    t, games = _games(spark, source_dir)
+    return reports.developer_track_record(tables.companies_one_per_id(t), games)
+
+
 def games_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     t, games = _games(spark, source_dir)
     names = {entity: tables.lookup_names(t, entity) for entity in LOOKUP_ENTITIES}

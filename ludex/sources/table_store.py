@@ -1,10 +1,10 @@
 """Stored tables: replace a named table's rows and schema, for one table or a set.
 
 Each save writes the rows as Parquet into a new, versioned folder below a
-table root, then points the catalog name at that folder. Writing is the slow,
-failure-prone part and touches no existing table; switching the name is a quick
-catalog change done only after every write of the set succeeded. So a failure
-leaves all earlier tables as they were, and a table may be rebuilt from its own
+table root, then points the catalog name, a view of that folder, at it. Writing is the slow,
+failure-prone part and touches no existing table; switching a name is a single
+catalog change, made only after every write of the set succeeded. So a failure at any
+moment leaves every name readable, and a table may be rebuilt from its own
 rows. Earlier versions stay on storage for their retention policy to remove.
 """
 
@@ -21,8 +21,8 @@ def table_root(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_versions"
 
 
-def _qualified(name: str, database: str | None) -> str:
-    return f"`{database}`.`{name}`" if database else f"`{name}`"
+def _qualified(spark: SparkSession, name: str, database: str | None) -> str:
+    return f"`{database or spark.catalog.currentDatabase()}`.`{name}`"
 
 
 def write_version(df: DataFrame, name: str, root: str | None = None) -> tuple[str, int]:
@@ -35,10 +35,21 @@ def write_version(df: DataFrame, name: str, root: str | None = None) -> tuple[st
 
 
 def point_table(spark: SparkSession, name: str, location: str, database: str | None = None) -> None:
-    """Make the catalog name refer to the Parquet rows at ``location``, replacing any earlier table."""
-    qualified = _qualified(name, database)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+    """Make the catalog name refer to the Parquet rows at ``location``.
+
+    A name stored before is switched in one step. A table of that name from elsewhere keeps its
+    rows under the name with ``_before_`` and a random ending.
+    """
+    qualified = _qualified(spark, name, database)
+    rows = f"SELECT * FROM parquet.`{location}`"
+    if not spark.catalog.tableExists(qualified):
+        spark.sql(f"CREATE VIEW {qualified} AS {rows}")
+    elif spark.catalog.getTable(qualified).tableType == "VIEW":
+        spark.sql(f"ALTER VIEW {qualified} AS {rows}")
+    else:
+        aside = _qualified(spark, f"{name}_before_{uuid.uuid4().hex[:8]}", database)
+        spark.sql(f"ALTER TABLE {qualified} RENAME TO {aside}")
+        spark.sql(f"CREATE VIEW {qualified} AS {rows}")
 
 
 def replace_tables(results: dict[str, DataFrame], database: str | None = None, root: str | None = None) -> dict[str, int]:
@@ -58,4 +69,4 @@ def replace_tables(results: dict[str, DataFrame], database: str | None = None, r
 def replace_table(df: DataFrame, name: str, database: str | None = None, root: str | None = None) -> DataFrame:
     """Store a result under a name, replacing earlier rows and schema, and return the stored table."""
     replace_tables({name: df}, database, root)
-    return df.sparkSession.table(_qualified(name, database))
+    return df.sparkSession.table(_qualified(df.sparkSession, name, database))

@@ -2,21 +2,19 @@
 
 The stream source is a folder to which each change batch arrives as one file
 of rows (landing_id, pos, payload, extracted_at, written_at): the batch's
-record lines with its file metadata. Files are read with a declared schema, one
-file per trigger, so each batch is processed as one unit, in arrival order.
+record lines with its file metadata. Files are read with a declared schema, many
+per trigger; a batch is never split between triggers.
 
 Three jobs run on it:
 
 * :func:`start_typed_change_lines` types every line and writes typed rows and
   quarantined lines to two Parquet tables, one folder per micro-batch attempt.
   A restart from the checkpoint replays an unfinished micro-batch into a new
-  folder and readers keep one attempt per micro-batch, so no line is lost or
+  folder and readers keep one completed attempt per micro-batch, so no line is lost or
   repeated and nothing is ever deleted.
-* :func:`start_current_games` keeps each game's newest rating state in the
-  streaming state store (a grouped aggregation of the newest version by
-  extraction time), so batches that arrive late still count by when they were
-  extracted. Copies of a line are dropped with a watermark on arrival time;
-  since a line's copies always arrive in the same file, that state stays small.
+* :func:`start_current_games` appends each micro-batch's newest rating state by game;
+  readers take the newest by extraction time over all of them, so batches that
+  arrive late still count by when they were extracted.
 * :func:`start_changes_per_hour` counts lines, games and batches per hour of
   extraction time. Each micro-batch is pre-aggregated to (hour, id) and
   (hour, batch) rows; the final counts combine those small tables.
@@ -59,19 +57,28 @@ def _typed(lines: DataFrame) -> DataFrame:
     return type_frame(lines, spec_columns(GAMES), ["landing_id", "pos", "extracted_at", "written_at"])
 
 
-def _batch_dir(root: str, epoch_id: int) -> str:
-    """A new folder for one attempt at one micro-batch; nothing is overwritten or removed.
+def _land(outputs: dict[str, DataFrame], epoch_id: int) -> None:
+    """Write one attempt at a micro-batch: rows by output folder, each into a new folder of its own.
 
-    A micro-batch replayed after a restart reads the same input, so any
-    complete attempt holds the same rows; readers keep one per micro-batch.
+    Once all rows are written, a line in each output's ``completed`` table makes the attempt
+    count. Nothing is overwritten or removed.
     """
-    return f"{root.rstrip('/')}/batch={epoch_id}/attempt={uuid.uuid4().hex}"
+    attempt = f"a{uuid.uuid4().hex}"
+    for root, rows in outputs.items():
+        rows.write.parquet(f"{root}/rows/batch={epoch_id}/attempt={attempt}")
+    for root, rows in outputs.items():
+        done = rows.sparkSession.range(1).select(F.lit(epoch_id).cast("int").alias("batch"), F.lit(attempt).alias("attempt"))
+        done.coalesce(1).write.mode("append").parquet(f"{root}/completed")
+
 
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of one completed attempt per micro-batch.
 
-def _one_attempt(rows: DataFrame) -> DataFrame:
-    """Rows of one attempt per micro-batch (the smallest attempt id), without the folder columns."""
-    chosen = rows.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
+    A micro-batch replayed after a restart reads the same input, so any
+    completed attempt holds the same rows.
+    """
+    chosen = spark.read.parquet(f"{root}/completed").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return spark.read.parquet(f"{root}/rows").join(chosen, ["batch", "attempt"]).drop("batch", "attempt")
 
 
 def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -84,22 +91,21 @@ def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir:
         bad = keep_typed(typed, good=False).select(
             "landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason")
         )
-        good.write.parquet(_batch_dir(output_dir, epoch_id))
-        bad.write.parquet(_batch_dir(quarantine_dir, epoch_id))
+        _land({output_dir: good, quarantine_dir: bad}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_typed_change_lines(spark: SparkSession, output_dir: str) -> DataFrame:
     """The typed change lines landed by :func:`start_typed_change_lines`, each (landing_id, pos) once."""
-    rows = _one_attempt(spark.read.parquet(output_dir))
+    rows = _landed(spark, output_dir)
     cols = ["landing_id", "pos", "extracted_at", *RATING_FIELDS]
     return rows.select(*cols).dropDuplicates(["landing_id", "pos"])
 
 
 def read_quarantined_change_lines(spark: SparkSession, quarantine_dir: str) -> DataFrame:
     """The change lines that failed typing, with their reason."""
-    return _one_attempt(spark.read.parquet(quarantine_dir))
+    return _landed(spark, quarantine_dir)
 
 
 def start_current_games(stream: DataFrame, output_dir: str, quarantine_dir: str, checkpoint_dir: str) -> StreamingQuery:
@@ -117,15 +123,14 @@ def start_current_games(stream: DataFrame, output_dir: str, quarantine_dir: str,
             F.max_by(state, order).alias("v"), F.max(order).alias("version"), F.count(F.lit(1)).alias("updates")
         )
         bad = keep_typed(typed, good=False).select("landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason"))
-        newest.write.parquet(_batch_dir(output_dir, epoch_id))
-        bad.write.parquet(_batch_dir(quarantine_dir, epoch_id))
+        _land({output_dir: newest, quarantine_dir: bad}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_current_games(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final state: for each id, its newest version over all micro-batches and its number of change lines."""
-    log = _one_attempt(spark.read.parquet(output_dir))
+    log = _landed(spark, output_dir)
     latest = log.groupBy("id").agg(F.max_by("v", "version").alias("v"), F.sum("updates").alias("updates"))
     return latest.select(
         "id", "v.rating", "v.rating_count", "v.total_rating", "v.total_rating_count", "updates", "v.version_at"
@@ -143,16 +148,15 @@ def start_changes_per_hour(stream: DataFrame, output_dir: str, checkpoint_dir: s
         )
         per_game = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("records"))
         per_batch = ids.select("window_start", "landing_id").distinct()
-        per_game.write.parquet(_batch_dir(f"{output_dir}/games", epoch_id))
-        per_batch.write.parquet(_batch_dir(f"{output_dir}/batches", epoch_id))
+        _land({f"{output_dir}/games": per_game, f"{output_dir}/batches": per_batch}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
 
 def read_changes_per_hour(spark: SparkSession, output_dir: str) -> DataFrame:
     """Final hourly counts: records, distinct games and distinct batches per extraction hour."""
-    games = _one_attempt(spark.read.parquet(f"{output_dir}/games"))
-    batches = _one_attempt(spark.read.parquet(f"{output_dir}/batches"))
+    games = _landed(spark, f"{output_dir}/games")
+    batches = _landed(spark, f"{output_dir}/batches")
     g = games.groupBy("window_start").agg(F.sum("records").alias("records"), F.count_distinct("id").alias("games"))
     b = batches.groupBy("window_start").agg(F.count_distinct("landing_id").alias("batches"))
     return g.join(b, "window_start").select("window_start", "records", "games", "batches")
