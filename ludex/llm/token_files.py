@@ -37,6 +37,7 @@ MAGIC = b"DAC1"
 END_ID = 2
 FILE_TOKENS = 4_000_000  # tokens after which a task begins a new file
 BLOCK_BITS = 512
+MEMO_PIECES = 400_000  # tokenized pieces after which a task's memo starts afresh
 # A space after a visible character always begins a new piece of a byte-level tokenizer.
 _CUT = re.compile(r" (?<=\S )")
 
@@ -102,16 +103,40 @@ class TokenFile:
 
 
 def text_encoder(tokenizer: Tokenizer):
-    """text -> ids as little-endian uint32 bytes. Pieces recur, so each is tokenized once and then looked up."""
+    """texts -> ids of each as little-endian uint32 bytes, for a byte-level tokenizer.
+
+    Pieces recur, so each is tokenized once and then looked up. New pieces are tokenized many at a
+    time, one after another in one string; the tokens' byte lengths tell which belong to which piece.
+    """
+    lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+    known: dict[str, bytes] = {}
 
     def ids(piece: str) -> bytes:
         return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
 
-    opening, spaced = BoundedCache(ids, 50_000), BoundedCache(lambda piece: ids(" " + piece))
-
-    def encode(text: str | None) -> bytes:
-        first, *rest = _CUT.split(text or "")
-        return opening[first] + b"".join(map(spaced.__getitem__, rest))
+    opening = BoundedCache(ids, 50_000)
+
+    def learn(pieces: list[str]) -> None:
+        spaced = [" " + piece for piece in pieces]
+        found = np.array(tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, "<u4")
+        ends = 4 * (1 + np.searchsorted(np.cumsum(lengths[found]), np.cumsum([len(p.encode()) for p in spaced])))
+        raw, start = found.tobytes(), 0
+        for piece, end in zip(pieces, ends.tolist()):
+            known[piece] = raw[start:end]
+            start = end
+
+    def encode(texts: list[str | None]) -> list[bytes]:
+        if len(known) > MEMO_PIECES:
+            known.clear()
+        cut = [_CUT.split(text or "") for text in texts]
+        new = set().union(*(rest for _, *rest in cut)).difference(known)
+        # White space at a piece's end could join the next piece's space.
+        alone = {piece for piece in new if not piece or piece[-1].isspace()}
+        known.update((piece, ids(" " + piece)) for piece in alone)
+        together = list(new - alone)
+        for i in range(0, len(together), 4096):
+            learn(together[i : i + 4096])
+        return [opening[first] + b"".join(map(known.__getitem__, rest)) for first, *rest in cut]
 
     return encode
 
@@ -145,8 +170,8 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
                 names=["part", "seq", "file", "doc_id", "first", "n_tokens"],
             )
 
-        for batch in slices(batches, "text"):
-            encoded = [encode(text) + end for text in batch["text"].to_pylist()]
+        for batch in slices(batches, "text", 2_000_000):
+            encoded = [ids + end for ids in encode(batch["text"].to_pylist())]
             held += encoded
             sizes += [len(e) // 4 for e in encoded]
             names.append(batch["doc_id"])

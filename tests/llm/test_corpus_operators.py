@@ -165,9 +165,9 @@ def test_tokenizer_pieces_equal_the_whole_text():
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = token_files.text_encoder(plain)
     rng = random.Random(5)
-    for _ in range(300):
-        text = "".join(rng.choice([" ", "  ", "\n", "\t", " ", "　", "\x1c", "it's", "é", "12", "...", "<|endoftext|>", "Wort"]) for _ in range(12))
-        assert np.frombuffer(encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choice([" ", "  ", "\n", "\t", " ", "　", "\x1c", "it's", "é", "12", "...", "<|endoftext|>", "Wort"]) for _ in range(12)) for _ in range(300)]
+    for text, ids in zip(texts, encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 def test_toxicity_on_held_out_texts(spark, empty):
