@@ -30,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, WhitespaceSplit
 
 from ludex.llm.words import BoundedCache, slices
 
@@ -37,9 +38,16 @@ MAGIC = b"DAC1"
 END_ID = 2
 FILE_TOKENS = 4_000_000  # tokens after which a task begins a new file
 BLOCK_BITS = 512
-MEMO_PIECES = 400_000  # tokenized pieces after which a task's memo starts afresh
-# A space after a visible character always begins a new piece of a byte-level tokenizer.
-_CUT = re.compile(r" (?<=\S )")
+MEMO_PIECES = 600_000  # tokenized pieces after which a task's memo keeps only those in use
+# White space other than single spaces and line breaks, with the visible characters behind it.
+_RARE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_GAP = re.compile(rf"((?:[ \n{_RARE}]{{2,}}|[{_RARE}])[^ \n{_RARE}]*)")
+# Latin letters, perhaps after a line break, and the punctuation behind them.
+_WORD = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+# Byte-level vocabularies write bytes that are not visible in Latin-1 as the characters from U+0100 on. Spaces here part the words.
+_HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
+_BYTE_LETTERS = {byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
+_BYTE_LETTERS |= {ord(" "): " " + _BYTE_LETTERS[ord(" ")], ord("\n"): " " + _BYTE_LETTERS[ord("\n")] + " "}
 
 
 def encode_levels(ids: np.ndarray) -> bytes:
@@ -105,38 +113,69 @@ class TokenFile:
 def text_encoder(tokenizer: Tokenizer):
     """texts -> ids of each as little-endian uint32 bytes, for a byte-level tokenizer.
 
-    Pieces recur, so each is tokenized once and then looked up. New pieces are tokenized many at a
-    time, one after another in one string; the tokens' byte lengths tell which belong to which piece.
+    With the usual byte-level pattern, white space after a visible character begins a new piece. Pieces
+    recur, so each is tokenized once and then looked up. Most new ones are a word with punctuation
+    behind it: the words among them go to the tokenizer's model many at a time, and the tokens'
+    lengths tell which belong to which word. Other tokenizers get whole texts.
     """
-    lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-    known: dict[str, bytes] = {}
 
-    def ids(piece: str) -> bytes:
-        return np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+    def ids(text: str) -> bytes:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    opening = BoundedCache(ids, 50_000)
+    if tokenizer.normalizer or str(tokenizer.pre_tokenizer) != str(ByteLevel(add_prefix_space=False)):
+        return lambda texts: [ids(text or "") for text in texts]
 
-    def learn(pieces: list[str]) -> None:
-        spaced = [" " + piece for piece in pieces]
-        found = np.array(tokenizer.encode_batch_fast(["".join(spaced)], add_special_tokens=False)[0].ids, "<u4")
-        ends = 4 * (1 + np.searchsorted(np.cumsum(lengths[found]), np.cumsum([len(p.encode()) for p in spaced])))
+    lengths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+    word_tokenizer = Tokenizer(tokenizer.model)
+    word_tokenizer.pre_tokenizer = WhitespaceSplit()
+    # A piece's key is the piece, without the space that most begin with.
+    known: dict[str, bytes] = {}
+    opening, behind = BoundedCache(ids, 50_000), BoundedCache(ids, 50_000)
+
+    def learn_words(words: list[str]) -> None:
+        """Keys of letters only, perhaps with a line break before them."""
+        joined = "".join(word if word[0] == "\n" else " " + word for word in words).encode()
+        found = word_tokenizer.encode_batch_fast([joined.decode("latin-1").translate(_BYTE_LETTERS)], add_special_tokens=False)
+        found = np.array(found[0].ids, "<u4")
+        sizes = [len(word.encode()) + (word[0] != "\n") for word in words]
+        ends = 4 * (1 + np.searchsorted(np.cumsum(lengths[found]), np.cumsum(sizes)))
         raw, start = found.tobytes(), 0
-        for piece, end in zip(pieces, ends.tolist()):
-            known[piece] = raw[start:end]
+        for word, end in zip(words, ends.tolist()):
+            known[word] = raw[start:end]
             start = end
 
+    def learn(pieces: set[str]) -> None:
+        parts = {}
+        for piece in pieces:
+            if match := _WORD.fullmatch(piece):
+                parts[piece] = match.groups()
+            else:
+                known[piece] = ids(piece if piece[:1] == "\n" or _GAP.match(piece) else " " + piece)
+        words = list({word for word, _ in parts.values()}.difference(known))
+        for i in range(0, len(words), 4096):
+            learn_words(words[i : i + 4096])
+        known.update((piece, known[word] + behind[rest]) for piece, (word, rest) in parts.items() if rest)
+
+    def cut(text: str) -> list[str]:
+        """The text's first piece and the keys of the others."""
+        if not _GAP.search(text):
+            return text.replace("\n", " \n").split(" ")
+        plain, *others = _GAP.split(text)
+        keys = cut(plain)
+        for gap, plain in zip(others[::2], others[1::2]):
+            keys += [gap, *cut(plain)[1:]]
+        return keys
+
     def encode(texts: list[str | None]) -> list[bytes]:
-        if len(known) > MEMO_PIECES:
+        pieces = [cut(text or "") for text in texts]
+        met = set().union(*(rest for _, *rest in pieces))
+        new = met.difference(known)
+        if len(known) > MEMO_PIECES:  # frequent pieces are among those met now
+            kept = {piece: known[piece] for piece in met - new}
             known.clear()
-        cut = [_CUT.split(text or "") for text in texts]
-        new = set().union(*(rest for _, *rest in cut)).difference(known)
-        # White space at a piece's end could join the next piece's space.
-        alone = {piece for piece in new if not piece or piece[-1].isspace()}
-        known.update((piece, ids(" " + piece)) for piece in alone)
-        together = list(new - alone)
-        for i in range(0, len(together), 4096):
-            learn(together[i : i + 4096])
-        return [opening[first] + b"".join(map(known.__getitem__, rest)) for first, *rest in cut]
+            known.update(kept)
+        learn(new)
+        return [opening[first] + b"".join(map(known.__getitem__, rest)) for first, *rest in pieces]
 
     return encode
 

@@ -165,7 +165,7 @@ def test_tokenizer_pieces_equal_the_whole_text():
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     encode = token_files.text_encoder(plain)
     rng = random.Random(5)
-    texts = ["".join(rng.choice([" ", "  ", "\n", "\t", " ", "　", "\x1c", "it's", "é", "12", "...", "<|endoftext|>", "Wort"]) for _ in range(12)) for _ in range(300)]
+    texts = ["".join(rng.choice([" ", "  ", "\n", "\t", " ", "　", "\x1c", "it's", "é", "12", "...", "<|endoftext|>", "Wort", "où,", ".\r", "×"]) for _ in range(12)) for _ in range(3000)]
     for text, ids in zip(texts, encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids
 
