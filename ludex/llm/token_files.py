@@ -18,6 +18,7 @@ them, belong to the result, so a task that is repeated does no harm.
 
 from __future__ import annotations
 
+import functools
 import re
 import zlib
 from collections.abc import Iterator
@@ -180,6 +181,12 @@ def text_encoder(tokenizer: Tokenizer):
     return encode
 
 
+@functools.lru_cache(maxsize=1)
+def _worker_encoder(tokenizer_json: str):
+    """One encoder for each Python worker, so that tasks after the first know the frequent words."""
+    return text_encoder(Tokenizer.from_str(tokenizer_json))
+
+
 def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id: int = END_ID) -> DataFrame:
     """Tokenize ``text`` of every row and write the ids below ``folder``; returns the stored index.
 
@@ -192,7 +199,7 @@ def write_token_files(docs: DataFrame, tokenizer_json: str, folder: str, end_id:
     end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = text_encoder(Tokenizer.from_str(shared.value))
+        encode = _worker_encoder(shared.value)
         files, root = pyarrow.fs.FileSystem.from_uri(f"{folder}/files")
         files.create_dir(root, recursive=True)
         part, seq, held, names, sizes = TaskContext.get().partitionId(), 0, [], [], []
