@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
-from ludex.operators import approx, extract, graph, model, quality, reports, snapshots, tables, versions
+from ludex.operators import approx, extract, graph, model, neighbours, quality, reports, snapshots, tables, versions
 from ludex.session import apply_settings, cut_lineage, fresh_work_dir
 from ludex.sources import snapshot_files, table_store
 from ludex.sources.landing import LandingTables
@@ -468,6 +468,11 @@ def genre_similarity(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.genre_similarity(_games(spark, source_dir)[1])
 
 
+def similar_games(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every current game, the ten games most like it by genres, platforms and engines."""
+    return neighbours.similar_games(_games(spark, source_dir)[1])
+
+
 def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current games whose names are equal after NFKC, case folding and blank collapsing."""
     games = _games(spark, source_dir)[1]
