@@ -184,13 +184,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sized = families.join(members.select("member", "text_hash", "n_shingles"), "member")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
     wanted = sized.join(blocks, "family").select("member", "family", "blocks", "text_hash")
-    texts = source.select("text_hash", "text").join(wanted, "text_hash")
+    # One text for each hash before anything else: copies go where they are read, not into one task.
+    texts = source.groupBy("text_hash").agg(F.any_value("text").alias("text")).join(wanted, "text_hash")
     compared = (
         texts.mapInArrow(_member_shingles, "member bigint, family bigint, blocks int, shingles binary")
         .withColumn("block", F.expr("pmod(xxhash64(member), blocks)"))
         .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
         .groupBy("family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-        .applyInPandas(lambda rows: _link_family(rows.drop_duplicates("member")), "src bigint, dst bigint")
+        .applyInPandas(_link_family, "src bigint, dst bigint")
     )
     groups = connected_components(compared)
 

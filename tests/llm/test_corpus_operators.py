@@ -81,6 +81,22 @@ def test_near_duplicates_match_brute_force(docs, rows, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_copies_are_compared_once(spark, monkeypatch):
+    words = _sentence(random.Random(6), 60)
+    texts = [" ".join(words)] * 200 + [" ".join([*words[:-1], "other"])]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string").repartition(4)
+    compared, shingles = spark.sparkContext.accumulator(0), near_duplicates._member_shingles
+
+    def counted(batches):
+        for batch in shingles(batches):
+            compared.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(near_duplicates, "_member_shingles", counted)
+    assert {r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert 2 <= compared.value < 20  # a stage may run again, but never over all copies
+
+
 def test_exact_duplicates_match_brute_force(docs, rows, empty):
     def plain(text):
         return re.sub("[\x20\x09-\x0D]", "", text or "")
