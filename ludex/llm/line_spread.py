@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from ludex.session import cut_lineage
 
 MIN_SITES = 5
-MIN_WORDS = 4  # shorter lines are too common by chance to be boilerplate
+MIN_WORDS = 4  # shorter lines can be common by chance, so they must occur on more sites
+SHORT_FACTOR = 2  # times as many
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # each letter counts as a word
+_WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]+"
 SKETCH_BITS = 10
 MARGIN = 0.15  # over four standard errors of a sketch of 2^10 registers
 
@@ -24,17 +27,18 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
 
 
-def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """(key, sites) of the lines that occur on ``min_sites`` sites or more; ``lines`` has (site, key).
+def boilerplate_lines(lines: DataFrame) -> DataFrame:
+    """(key, sites) of the lines that occur on enough sites; ``lines`` has (site, key, enough).
 
     ``sites`` is an estimate far above the threshold and exact near it. NULL is no site.
     """
     spread = lines.where("site IS NOT NULL").groupBy("key").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(SKETCH_BITS))).alias("sites")
-    ).where(F.col("sites") >= min_sites * (1 - MARGIN)).transform(cut_lineage)
-    sure = F.col("sites") > min_sites * (1 + MARGIN)
-    near = lines.join(spread.where(~sure).select("key"), "key", "left_semi").groupBy("key").agg(F.count_distinct("site").alias("sites"))
-    return spread.where(sure).unionByName(near.where(F.col("sites") >= min_sites))
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("site"), F.lit(SKETCH_BITS))).alias("sites"),
+        F.max("enough").alias("enough"),
+    ).where(F.col("sites") >= F.col("enough") * (1 - MARGIN)).transform(cut_lineage)
+    sure = F.col("sites") > F.col("enough") * (1 + MARGIN)
+    near = lines.join(spread.where(~sure).select("key"), "key", "left_semi").groupBy("key", "enough").agg(F.count_distinct("site").alias("sites"))
+    return spread.where(sure).unionByName(near.where("sites >= enough")).select("key", "sites")
 
 
 def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
@@ -43,15 +47,19 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int
     ``docs`` needs ``doc_id``, ``text`` and ``source`` (the site). Returns
     ``doc_id``, ``text`` without those lines, ``lines`` and ``removed`` (how
     many lines there were and how many went). Lines of fewer than
-    ``min_words`` words always stay. NULL texts stay NULL with no lines; a text of
+    ``min_words`` words go from twice as many sites on; blank lines stay. NULL texts stay NULL with no lines; a text of
     boilerplate alone becomes empty. Repeated rows are treated alike.
     """
     # Rows are told apart by doc_id and text, so rows that repeat both share their removed lines.
     rows = docs.select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("_row"), F.split("text", "\n").alias("_lines"))
     lines = rows.select("_row", F.col("source").alias("site"), F.posexplode("_lines").alias("at", "line"))
-    long_enough = F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words
-    keyed = lines.where(long_enough).select("_row", "site", "at", line_key(F.col("line")).alias("key")).transform(cut_lineage)
-    boilerplate = boilerplate_lines(keyed, min_sites)
+    # The plain count settles most lines and is much faster.
+    long_enough = (F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words) | (F.regexp_count("line", F.lit(_WORD)) >= min_words)
+    enough = F.when(long_enough, min_sites).otherwise(SHORT_FACTOR * min_sites)
+    keyed = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
+        "_row", "site", "at", line_key(F.col("line")).alias("key"), enough.alias("enough")
+    ).transform(cut_lineage)
+    boilerplate = boilerplate_lines(keyed)
     gone = keyed.join(boilerplate.select("key"), "key", "left_semi").groupBy("_row").agg(F.collect_set("at").alias("_gone"))
     kept = F.filter("_lines", lambda line, i: ~F.array_contains("_gone", i))
     return rows.join(gone, "_row", "left").select(

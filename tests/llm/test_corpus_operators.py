@@ -246,6 +246,13 @@ def test_shared_lines_are_removed(spark, empty):
     assert line_spread.drop_boilerplate(empty).count() == 0
 
 
+def test_short_shared_lines_need_more_sites(spark):
+    made = [(i, "\n".join(["All rights reserved.", "", "版权所有" if i < 6 else "x", "Yes." if i < 9 else "y"]), f"site{i}") for i in range(12)]
+    docs = spark.createDataFrame(made, "doc_id bigint, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["removed"]) for r in line_spread.drop_boilerplate(docs).collect()}
+    assert got[0] == ("\nYes.", 2) and got[8] == ("\nx\nYes.", 1) and got[11] == ("\nx\ny", 1)
+
+
 def test_addresses(spark):
     urls = ["HTTP://Www.Example.com/en/1", "http://blog.example.com/en/2?x=1", "http://example.com/fr/2", "https://a.net/es/", "https://a.net/de/", "nonsense",
             None, "http://notexample.com/en/", "http://b.com?q=/en/", "http://b.com"]
