@@ -1,20 +1,22 @@
 """A hierarchical Pitman-Yor language model, sampled and applied in parallel.
 
-The next word depends on the ending (last two bytes) of the word before it. Each ending is a
-restaurant; its customers are the words that followed it, seated at tables by a
-Chinese restaurant process. Every table sends one customer to the root
-restaurant that all endings share, so what one context hasn't seen it borrows
+The next word depends on the word before it. Each word is a restaurant; its
+customers are the words that followed it, seated at tables by a Chinese
+restaurant process. Every table sends one customer to the restaurant of the
+word's ending (its last two bytes), and every table there one to the root that all
+endings share, so what one context hasn't seen it borrows from similar ones, then
 from the rest. Gibbs sweeps seat all customers anew, and the predictive probabilities are
 averaged over the last sweeps.
 
 Words are dealt to buckets by hash. A bucket holds everything about its words in
-all restaurants, so seating needs only the totals of the restaurants from outside,
-which are one small vector (an ending has two bytes). The totals come from a
+all restaurants, so seating needs only the totals of the restaurants from outside.
+Those of the endings are one small vector. Those of the words grow with the text: they are
+summed in parts, and each bucket gets the ones it needs. The totals come from a
 first run of sweeps, the probabilities from a second one that uses them.
 
-Scoring sends words to their bucket as packed arrays. Pairs of ending and word that make up more than a
+Scoring sends words to their bucket as packed arrays. Pairs of words that make up more than a
 millionth of the training text, of which there can't be more than a million, are
-looked up in place instead; these cover most of any text.
+looked up in place instead.
 """
 
 from __future__ import annotations
@@ -41,18 +43,23 @@ ROOT_CONCENTRATION = 100.0
 NEW_WORD_SHARE = 0.9  # of the root's base measure; known words share the rest evenly
 BURN_IN, SWEEPS = 2, 4
 FREQUENT_SHARE = 1e-6
-BUCKET_TOKENS = 8_000_000  # training tokens for each bucket
+BUCKET_TOKENS = 1_000_000  # training tokens for each bucket
 SMOOTHING = 0.1  # of the plain word-frequency score
 _ONE_BY_ONE = 16  # customers of a dish seated singly; later ones in groups that double
 _SLICE = 8_000_000
 
 
-def _ending(word: bytes) -> int:
-    return int.from_bytes(word[-2:], "little")
+def _context(word: bytes) -> int:
+    """A word as a context: its ending in the upper 16 bits, a hash of the whole word in the others."""
+    return int.from_bytes(word[-2:], "little") << 48 | xxhash.xxh3_64_intdigest(word) >> 16
+
+
+def _endings(contexts: np.ndarray) -> np.ndarray:
+    return (contexts >> np.uint64(48)).astype(np.int64)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hash, ending of the word before (that of an end at the start) and text number of every token."""
+    """Word hash, context (the word before; an end at the start) and text number of every token."""
     ids: defaultdict = defaultdict()
     ids.default_factory = ids.__len__
     end = ids[END]
@@ -64,26 +71,46 @@ def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         lengths.append(len(words))
     flat = np.concatenate(parts)
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids))
-    endings = np.fromiter(map(_ending, ids), np.uint16, len(ids))
-    return hashes[flat[1:]], endings[flat[:-1]], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    contexts = np.fromiter(map(_context, ids), np.uint64, len(ids))
+    return hashes[flat[1:]], contexts[flat[:-1]], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
 
 
 def _bucket(words: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(words) % np.uint64(buckets)).astype(np.int64)
 
 
-def _sorted_cells(words: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct (word, ending) in order, with their summed counts."""
-    order = np.lexsort((endings, words))
-    words, endings = words[order], endings[order]
-    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (endings[1:] != endings[:-1])])[: len(words)])
-    return words[first], endings[first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+def _dealt(of: np.ndarray, buckets: int) -> list[np.ndarray]:
+    """The places of each bucket's values."""
+    order = np.argsort(of, kind="stable")
+    return np.split(order, np.searchsorted(of[order], np.arange(1, buckets)))
+
+
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a new combination of values begins in sorted columns."""
+    changed = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return np.flatnonzero(np.concatenate([[True], changed])[: len(columns[0])])
+
+
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, first) if len(first) else values[:0]
+
+
+def _sorted_cells(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (word, context) in order, with their summed counts."""
+    order = np.lexsort((contexts, words))
+    words, contexts = words[order], contexts[order]
+    first = _starts(words, contexts)
+    return words[first], contexts[first], _sums(counts[order], first)
 
 
 def _packed(bucket, **arrays: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"bucket": [bucket]} | {k: [v.tobytes()] for k, v in arrays.items()})
 
 
+def _packed_batch(bucket: int, **arrays: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pydict({"bucket": [bucket]} | {k: [v.tobytes()] for k, v in arrays.items()})
+
+
 def _seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
     """Tables of each dish after seating its customers; ``new_table`` is the weight of opening another one."""
     tables = np.ones(len(customers))
@@ -107,7 +134,7 @@ def _seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np
 
 @dataclass
 class Totals:
-    """What a bucket needs to know about the rest of the model."""
+    """What a bucket needs to know about the rest of the model, except for the restaurants of single words."""
 
     tokens: int
     words: int
@@ -116,6 +143,7 @@ class Totals:
     root_customers: float
     root_tables: float
     discount: float
+    ending_discount: float
     root_discount: float
 
     def root_probability(self, customers: np.ndarray, tables: np.ndarray) -> np.ndarray:
@@ -127,99 +155,143 @@ class Totals:
         spare = ROOT_CONCENTRATION + self.root_discount * self.root_tables
         return spare * NEW_WORD_SHARE / (ROOT_CONCENTRATION + self.root_customers)
 
-    def probability(self, endings: np.ndarray, counts: np.ndarray, tables: np.ndarray, root: np.ndarray) -> np.ndarray:
-        spare = CONCENTRATION + self.discount * self.tables[endings]
-        return (counts - self.discount * tables + spare * root) / (CONCENTRATION + self.customers[endings])
+    def ending_probability(self, endings: np.ndarray, customers: np.ndarray, tables: np.ndarray, root: np.ndarray) -> np.ndarray:
+        spare = CONCENTRATION + self.ending_discount * self.tables[endings]
+        return (customers - self.ending_discount * tables + spare * root) / (CONCENTRATION + self.customers[endings])
 
     def base_score(self, counts: np.ndarray) -> np.ndarray:
         return np.log10((counts + SMOOTHING) / (self.tokens + SMOOTHING * (self.words + 1)))
 
 
 @dataclass
+class Seating:
+    """Tables after the last sweep, and averages over the sweeps that count."""
+
+    tables: np.ndarray  # by cell
+    ending_tables: np.ndarray  # by (word, ending)
+    root_tables: np.ndarray  # by word
+    mean_tables: np.ndarray
+    ending: np.ndarray  # probability by (word, ending)
+    root: np.ndarray  # probability by word
+
+
 class Cells:
-    """The (word, ending) pairs of one bucket, sorted."""
+    """The (word, context) pairs of one bucket, sorted. Those of one word and ending lie together."""
 
-    words: np.ndarray
-    endings: np.ndarray
-    counts: np.ndarray
+    def __init__(self, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray):
+        self.words, self.contexts, self.counts = words, contexts, counts
+        self.by_ending = _starts(words, _endings(contexts))
+        self.by_word = _starts(words[self.by_ending])  # among the (word, ending) pairs
+        self.endings = _endings(contexts[self.by_ending])
+        self.of_ending = np.repeat(np.arange(len(self.by_ending)), np.diff(np.append(self.by_ending, len(words))))
+        self.of_word = np.repeat(np.arange(len(self.by_word)), np.diff(np.append(self.by_word, len(self.by_ending))))
 
     @classmethod
     def of(cls, row) -> Cells:
-        return cls(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["endings"], np.uint16), np.frombuffer(row["counts"], np.int64))
+        return cls(*(np.frombuffer(row[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64))))
 
-    def sample(self, totals: Totals, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Average tables by cell, average root probability, root tables and first cell by word, after Gibbs sweeps."""
+    def restaurants(self, shares: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of each cell's context."""
+        contexts, customers, tables = _restaurants_of(shares)
+        order = np.argsort(contexts)
+        at = order[np.searchsorted(contexts, self.contexts, sorter=order)]
+        return customers[at], tables[at]
+
+    def unsampled(self) -> Seating:
+        one, ending, root = np.ones(len(self.words)), np.ones(len(self.by_ending)), np.ones(len(self.by_word))
+        return Seating(one, ending, root, one, ending, root)
+
+    def sample(self, totals: Totals, context_tables: np.ndarray, seed: int) -> Seating:
+        """Gibbs sweeps over all three levels."""
         rng = np.random.default_rng(seed)
-        first = np.flatnonzero(np.concatenate([[True], self.words[1:] != self.words[:-1]])[: len(self.words)])
-        of_word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(self.words))))
-        tables, root_tables = np.ones(len(self.words)), np.ones(len(first))
-        mean_tables, mean_root = np.zeros(len(self.words)), np.zeros(len(first))
-        spare = CONCENTRATION + totals.discount * totals.tables[self.endings]
+        now = self.unsampled()
+        mean_tables, mean_ending, mean_root = np.zeros(len(self.words)), np.zeros(len(self.by_ending)), np.zeros(len(self.by_word))
+        spare = CONCENTRATION + totals.discount * context_tables
+        ending_spare = CONCENTRATION + totals.ending_discount * totals.tables[self.endings]
         root_spare = (ROOT_CONCENTRATION + totals.root_discount * totals.root_tables) * (1 - NEW_WORD_SHARE) / max(1, totals.words)
-        for sweep in range(BURN_IN + SWEEPS if len(first) else 0):
-            root = totals.root_probability(np.add.reduceat(tables, first), root_tables)
-            tables = _seat(self.counts, spare * root[of_word], totals.discount, rng)
-            customers = np.add.reduceat(tables, first)
-            root_tables = _seat(customers, np.full(len(first), root_spare), totals.root_discount, rng)
+
+        def probabilities() -> tuple[np.ndarray, np.ndarray]:
+            root = totals.root_probability(_sums(now.ending_tables, self.by_word), now.root_tables)
+            return totals.ending_probability(self.endings, _sums(now.tables, self.by_ending), now.ending_tables, root[self.of_word]), root
+
+        ending, root = probabilities()
+        for sweep in range(BURN_IN + SWEEPS):
+            now.tables = _seat(self.counts, spare * ending[self.of_ending], totals.discount, rng)
+            now.ending_tables = _seat(_sums(now.tables, self.by_ending), ending_spare * root[self.of_word], totals.ending_discount, rng)
+            now.root_tables = _seat(_sums(now.ending_tables, self.by_word), np.full(len(root), root_spare), totals.root_discount, rng)
+            ending, root = probabilities()
             if sweep >= BURN_IN:
-                mean_tables += tables / SWEEPS
-                mean_root += totals.root_probability(customers, root_tables) / SWEEPS
-        return mean_tables, mean_root, root_tables, first
+                mean_tables += now.tables / SWEEPS
+                mean_ending += ending / SWEEPS
+                mean_root += root / SWEEPS
+        return Seating(now.tables, now.ending_tables, now.root_tables, mean_tables, mean_ending, mean_root)
 
 
 def _count(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
-            words, endings, _ = _tokens(texts_of(batch, "text"))
-            words, endings, counts = _sorted_cells(words, endings, np.ones(len(words), np.int64))
-            of = _bucket(words, buckets)
-            for b in np.unique(of):
-                yield pa.RecordBatch.from_pandas(_packed(b, words=words[of == b], endings=endings[of == b], counts=counts[of == b]))
+            words, contexts, _ = _tokens(texts_of(batch, "text"))
+            words, contexts, counts = _sorted_cells(words, contexts, np.ones(len(words), np.int64))
+            for b, mine in enumerate(_dealt(_bucket(words, buckets), buckets)):
+                if len(mine):
+                    yield _packed_batch(b, words=words[mine], contexts=contexts[mine], counts=counts[mine])
 
     return count
 
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    parts = [Cells.of(row) for _, row in rows.iterrows()]
-    merged = _sorted_cells(*(np.concatenate([getattr(p, k) for p in parts]) for k in ("words", "endings", "counts")))
-    return _packed(rows["bucket"].iloc[0], words=merged[0], endings=merged[1], counts=merged[2])
-
-
-_CELLS = "bucket bigint, words binary, endings binary, counts binary"
-_STATS = "kind string, place bigint, value double"
-
-
-def _statistics(totals: Totals | None):
-    """Sums over a bucket, for the totals: from the counts alone, or from sampled tables once totals are given."""
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                cells = Cells.of(row)
-                tables, first = np.ones(len(cells.words)), np.unique(cells.words, return_index=True)[1]
-                single = [np.count_nonzero(cells.counts == k) for k in (1, 2)]
-                root_tables = np.ones(len(first))
-                if totals is not None:
-                    tables, _, root_tables, first = cells.sample(totals, row["bucket"])
-                customers = np.add.reduceat(tables, first) if len(first) else tables
-                out = {
-                    "customers": np.bincount(cells.endings, cells.counts, ENDINGS), "tables": np.bincount(cells.endings, tables, ENDINGS),
-                    "words": [len(first)], "root_tables": [root_tables.sum()], "once_twice": single,
-                    "root_once_twice": [np.count_nonzero(np.round(customers) == k) for k in (1, 2)],
-                }
-                for kind, values in out.items():
-                    place = np.flatnonzero(values)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([kind] * len(place)), pa.array(place), pa.array(np.asarray(values, float)[place])], names=["kind", "place", "value"]
-                    )
-
-    return sums
-
-
-def _totals(cells: DataFrame, previous: Totals | None) -> Totals:
-    rows = cells.mapInArrow(_statistics(previous), _STATS).groupBy("kind", "place").agg(F.sum("value").alias("value")).collect()
-    by: dict = {"customers": np.zeros(ENDINGS), "tables": np.zeros(ENDINGS), "words": np.zeros(1), "root_tables": np.zeros(1),
-                "once_twice": np.zeros(2), "root_once_twice": np.zeros(2)}
+    columns = (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64))
+    merged = _sorted_cells(*(np.concatenate([np.frombuffer(b, t) for b in rows[k]]) for k, t in columns))
+    return _packed(rows["bucket"].iloc[0], words=merged[0], contexts=merged[1], counts=merged[2])
+
+
+_CELLS = "bucket bigint, words binary, contexts binary, counts binary"
+_SHARES = "bucket bigint, contexts binary, customers binary, tables binary"
+_STATS = f"kind string, place bigint, value double, {_SHARES}"
+
+
+def _restaurants_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    columns = (("contexts", np.uint64), ("customers", float), ("tables", float))
+    return tuple(np.concatenate([np.empty(0, t), *(np.frombuffer(b, t) for b in rows[k])]) for k, t in columns)
+
+
+def _statistics(bucket: int, cells: Cells, seating: Seating, parts: int) -> pd.DataFrame:
+    """A bucket's share in the totals, and in each part of the single words' restaurants."""
+    customers, ending_customers = _sums(seating.tables, cells.by_ending), _sums(seating.ending_tables, cells.by_word)
+    out = {
+        "tokens": [cells.counts.sum()], "words": [len(cells.by_word)], "root_tables": [seating.root_tables.sum()],
+        "customers": np.bincount(cells.endings, customers, ENDINGS), "tables": np.bincount(cells.endings, seating.ending_tables, ENDINGS),
+    }
+    for kind, values in (("once_twice", cells.counts), ("ending_once_twice", customers), ("root_once_twice", ending_customers)):
+        out[kind] = [np.count_nonzero(values == k) for k in (1, 2)]
+    frames = []
+    for kind, values in out.items():
+        place = np.flatnonzero(values)
+        frames.append(pd.DataFrame({"kind": kind, "place": place, "value": np.asarray(values, float)[place]}))
+    contexts, at = np.unique(cells.contexts, return_inverse=True)
+    shares = np.bincount(at, cells.counts), np.bincount(at, seating.tables)
+    for part, mine in enumerate(_dealt(_bucket(contexts, parts), parts)):
+        packed = _packed(bucket, contexts=contexts[mine], customers=shares[0][mine], tables=shares[1][mine])
+        frames.append(packed.assign(kind="restaurants", place=part, value=0.0))
+    return pd.concat(frames)[["kind", "place", "value", "bucket", "contexts", "customers", "tables"]].astype({"bucket": "Int64"})
+
+
+def _share_out(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sum one part of the restaurants; each bucket gets those it asked about, and bucket -1 all of them."""
+    contexts, customers, tables = _restaurants_of(rows)
+    contexts, at = np.unique(contexts, return_inverse=True)
+    customers, tables = np.bincount(at, customers), np.bincount(at, tables)
+    ends = np.cumsum([len(b) // 8 for b in rows["contexts"]])[:-1]
+    asked = [*zip(rows["bucket"], np.split(at, ends)), (-1, np.arange(len(contexts)))]
+    return pd.concat([_packed(b, contexts=contexts[i], customers=customers[i], tables=tables[i]) for b, i in asked])
+
+
+def _totals(statistics: DataFrame) -> tuple[Totals, DataFrame]:
+    statistics = statistics.transform(cut_lineage)
+    restaurants = statistics.where("kind = 'restaurants'")
+    shares = restaurants.select("place", "bucket", "contexts", "customers", "tables").groupBy("place").applyInPandas(_share_out, _SHARES)
+    rows = statistics.where("kind != 'restaurants'").groupBy("kind", "place").agg(F.sum("value").alias("value")).collect()
+    by: dict = defaultdict(lambda: np.zeros(2)) | {"customers": np.zeros(ENDINGS), "tables": np.zeros(ENDINGS)}
     for row in rows:
         by[row["kind"]][row["place"]] = row["value"]
 
@@ -227,9 +299,9 @@ def _totals(cells: DataFrame, previous: Totals | None) -> Totals:
         return float(np.clip(once / max(1.0, once + 2 * twice), 0.1, 0.95))
 
     return Totals(
-        int(by["customers"].sum()), int(by["words"][0]), by["customers"], by["tables"], float(by["tables"].sum()), float(by["root_tables"][0]),
-        discount(*by["once_twice"]), discount(*by["root_once_twice"]),
-    )
+        int(by["tokens"][0]), int(by["words"][0]), by["customers"], by["tables"], float(by["tables"].sum()), float(by["root_tables"][0]),
+        discount(*by["once_twice"]), discount(*by["ending_once_twice"]), discount(*by["root_once_twice"]),
+    ), shares.transform(cut_lineage)
 
 
 @dataclass
@@ -240,45 +312,79 @@ class Model:
     totals: Totals
     buckets: int
     frequent: pd.DataFrame  # key, score, base; sorted by key
+    contexts: DataFrame  # context, backoff: log10 of the share that a word leaves to words not seen after it
+    frequent_contexts: pd.Series  # backoff by context
 
 
-def _pair(words: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    return mix(words + mix(endings.astype(np.uint64) + np.uint64(1)))
+def _pair(words: np.ndarray, contexts: np.ndarray) -> np.ndarray:
+    return mix(words + mix(contexts + np.uint64(1)))
 
 
 def fit(docs: DataFrame) -> Model:
     """Learn from the ``text`` of every row; NULL counts as empty. Work and stored tables grow with the input."""
     size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     buckets = 8 * max(1, round(size / 6 / BUCKET_TOKENS / 8))
+    parts = max(8, buckets // 4)  # of the single words' restaurants
     counted = docs.select("text").mapInArrow(_count(buckets), _CELLS)
     cells = counted.groupBy("bucket").applyInPandas(_merge, _CELLS).transform(cut_lineage)
-    totals = _totals(cells, _totals(cells, None))
+
+    def count_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                found = Cells.of(row)
+                yield _statistics(row["bucket"], found, found.unsampled(), parts)
+
+    first, first_shares = _totals(cells.mapInPandas(count_only, _STATS))
+
+    def seat(key: tuple, rows: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+        found = Cells.of(rows.iloc[0])
+        return _statistics(key[0], found, found.sample(first, found.restaurants(shares)[1], key[0]), parts)
+
+    def with_shares(shares: DataFrame):
+        return cells.groupBy("bucket").cogroup(shares.where("bucket >= 0").groupBy("bucket"))
+
+    totals, shares = _totals(with_shares(first_shares).applyInPandas(seat, _STATS))
     frequent_from = max(2.0, totals.tokens * FREQUENT_SHARE)
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(key: tuple, rows: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
+        cells = Cells.of(rows.iloc[0])
+        customers, tables = cells.restaurants(shares)
+        seating = cells.sample(totals, tables, key[0])
+        spare = CONCENTRATION + totals.discount * tables
+        value = cells.counts - totals.discount * seating.mean_tables + spare * seating.ending[cells.of_ending]
+        score = np.log10(value / (CONCENTRATION + customers))
+        in_text = _sums(_sums(cells.counts, cells.by_ending), cells.by_word)
+        often = cells.counts >= frequent_from
+        return _packed(
+            key[0], words=cells.words, contexts=cells.contexts, scores=score.astype(np.float32), by_ending=seating.ending.astype(np.float32),
+            roots=seating.root.astype(np.float32), totals=in_text,
+            often=np.stack([_pair(cells.words, cells.contexts)[often].view(np.float64), score[often],
+                            totals.base_score(in_text[cells.of_word[cells.of_ending[often]]])]),
+        )
+
+    def backoffs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.to_pylist():
-                cells = Cells.of(row)
-                tables, root, _, first = cells.sample(totals, row["bucket"])
-                of_word = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(cells.words))))
-                in_text = np.add.reduceat(cells.counts, first) if len(first) else cells.counts
-                often = cells.counts >= frequent_from
-                score = np.log10(totals.probability(cells.endings, cells.counts, tables, root[of_word]))
-                yield pa.RecordBatch.from_pandas(_packed(
-                    row["bucket"], words=cells.words, endings=cells.endings, scores=score.astype(np.float32), roots=root.astype(np.float32),
-                    totals=in_text, often=np.stack([_pair(cells.words, cells.endings)[often].view(np.float64), score[often],
-                                                    totals.base_score(in_text[of_word[often]])]),
-                ))
-
-    schema = "bucket bigint, words binary, endings binary, scores binary, roots binary, totals binary, often binary"
-    table = cells.mapInArrow(sample, schema).transform(cut_lineage)
-    parts = [np.frombuffer(r["often"], float).reshape(3, -1) for r in table.select("often").collect()]
-    key, score, base = np.concatenate([*parts, np.empty((3, 0))], axis=1)
+            contexts, customers, tables = _restaurants_of(batch)
+            left = np.log10((CONCENTRATION + totals.discount * tables) / (CONCENTRATION + customers))
+            yield pd.DataFrame({"context": contexts.view(np.int64), "backoff": left, "customers": customers})
+
+    schema = "bucket bigint, words binary, contexts binary, scores binary, by_ending binary, roots binary, totals binary, often binary"
+    table = with_shares(shares).applyInPandas(sample, schema).transform(cut_lineage)
+    often = [np.frombuffer(r["often"], float).reshape(3, -1) for r in table.select("often").collect()]
+    key, score, base = np.concatenate([*often, np.empty((3, 0))], axis=1)
     frequent = pd.DataFrame({"key": key.copy().view(np.uint64), "score": score, "base": base}).sort_values("key", ignore_index=True)
-    return Model(table.drop("often"), totals, buckets, frequent)
+    contexts = shares.where("bucket < 0").mapInPandas(backoffs, "context bigint, backoff double, customers double")
+    common = contexts.where(F.col("customers") >= frequent_from).toPandas().set_index("context")["backoff"]
+    return Model(table.drop("often"), totals, buckets, frequent, contexts.where(F.col("customers") < frequent_from).drop("customers"), common)
+
 
+_REQUEST = "bucket bigint, rows binary, doc_ids binary, sums binary, docs binary, words binary, contexts binary"
 
-_REQUEST = "bucket bigint, rows binary, doc_ids binary, sums binary, docs binary, words binary, endings binary"
+
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether each is there."""
+    at = np.searchsorted(keys, wanted)
+    return at, np.append(keys, np.uint64(0))[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -289,63 +395,75 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     (tokens that training saw), ``train_tokens``, ``base_score`` (smoothed word frequencies alone) and
     ``score``. NULL is scored as the empty text: the end alone. A NULL doc_id stays NULL.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.totals, model.frequent))
+    shared = docs.sparkSession.sparkContext.broadcast((model.totals, model.frequent, model.frequent_contexts))
     buckets = model.buckets
 
     def request(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, frequent = shared.value
+        _, frequent, _ = shared.value
         keys = frequent["key"].to_numpy()
         row = TaskContext.get().partitionId() << 40
         for n, batch in enumerate(slices(batches, "text", _SLICE)):
-            words, endings, doc = _tokens(texts_of(batch, "text"))
+            words, contexts, doc = _tokens(texts_of(batch, "text"))
             size = batch.num_rows
             rows = np.arange(row, row + size)
             row += size
-            at = np.searchsorted(keys, pair := _pair(words, endings))
+            at = np.searchsorted(keys, pair := _pair(words, contexts))
             found = keys[np.minimum(at, len(keys) - 1)] == pair if len(keys) else np.zeros(len(words), bool)
             place = at[found]
             sums = np.stack([np.bincount(doc, minlength=size), np.bincount(doc[found], minlength=size),
                              np.bincount(doc[found], frequent["base"].to_numpy()[place], size),
                              np.bincount(doc[found], frequent["score"].to_numpy()[place], size)])
-            words, endings, doc = words[~found], endings[~found], doc[~found]
-            of = _bucket(words, buckets)
+            words, contexts, doc = words[~found], contexts[~found], doc[~found]
             # One bucket also takes what was summed here, so every document reaches the result.
             ids = batch["doc_id"].fill_null(0).to_numpy(), np.asarray(batch["doc_id"].is_null())
-            for b in range(buckets):
-                mine, here = of == b, b == n % buckets
+            for b, mine in enumerate(_dealt(_bucket(words, buckets), buckets)):
+                here = b == n % buckets
                 docs_of, local = np.unique(doc[mine], return_inverse=True)
                 if here:
                     docs_of, local = np.arange(size), doc[mine]
                 if not len(docs_of):
                     continue
-                yield pa.RecordBatch.from_pandas(_packed(
+                yield _packed_batch(
                     b, rows=rows[docs_of], doc_ids=np.stack([ids[0][docs_of], ids[1][docs_of].astype(np.int64)]),
-                    sums=sums if here else np.empty(0), docs=local.astype(np.uint32), words=words[mine], endings=endings[mine],
-                ))
+                    sums=sums if here else np.empty(0), docs=local.astype(np.uint32), words=words[mine], contexts=contexts[mine],
+                )
 
     def answer(key: tuple, asked: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
-        totals = shared.value[0]
+        totals, _, common = shared.value
         if len(known):
             have = known.iloc[0]
-            words, endings = np.frombuffer(have["words"], np.uint64), np.frombuffer(have["endings"], np.uint16)
-            scores, roots, in_text = (np.frombuffer(have[k], t) for k, t in (("scores", np.float32), ("roots", np.float32), ("totals", np.int64)))
+            words, contexts, in_text = (np.frombuffer(have[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("totals", np.int64)))
+            scores, by_ending, roots = (np.frombuffer(have[k], np.float32) for k in ("scores", "by_ending", "roots"))
         else:
-            words, endings, scores, roots, in_text = np.empty(0, np.uint64), np.empty(0, np.uint16), np.empty(0), np.empty(0), np.empty(0, np.int64)
-        pairs = _pair(words, endings)
+            words, contexts, in_text = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
+            scores = by_ending = roots = np.empty(0, np.float32)
+        first = _starts(words, _endings(contexts))
+        ending_pairs = _pair(words[first], contexts[first] >> np.uint64(48))
+        order = np.argsort(ending_pairs)
+        ending_pairs, by_ending = ending_pairs[order], by_ending[order]
+        pairs = _pair(words, contexts)
         order = np.argsort(pairs)
         pairs, scores, distinct = pairs[order], scores[order], np.unique(words)
         out = []
         for _, part in asked.iterrows():
             rows, doc = np.frombuffer(part["rows"], np.int64), np.frombuffer(part["docs"], np.uint32)
-            w, e = np.frombuffer(part["words"], np.uint64), np.frombuffer(part["endings"], np.uint16)
+            w, c = np.frombuffer(part["words"], np.uint64), np.frombuffer(part["contexts"], np.uint64)
             at = np.searchsorted(distinct, w)
             seen = np.append(distinct, 0)[at] == w if len(distinct) else np.zeros(len(w), bool)
             root, count = np.full(len(w), totals.new_word_probability()), np.zeros(len(w), np.int64)
             root[seen], count[seen] = roots[at[seen]], in_text[at[seen]]
-            value = np.log10(totals.probability(e, 0, 0, root))
-            at = np.searchsorted(pairs, pair := _pair(w, e))
-            met = np.append(pairs, 0)[at] == pair if len(pairs) else np.zeros(len(w), bool)
+            value = totals.ending_probability(_endings(c), 0, 0, root)
+            at, met = _find(ending_pairs, _pair(w, c >> np.uint64(48)))
+            value[met] = by_ending[at[met]]
+            value = np.log10(value)
+            at, met = _find(pairs, _pair(w, c))
             value[met] = scores[at[met]]
+            # A pair never seen also takes what its context leaves to such words; rare contexts are looked up later.
+            left = common.reindex(c[~met].view(np.int64)).to_numpy(float)
+            value[~met] += np.nan_to_num(left)
+            rare = np.flatnonzero(~met)[np.isnan(left)]
+            rare = rare[np.argsort(doc[rare], kind="stable")]
+            missed = np.split(c[rare].view(np.int64), np.searchsorted(doc[rare], np.arange(1, len(rows))))
             n = len(rows)
             sums = np.stack([np.zeros(n), np.bincount(doc, seen, n), np.bincount(doc, totals.base_score(count), n), np.bincount(doc, value, n)])
             if len(part["sums"]):
@@ -353,17 +471,22 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
             ids, missing = np.frombuffer(part["doc_ids"], np.int64).reshape(2, -1)
             out.append(pd.DataFrame({
                 "row": rows, "doc_id": pd.array(np.where(missing == 1, 0, ids), "Int64"), "n_tokens": sums[0].astype(np.int64),
-                "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3],
+                "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3], "missed": pd.Series(missed, dtype=object),
             }))
             out[-1].loc[missing == 1, "doc_id"] = pd.NA
-        columns = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score"]
-        return pd.concat(out) if out else pd.DataFrame({c: [] for c in columns})
+        columns = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "missed"]
+        return pd.concat(out) if out else pd.DataFrame({c: [] for c in columns}, dtype=object)
 
     asked = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(request, _REQUEST).groupBy("bucket")
     parts = asked.cogroup(model.table.groupBy("bucket")).applyInPandas(
-        answer, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
+        answer, "row bigint, doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double, missed array<bigint>"
     )
-    return parts.groupBy("row", "doc_id").agg(
+    summed = parts.groupBy("row", "doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
-    ).select("doc_id", "n_tokens", "n_known", F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+        F.sum("base_score").alias("base_score"), F.sum("score").alias("score"), F.flatten(F.collect_list("missed")).alias("missed"),
+    )
+    whole = summed.select("*", F.explode_outer("missed").alias("context")).drop("missed").join(model.contexts, "context", "left")
+    return whole.groupBy("row", "doc_id", "n_tokens", "n_known", "base_score", "score").agg(
+        F.coalesce(F.sum("backoff"), F.lit(0.0)).alias("left")
+    ).select("doc_id", "n_tokens", "n_known", F.lit(model.totals.tokens).cast("bigint").alias("train_tokens"), "base_score",
+             (F.col("score") + F.col("left")).alias("score"))

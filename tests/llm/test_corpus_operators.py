@@ -279,3 +279,12 @@ def test_text_probabilities(docs, rows, empty):
     root = np.concatenate([np.frombuffer(r["roots"], np.float32)for r in table])
     assert root.sum() + model.totals.new_word_probability() == pytest.approx(1, abs=0.05)
     assert pitman_yor.score(empty, pitman_yor.fit(empty)).count() == 0
+
+
+def test_words_with_one_ending_are_different_contexts(spark):
+    texts = ["winter snow", "summer sun", "日本 snow", "二本 sun"] * 100
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    asked = ["winter snow", "winter sun", "summer sun", "summer snow", "日本 snow", "日本 sun"]
+    scored = pitman_yor.score(spark.createDataFrame([*enumerate(asked)], "doc_id bigint, text string"), pitman_yor.fit(docs))
+    got = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert all(got[i] > got[i + 1] + 0.5 for i in (0, 2, 4))
