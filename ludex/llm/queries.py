@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludex.llm import bloom_dedup, decontaminate, language_spans, line_spread, near_duplicates, pitman_yor, source_mix, toxicity, url_trees
+from ludex.llm import (
+    bloom_dedup, collocations, decontaminate, language_spans, line_spread, near_duplicates, pitman_yor, simhash_groups, source_mix, toxicity, url_trees,
+)
 from ludex.llm import token_files as token_store
 from ludex.session import fresh_work_dir
 
@@ -98,3 +100,13 @@ def text_probabilities(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _read(spark, source_dir, "documents").select("doc_id", "text")
     scored = pitman_yor.score(docs, pitman_yor.fit(docs.where(~_held_out(10, 0))))
     return scored.select("doc_id", _held_out(10, 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_read(spark, source_dir, "documents"))
+
+
+def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's fingerprint and its group of documents with nearly the same one."""
+    return simhash_groups.simhash_groups(_read(spark, source_dir, "documents"))
