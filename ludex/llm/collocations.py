@@ -88,7 +88,7 @@ def _scan(step: int, slots: int, table):
     """Count the phrases active in this step; in the first cycle, also fill the shared counters."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = table.value
+        since = np.frombuffer(pa.decompress(table.value, slots, codec="zstd", asbytes=True), np.uint8)
         counters = np.zeros(slots, np.uint8) if step < SHARDS else None
         mask = np.uint64(slots - 1)
 
@@ -172,7 +172,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     since = np.full(slots, NEVER, np.uint8)
     counters = None
     for step in range(2 * SHARDS):
-        table = spark.sparkContext.broadcast(since)
+        table = spark.sparkContext.broadcast(pa.compress(since.tobytes(), codec="zstd", asbytes=True))
         shard = stored.where(F.col("shard") == step % SHARDS).select("lang", "text")
         shard.mapInArrow(_scan(step, slots, table), _STEP_SCHEMA).write.parquet(f"{folder}/steps/{step}")
         if step < SHARDS:
@@ -190,7 +190,7 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
                 reached = np.frombuffer(pa.decompress(row["counters"], segment_slots, codec="zstd", asbytes=True), np.uint8) >= MIN_COUNT
                 of_segment = since[row["segment"] * segment_slots :][:segment_slots]
                 of_segment[reached & (of_segment == NEVER)] = step + 1
-        table.unpersist()
+        table.destroy()
     counted = spark.read.schema(_STEP_SCHEMA).parquet(*[f"{folder}/steps/{step}" for step in range(2 * SHARDS)]).where("phrase IS NOT NULL")
     return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where(f"words = 1 OR n >= {MIN_COUNT}")
 
