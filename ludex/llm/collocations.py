@@ -1,7 +1,7 @@
 """Phrases whose words occur together far more often than apart, found by dynamic itemset counting.
 
 The corpus is stored in shards that are scanned in a cycle. Single words are counted from
-the start. A longer phrase joins in with the next shard as soon as both its
+the start. A longer phrase joins in with the next shard as soon as it and both its
 parts (all words but the last, all but the first) have reached the threshold, and is
 counted until it has seen every shard once. So phrases of all lengths are counted
 in the same scans, and two cycles suffice.
@@ -99,7 +99,7 @@ def _scan(step: int, slots: int, table):
         def active(start: np.ndarray) -> np.ndarray:
             return (start <= step) & (step < start.astype(np.int64) + SHARDS)
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", 4_000_000):
             part = _Slice(batch)
             text, words, size = part.text, part.words, len(part.words)
             if not size:
@@ -112,7 +112,8 @@ def _scan(step: int, slots: int, table):
             at = np.flatnonzero((text[:-1] >= 0) & (text[1:] >= 0))
             pairs, pair_of, pair_counts = np.unique(text[at] * size + text[at + 1], return_inverse=True, return_counts=True)
             one, two = pairs // size, pairs % size
-            pair_slots = (_pairs(part.hashes[one], part.hashes[two]) & mask).astype(np.int64)
+            pair_hashes = _pairs(part.hashes[one], part.hashes[two])
+            pair_slots = (pair_hashes & mask).astype(np.int64)
             if counters is not None:
                 add(word_slots, counts)
                 add(pair_slots, pair_counts)
@@ -122,12 +123,19 @@ def _scan(step: int, slots: int, table):
             a, b = one[chosen].tolist(), two[chosen].tolist()
             rows.append((2, a, [words[i] + b" " + words[j] for i, j in zip(a, b)], pair_counts[chosen]))
             # Two neighbouring pairs that overlap in a word make three words.
+            follows = np.flatnonzero(at[1:] == at[:-1] + 1)
             begins = start[pair_of]
-            follows = np.flatnonzero((at[1:] == at[:-1] + 1) & active(np.maximum(begins[:-1], begins[1:])))
-            triples, triple_counts = np.unique(pair_of[follows] * size + text[at[follows] + 2], return_counts=True)
-            left, last = triples // size, (triples % size).tolist()
-            a, b = one[left].tolist(), two[left].tolist()
-            rows.append((3, a, [b" ".join((words[i], words[j], words[k])) for i, j, k in zip(a, b, last)], triple_counts))
+            begins = np.maximum(begins[follows], begins[follows + 1])
+            if counters is None:
+                follows, begins = follows[begins <= step], begins[begins <= step]
+            triples, where, triple_counts = np.unique(pair_of[follows] * size + text[at[follows] + 2], return_index=True, return_counts=True)
+            left, last = triples // size, triples % size
+            triple_slots = (_pairs(pair_hashes[left], part.hashes[last]) & mask).astype(np.int64)
+            if counters is not None:
+                add(triple_slots, triple_counts)
+            chosen = np.flatnonzero(active(np.maximum(begins[where], since[triple_slots])))
+            a, b, c = one[left[chosen]].tolist(), two[left[chosen]].tolist(), last[chosen].tolist()
+            rows.append((3, a, [b" ".join((words[i], words[j], words[k])) for i, j, k in zip(a, b, c)], triple_counts[chosen]))
             for length, owners, phrases, n in rows:
                 yield _rows(len(phrases), lang=pa.array([part.languages[i] for i in owners], pa.string()),
                             phrase=pa.array(phrases, pa.binary()).cast(pa.string()), words=pa.array(np.full(len(phrases), length, np.int32)), n=pa.array(n, pa.int64()))
