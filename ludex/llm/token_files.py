@@ -39,16 +39,21 @@ MAGIC = b"DAC1"
 END_ID = 2
 FILE_TOKENS = 4_000_000  # tokens after which a task begins a new file
 BLOCK_BITS = 512
-MEMO_PIECES = 600_000  # tokenized pieces after which a task's memo keeps only those in use
+MEMO_BYTES = 300_000_000  # memory after which a worker's memo keeps only the pieces in use
+PIECE_BYTES = 200  # memory of a remembered piece besides its letters and ids
+LONG_PIECE = 100  # longer pieces, such as paragraphs without spaces, are not remembered
 # White space other than single spaces and line breaks, with the visible characters behind it.
 _RARE = r"\t\x0b-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _GAP = re.compile(rf"((?:[ \n{_RARE}]{{2,}}|[{_RARE}])[^ \n{_RARE}]*)")
-# Latin letters, perhaps after a line break, and the punctuation behind them.
-_WORD = re.compile(r"(\n?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)")
+# What a text with such a gap contains, for a quick test.
+_GAP_SIGNS = ["  ", " \n", "\n ", "\n\n", *(c for c in map(chr, range(9, 0x3001)) if re.fullmatch(f"[{_RARE}]", c))]
+# Pieces with a NUL behind each: Latin letters, perhaps after a line break, and the punctuation behind them; or anything else.
+_PIECES = re.compile(r"(?:(\n?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-/:-@\[-`{-~]*)|([^\0]*))\0")
 # Byte-level vocabularies write bytes that are not visible in Latin-1 as the characters from U+0100 on. Spaces here part the words.
 _HIDDEN = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
 _BYTE_LETTERS = {byte: chr(256 + i) for i, byte in enumerate(_HIDDEN)}
 _BYTE_LETTERS |= {ord(" "): " " + _BYTE_LETTERS[ord(" ")], ord("\n"): " " + _BYTE_LETTERS[ord("\n")] + " "}
+_SPACED = " " + _BYTE_LETTERS[ord(" ")].strip()
 
 
 def encode_levels(ids: np.ndarray) -> bytes:
@@ -132,13 +137,16 @@ def text_encoder(tokenizer: Tokenizer):
     # A piece's key is the piece, without the space that most begin with.
     known: dict[str, bytes] = {}
     opening, behind = BoundedCache(ids, 50_000), BoundedCache(ids, 50_000)
-
-    def learn_words(words: list[str]) -> None:
-        """Keys of letters only, perhaps with a line break before them."""
-        joined = "".join(word if word[0] == "\n" else " " + word for word in words).encode()
-        found = word_tokenizer.encode_batch_fast([joined.decode("latin-1").translate(_BYTE_LETTERS)], add_special_tokens=False)
-        found = np.array(found[0].ids, "<u4")
-        sizes = [len(word.encode()) + (word[0] != "\n") for word in words]
+    held = 0
+
+    def learn_words(words: list[str], plain: bool) -> None:
+        """Keys of letters only, perhaps with a line break before them; ``plain`` ones are ASCII without one."""
+        if plain:
+            joined, sizes = _SPACED + _SPACED.join(words), [len(word) + 1 for word in words]
+        else:
+            joined = "".join(word if word[0] == "\n" else " " + word for word in words).encode().decode("latin-1").translate(_BYTE_LETTERS)
+            sizes = [len(word.encode()) + (word[0] != "\n") for word in words]
+        found = np.array(word_tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
         ends = 4 * (1 + np.searchsorted(np.cumsum(lengths[found]), np.cumsum(sizes)))
         raw, start = found.tobytes(), 0
         for word, end in zip(words, ends.tolist()):
@@ -146,37 +154,50 @@ def text_encoder(tokenizer: Tokenizer):
             start = end
 
     def learn(pieces: set[str]) -> None:
-        parts = {}
-        for piece in pieces:
-            if match := _WORD.fullmatch(piece):
-                parts[piece] = match.groups()
-            else:
-                known[piece] = ids(piece if piece[:1] == "\n" or _GAP.match(piece) else " " + piece)
-        words = list({word for word, _ in parts.values()}.difference(known))
-        for i in range(0, len(words), 4096):
-            learn_words(words[i : i + 4096])
-        known.update((piece, known[word] + behind[rest]) for piece, (word, rest) in parts.items() if rest)
+        joined = "\0".join(pieces) + "\0"
+        if joined.count("\0") > len(pieces):  # texts that hold the character themselves
+            parts = [("", "", piece) for piece in pieces]
+        else:
+            parts = _PIECES.findall(joined)
+        words = {word for word, _, _ in parts}.difference(known)
+        words.discard("")
+        plain = [word for word in words if word.isascii() and word[0] != "\n"]
+        for group, is_plain in ((plain, True), (list(words.difference(plain)), False)):
+            for i in range(0, len(group), 4096):
+                learn_words(group[i : i + 4096], is_plain)
+        for word, rest, other in parts:
+            if rest:
+                known[word + rest] = known[word] + behind[rest]
+            elif not word:
+                known[other] = ids(other if other[:1] == "\n" or _GAP.match(other) else " " + other)
 
     def cut(text: str) -> list[str]:
         """The text's first piece and the keys of the others."""
-        if not _GAP.search(text):
+        if not any(sign in text for sign in _GAP_SIGNS):
             return text.replace("\n", " \n").split(" ")
         plain, *others = _GAP.split(text)
-        keys = cut(plain)
+        keys = plain.replace("\n", " \n").split(" ")
         for gap, plain in zip(others[::2], others[1::2]):
-            keys += [gap, *cut(plain)[1:]]
+            keys += [gap, *plain.replace("\n", " \n").split(" ")[1:]]
         return keys
 
     def encode(texts: list[str | None]) -> list[bytes]:
+        nonlocal held
         pieces = [cut(text or "") for text in texts]
         met = set().union(*(rest for _, *rest in pieces))
         new = met.difference(known)
-        if len(known) > MEMO_PIECES:  # frequent pieces are among those met now
+        if held > MEMO_BYTES:  # frequent pieces are among those met now
             kept = {piece: known[piece] for piece in met - new}
             known.clear()
             known.update(kept)
+            held = PIECE_BYTES * len(known)
         learn(new)
-        return [opening[first] + b"".join(map(known.__getitem__, rest)) for first, *rest in pieces]
+        held += PIECE_BYTES * len(new)
+        encoded = [opening[first] + b"".join(map(known.__getitem__, rest)) for first, *rest in pieces]
+        for piece in new:
+            if len(piece) > LONG_PIECE:
+                del known[piece]
+        return encoded
 
     return encode
 
