@@ -17,6 +17,8 @@ MIN_SITES = 5
 MIN_WORDS = 4  # shorter lines can be common by chance, so they must occur on more sites
 SHORT_FACTOR = 2  # times as many
 _UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"  # each letter counts as a word
+_WHITE = "\x20\t\n\x0b\f\r"
+_MORE_WORDS = r"^[\x20\x09-\x0D]*+(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]++){%d}[^\x20\x09-\x0D]"
 _WORD = rf"[{_UNSPACED}]|[^\x20\x09-\x0D{_UNSPACED}]+"
 SKETCH_BITS = 10
 MARGIN = 0.15  # over four standard errors of a sketch of 2^10 registers
@@ -24,7 +26,7 @@ MARGIN = 0.15  # over four standard errors of a sketch of 2^10 registers
 
 def line_key(line: Column) -> Column:
     """A 64-bit hash of a line without surrounding white space."""
-    return F.xxhash64(F.regexp_replace(line, r"^\s+|\s+$", ""))
+    return F.xxhash64(F.btrim(line, F.lit(_WHITE)))
 
 
 def boilerplate_lines(lines: DataFrame) -> DataFrame:
@@ -53,15 +55,16 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_words: int
     # Rows are told apart by doc_id and text, so rows that repeat both share their removed lines.
     rows = docs.select("doc_id", "text", "source", F.xxhash64("doc_id", "text").alias("_row"), F.split("text", "\n").alias("_lines"))
     lines = rows.select("_row", F.col("source").alias("site"), F.posexplode("_lines").alias("at", "line"))
-    # The plain count settles most lines and is much faster.
-    long_enough = (F.regexp_count("line", F.lit(r"[^\x20\x09-\x0D]+")) >= min_words) | (F.regexp_count("line", F.lit(_WORD)) >= min_words)
+    # The first test reads no further than it must and settles most lines.
+    long_enough = F.col("line").rlike(_MORE_WORDS % (min_words - 1)) | (F.regexp_count("line", F.lit(_WORD)) >= min_words)
     enough = F.when(long_enough, min_sites).otherwise(SHORT_FACTOR * min_sites)
     keyed = lines.where(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
         "_row", "site", "at", line_key(F.col("line")).alias("key"), enough.alias("enough")
     ).transform(cut_lineage)
     boilerplate = boilerplate_lines(keyed)
     gone = keyed.join(boilerplate.select("key"), "key", "left_semi").groupBy("_row").agg(F.collect_set("at").alias("_gone"))
-    kept = F.filter("_lines", lambda line, i: ~F.array_contains("_gone", i))
+    places = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_gone")
+    kept = F.transform(places, lambda i: F.get("_lines", i))
     return rows.join(gone, "_row", "left").select(
         "doc_id",
         F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
