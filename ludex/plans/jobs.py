@@ -9,13 +9,16 @@ defaults a scheduled run uses.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
-from ludex.operators import approx, extract, graph, model, neighbours, quality, reports, snapshots, tables, versions
+from ludex.operators import (
+    approx, bursts, competition, extract, game_loads, graph, model, neighbours, quality, reports, snapshots, tables, versions,
+)
 from ludex.session import apply_settings, cut_lineage, fresh_work_dir
 from ludex.sources import snapshot_files, table_store
 from ludex.sources.landing import LandingTables
@@ -357,6 +360,35 @@ def skipped_change_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return snapshots.skipped_change_batches(_open(spark, source_dir))
 
 
+def game_store_root(spark: SparkSession, source_dir: str) -> str:
+    """Where the games loaded from a landing folder are stored: each folder has a store of its own."""
+    return f"{table_store.table_root(spark)}/newest_games/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
+def incremental_games_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load games files that landed since the last run into the stored table of newest game versions.
+
+    Returns the log of all files loaded so far: how many games each added and updated, and for how many it came too
+    late. The stored games, and the lines that can't be typed, are read through :class:`game_loads.GameStore`.
+    """
+    return game_loads.load_new_files(_open(spark, source_dir), root or game_store_root(spark, source_dir)).log()
+
+
+def newest_games(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every game in its newest version, from the stored table after loading files that are new."""
+    return game_loads.load_new_files(_open(spark, source_dir), root or game_store_root(spark, source_dir)).games()
+
+
+def unloadable_game_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Games files that are never loaded because they hold more or fewer records than they declare."""
+    return game_loads.unloadable_files(_open(spark, source_dir))
+
+
+def game_update_bursts(spark: SparkSession, source_dir: str, gap_hours: float = 6) -> DataFrame:
+    """Each game's updates grouped into bursts with no pause of more than ``gap_hours``."""
+    return bursts.update_bursts(tables.good(versions.change_lines_typed(_open(spark, source_dir))), gap_hours)
+
+
 def games_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each game's rating state as of an instant."""
     return versions.games_as_of(_open(spark, source_dir), as_of)
@@ -473,6 +505,11 @@ def similar_games(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.similar_games(_games(spark, source_dir)[1])
 
 
+def release_competition(spark: SparkSession, source_dir: str, days: int = 14) -> DataFrame:
+    """For each game, how many games of its genres came out within two weeks of it, and the strongest of them."""
+    return competition.release_competition(_games(spark, source_dir)[1], days)
+
+
 def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current games whose names are equal after NFKC, case folding and blank collapsing."""
     games = _games(spark, source_dir)[1]
