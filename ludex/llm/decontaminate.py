@@ -84,6 +84,11 @@ def contained_items(docs: DataFrame, benchmark: DataFrame, containment: float =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
-    """The documents that hold no benchmark item, with the input's own columns."""
-    hit = contained_items(docs, benchmark, containment).select(F.col("doc_id").alias("_hit")).distinct().transform(cut_lineage)
-    return docs.join(hit, F.col("doc_id").eqNullSafe(F.col("_hit")), "left_anti")
+    """The documents that hold no benchmark item, with the input's own columns.
+
+    Rows are judged by doc_id and text together, so rows without a doc_id stand for themselves.
+    """
+    keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+    hit = contained_items(keyed, benchmark, containment).select(F.col("doc_id.doc_id").alias("_hit"), F.col("doc_id.text_hash").alias("_hit_text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_hit")) & (F.xxhash64("text") == F.col("_hit_text"))
+    return docs.join(hit.distinct().transform(cut_lineage), same, "left_anti")

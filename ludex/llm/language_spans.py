@@ -108,9 +108,10 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
     starts = np.cumsum(lengths) - lengths
     order = np.argsort(-lengths, kind="stable")
     starts, lengths = starts[order], lengths[order]
-    own = np.arange(scores.shape[1], dtype=np.uint8)
-    came_from = np.zeros(scores.shape, np.uint8)
-    label = np.zeros(len(scores), np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])  # wide enough for every label
+    own = np.arange(scores.shape[1], dtype=kind)
+    came_from = np.zeros(scores.shape, kind)
+    label = np.zeros(len(scores), kind)
     longest = int(lengths[0]) if len(lengths) else 0
     active = np.searchsorted(-lengths, -np.arange(1, longest + 2), side="right")  # texts with more than t words
     value = scores[starts[: active[0]]] if longest else None
@@ -122,7 +123,7 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
             at = starts[: len(value)] + t + 1
             best = value.argmax(axis=1)
             switched = value[np.arange(len(value)), best][:, None] - penalty
-            came_from[at] = np.where(value >= switched, own, best[:, None].astype(np.uint8))
+            came_from[at] = np.where(value >= switched, own, best[:, None].astype(kind))
             value = np.maximum(value, switched) + scores[at]
     for t in range(longest - 1, 0, -1):
         at = starts[: active[t]] + t
@@ -131,11 +132,14 @@ def best_path(scores: np.ndarray, lengths: np.ndarray, penalty: float) -> np.nda
 
 
 def train_on_documents(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on up to ``sample`` documents of each ``lang`` value, chosen by hash; rows with a NULL lang or doc_id are left out."""
+    """Fit on up to ``sample`` documents of each ``lang`` value, chosen by hash; rows with a NULL lang or doc_id are left out.
+
+    Only the ids of the chosen documents, ``sample`` per language, are sent to the tasks that read the texts.
+    """
     known = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", "lang")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     chosen = known.withColumn("_rank", rank).where(F.col("_rank") <= sample).select("doc_id").distinct()
-    rows = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang").join(chosen, "doc_id").collect()
+    rows = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang").join(F.broadcast(chosen), "doc_id").collect()
     rows.sort(key=lambda r: (r["doc_id"], r["lang"]))
     return train([r["text"] for r in rows], [r["lang"] for r in rows])
 

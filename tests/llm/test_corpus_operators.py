@@ -219,6 +219,15 @@ def test_language_spans(spark, empty):
     assert language_spans.label_languages(empty, language_spans.train([], [])).count() == 0
 
 
+def test_hundreds_of_languages():
+    """Each made-up language has words of its own."""
+    names = [f"l{i:03d}" for i in range(300)]
+    model = language_spans.train([f"qu{i}ar ven{i}to" for i in range(300)], names)
+    words = ["qu290ar", "ven290to", "qu7ar", "ven7to", "qu7ar"]
+    path = language_spans.best_path(model.word_scores(words)[0], np.array([5]), 0.1)
+    assert [model.languages[k] for k in path] == ["l290", "l290", "l007", "l007", "l007"]
+
+
 def test_viterbi_path_is_the_best_path():
     rng = np.random.default_rng(4)
     lengths = np.array([3, 0, 6, 1])
