@@ -66,12 +66,17 @@ def json_field_text(payload: Column, name: str) -> Column:
     """
     parsed = parse_record(payload)
     value = field_of(parsed, name)
+    text = F.coalesce(_spelled_number(payload, value, name), F.try_variant_get(value, "$", "string"))
+    return F.when(is_json_object(payload, parsed) & ~F.is_variant_null(value), text)
+
+
+def _spelled_number(payload: Column, value: Column, name: str) -> Column:
+    """The JSON text of a field that is a number; NULL for any other value."""
     kind = F.schema_of_variant(value)
     number = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE") | kind.startswith("DECIMAL")
     # The parser normalises numbers, so in a record where the field is one, numbers are quoted and parsed as text.
     spelled = field_of(parse_record(F.regexp_replace(payload, BARE_NUMBER, '$1"$2"')), name)
-    text = F.when(number, F.try_variant_get(spelled, "$", "string")).otherwise(F.try_variant_get(value, "$", "string"))
-    return F.when(is_json_object(payload, parsed) & ~F.is_variant_null(value), text)
+    return F.when(number, F.try_variant_get(spelled, "$", "string"))
 
 
 def spec_columns(spec: EntitySpec, renamed: bool = False) -> list[tuple[str, str, str]]:
@@ -147,6 +152,7 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
         *[F.col(c) for c in keep],
         is_json_object(F.col("_payload"), F.col("_parsed")).alias("_is_object"),
         *[field_of(F.col("_parsed"), n).alias(f"_v{ix[n]}") for n in names],
+        *[_spelled_number(F.col("_payload"), field_of(F.col("_parsed"), n), n).alias(f"_s{ix[n]}") for n in names if kinds[n] == STRING],
     )
     # Stage: type name and text of every field.
     first = []
@@ -155,6 +161,8 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
         first += [f"_v{i}", f"schema_of_variant(_v{i}) AS _k{i}", f"{_sql_absent(f'_v{i}')} AS _n{i}"]
         if kinds[n] == INT_ARRAY:
             first += [f"try_variant_get(_v{i}, '$', 'array<string>') AS _a{i}", f"try_variant_get(_v{i}, '$', 'array<int>') AS _ai{i}"]
+        elif kinds[n] == STRING:
+            first.append(f"coalesce(_s{i}, try_variant_get(_v{i}, '$', 'string')) AS _t{i}")
         else:
             first.append(f"try_variant_get(_v{i}, '$', 'string') AS _t{i}")
     classified = extracted.selectExpr(*kept, "_is_object", *first)

@@ -40,7 +40,7 @@ def collaboration_components(companies: DataFrame) -> DataFrame:
     )
 
 
-def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-7, max_rounds: int = 1000,
+def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 1000,
                    rounds_per_checkpoint: int = 10) -> DataFrame:
     """Stationary score of a random walk on directed edges (src, dst), with ranks.
 
@@ -51,8 +51,8 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     it at nodes without out-edges, so the iteration needs no per-round total of
     that dropped score: ``y`` is iterated with joins and aggregations only and
     normalised once at the end. Every ``rounds_per_checkpoint`` rounds the
-    lineage is cut and the L1 change of the normalised vector is checked against
-    ``tolerance``. Duplicate edges count once.
+    lineage is cut and compared with the stored scores before; it ends once no node's
+    score has changed by more than ``tolerance`` of itself. Duplicate edges count once.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -69,22 +69,18 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     links = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
     links = links.repartition(parts, "src").transform(cut_lineage)
     nodes = nodes.repartition(parts, "node").transform(cut_lineage)
-    y = nodes.select("node", F.lit(1.0).alias("y"))
+    y = settled = nodes.select("node", F.lit(1.0).alias("y"))
     for round_no in range(1, max_rounds + 1):
         flow = links.join(y.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("y") * F.col("w")).alias("inflow"))
-        new = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+        y = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
             "node", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("y")
         )
         if round_no % rounds_per_checkpoint:
-            y = new
             continue
-        new = new.transform(cut_lineage)
-        # y converges to a fixed point, so its own relative change bounds the score change.
-        change, total = new.join(y.withColumnRenamed("y", "old"), "node").agg(
-            F.sum(F.abs(F.col("y") - F.col("old"))), F.sum("y")
-        ).first()
-        y = new
-        if change / total < tolerance:
+        y = y.transform(cut_lineage)
+        change = y.join(settled.withColumnRenamed("y", "before"), "node").agg(F.max(F.abs(F.col("y") - F.col("before")) / F.col("y"))).first()[0]
+        settled = y
+        if change < tolerance:
             break
     else:
         raise RuntimeError(f"scores did not settle in {max_rounds} rounds")

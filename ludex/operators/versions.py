@@ -138,15 +138,15 @@ def games_history(tables: LandingTables) -> DataFrame:
     return ended.select("id", "state.*", "valid_from", "valid_to")
 
 
-def games_snapshot_files(tables: LandingTables, which: str = "current") -> DataFrame:
-    """Valid committed games files of the current stamp, or of the greatest stamp below it."""
+def games_snapshot_files(tables: LandingTables, which: str = "current", valid: bool = True) -> DataFrame:
+    """Valid (or invalid) committed games files of the current stamp, or of the greatest stamp below it."""
     games = file_catalog(tables).where(F.col("committed") & (F.col("name_entity") == "games"))
     if which == "current":
-        return validated(tables, games.where("is_current")).where("valid")
+        return validated(tables, games.where("is_current")).where(F.col("valid") == valid)
     older = games.where(F.col("stamp") < F.col("latest_stamp"))
     previous = older.groupBy("name_entity").agg(F.max("stamp").alias("_previous"))
     chosen = older.join(previous, "name_entity").where(F.col("stamp") == F.col("_previous")).drop("_previous")
-    return validated(tables, chosen).where("valid")
+    return validated(tables, chosen).where(F.col("valid") == valid)
 
 
 def _typed_games_of(tables: LandingTables, files: DataFrame) -> DataFrame:

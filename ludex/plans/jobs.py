@@ -63,8 +63,10 @@ def read_current_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def skipped_snapshot_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Files of a current snapshot left out because their count check failed."""
-    return snapshots.skipped_current_files(_open(spark, source_dir))
+    """Files left out because their count check failed: of every current snapshot, and of the games snapshot before it."""
+    t = _open(spark, source_dir)
+    previous = versions.games_snapshot_files(t, "previous", valid=False)
+    return snapshots.skipped_current_files(t).unionByName(previous.select("landing_id", "entity", "stamp", "declared", "landed"))
 
 
 def envelope_unnest(spark: SparkSession, source_dir: str) -> DataFrame:
