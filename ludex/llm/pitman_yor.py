@@ -24,11 +24,11 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,7 +37,8 @@ from ludex.llm.words import mix, slices, texts_of
 from ludex.session import cut_lineage
 
 ENDINGS = 1 << 16
-END = b"\n"  # the end of a text; no word holds white space
+END_OF_WORD = b" \t\n\x0b\x0c\r"
+END, END_ENDING = np.uint64(10), np.uint64(10)  # the end of a text; no word ends in white space
 CONCENTRATION = 20.0
 ROOT_CONCENTRATION = 100.0
 NEW_WORD_SHARE = 0.9  # of the root's base measure; known words share the rest evenly
@@ -46,33 +47,66 @@ FREQUENT_SHARE = 1e-6
 BUCKET_TOKENS = 1_000_000  # training tokens for each bucket
 SMOOTHING = 0.1  # of the plain word-frequency score
 _ONE_BY_ONE = 16  # customers of a dish seated singly; later ones in groups that double
-_SLICE = 8_000_000
+_SLICE = 24_000_000
 
 
-def _context(word: bytes) -> int:
-    """A word as a context: its ending in the upper 16 bits, a hash of the whole word in the others."""
-    return int.from_bytes(word[-2:], "little") << 48 | xxhash.xxh3_64_intdigest(word) >> 16
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.cumprod(np.array([1] + [base] * n, np.uint64), dtype=np.uint64)
 
 
-def _endings(contexts: np.ndarray) -> np.ndarray:
-    return (contexts >> np.uint64(48)).astype(np.int64)
+_BASE = 0x9E3779B97F4A7C15
+_BACK = pow(_BASE, -1, 1 << 64)
+_CHUNK = 1 << 18
+_UP, _DOWN = _powers(_BASE, _CHUNK), _powers(_BACK, _CHUNK)
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+_LETTERS = mix(_LOWER + np.uint64(1))
+_SPACES = np.isin(np.arange(256), [*END_OF_WORD])
+
+
+def _word_hashes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of every word.
+
+    A word's hash is the sum of its letters' random values times rising powers, modulo 2^64. Running
+    sums give it for all words at once, and for words of any length, while only a chunk is held.
+    """
+    edges, sums, shifts = [], [], []
+    total, up, down, was_space = 0, 1, 1, True
+    for start in range(0, len(text), _CHUNK):
+        chunk = text[start : start + _CHUNK]
+        running = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_LETTERS[chunk] * _UP[: len(chunk)], dtype=np.uint64)])
+        spaces = np.concatenate([[was_space], _SPACES[chunk]])
+        at = np.flatnonzero(spaces[1:] != spaces[:-1])
+        edges.append(at + start)
+        sums.append(running[at] * np.uint64(up) + np.uint64(total))
+        shifts.append(_DOWN[at] * np.uint64(down))
+        total = (total + int(running[-1]) * up) % (1 << 64)
+        up, down = up * int(_UP[len(chunk)]) % (1 << 64), down * int(_DOWN[len(chunk)]) % (1 << 64)
+        was_space = spaces[-1]
+    edges, sums, shifts = (np.concatenate(p) for p in (edges, sums, shifts))
+    return edges[::2], edges[1::2], mix((sums[1::2] - sums[::2]) * shifts[::2])
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hash, context (the word before; an end at the start) and text number of every token."""
-    ids: defaultdict = defaultdict()
-    ids.default_factory = ids.__len__
-    end = ids[END]
-    parts, lengths = [np.array([end])], []
-    for text in texts:
-        words = text.lower().split()
-        words.append(END)
-        parts.append(np.fromiter(map(ids.__getitem__, words), np.int64, len(words)))
-        lengths.append(len(words))
-    flat = np.concatenate(parts)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, ids), np.uint64, len(ids))
-    contexts = np.fromiter(map(_context, ids), np.uint64, len(ids))
-    return hashes[flat[1:]], contexts[flat[:-1]], np.repeat(np.arange(len(texts), dtype=np.uint32), lengths)
+    """Word hash, context (the word before; an end at the start) and text number of every token.
+
+    A context holds the word's ending in its upper 16 bits and half of the word's hash in the next 32. Among
+    a billion words, about one in 200 shares its restaurant with another of the same ending.
+    """
+    text = np.frombuffer(b"\n".join([*texts, b""]) or b"\n", np.uint8)
+    starts, ends, hashes = _word_hashes(text)
+    first = np.searchsorted(starts, np.cumsum([0, *(len(t) + 1 for t in texts)]))  # word of each text
+    doc = np.repeat(np.arange(len(texts), dtype=np.uint32), np.diff(first) + 1)
+    words, endings = np.full(len(doc), END), np.full(len(doc), END_ENDING)
+    place = np.arange(len(starts)) + np.repeat(np.arange(len(texts)), np.diff(first))
+    words[place] = hashes
+    last, before = (_LOWER[text[ends - k]].astype(np.uint64) for k in (1, 2))
+    endings[place] = np.where(ends - starts > 1, last << np.uint64(8) | before, last)
+    contexts = endings << np.uint64(48) | words >> np.uint64(32) << np.uint64(16)
+    return words, np.concatenate([contexts[-1:], contexts[:-1]]), doc
+
+
+def _endings(contexts: np.ndarray) -> np.ndarray:
+    return (contexts >> np.uint64(48)).astype(np.int64)
 
 
 def _bucket(words: np.ndarray, buckets: int) -> np.ndarray:
@@ -97,18 +131,54 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 def _sorted_cells(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct (word, context) in order, with their summed counts."""
-    order = np.lexsort((contexts, words))
-    words, contexts = words[order], contexts[order]
-    first = _starts(words, contexts)
-    return words[first], contexts[first], _sums(counts[order], first)
+    (word, words), (context, contexts) = pd.factorize(words, sort=True), pd.factorize(contexts, sort=True)
+    cell = word * len(contexts) + context
+    order = np.argsort(cell)
+    cell = cell[order]
+    first = _starts(cell)
+    word, context = np.divmod(cell[first], max(1, len(contexts)))
+    return words[word], contexts[context], _sums(counts[order], first)
+
+
+def _compressed(values: np.ndarray) -> bytes:
+    """The values' first bytes, then their second ones and so on, compressed, after their length."""
+    raw = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(raw).to_bytes(8, "little") + (pa.compress(raw, codec="zstd", asbytes=True) if raw else b"")
+
+
+def _expanded(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    if not size:
+        return np.empty(0, kind)
+    raw = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).reshape(-1).view(kind)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """An array as bytes. Hashes recur but don't compress: they are kept once each, as steps from one to the next, with codes for their places."""
+    if values.dtype != np.uint64:
+        return _compressed(values)
+    codes, distinct = pd.factorize(values)
+    order = np.argsort(distinct)
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order))
+    codes = _compressed(rank[codes])
+    return len(codes).to_bytes(8, "little") + codes + _compressed(np.diff(distinct[order], prepend=np.uint64(0)))
+
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    if kind != np.uint64:
+        return _expanded(packed, kind)
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return np.cumsum(_expanded(packed[end:], kind), dtype=kind)[_expanded(packed[8:end], np.uint32)]
 
 
 def _packed(bucket, **arrays: np.ndarray) -> pd.DataFrame:
-    return pd.DataFrame({"bucket": [bucket]} | {k: [v.tobytes()] for k, v in arrays.items()})
+    return pd.DataFrame({"bucket": [bucket]} | {k: [_pack(v)] for k, v in arrays.items()})
 
 
 def _packed_batch(bucket: int, **arrays: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"bucket": [bucket]} | {k: [v.tobytes()] for k, v in arrays.items()})
+    return pa.RecordBatch.from_pydict({"bucket": [bucket]} | {k: [_pack(v)] for k, v in arrays.items()})
 
 
 def _seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -188,13 +258,20 @@ class Cells:
 
     @classmethod
     def of(cls, row) -> Cells:
-        return cls(*(np.frombuffer(row[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64))))
-
-    def restaurants(self, shares: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Customers and tables of each cell's context."""
-        contexts, customers, tables = _restaurants_of(shares)
-        order = np.argsort(contexts)
-        at = order[np.searchsorted(contexts, self.contexts, sorter=order)]
+        return cls(*(_unpack(row[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64))))
+
+    @cached_property
+    def distinct_contexts(self) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts in order, and each cell's place among them."""
+        return np.unique(self.contexts, return_inverse=True)
+
+    def restaurants(self, shares: pd.DataFrame, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Customers and tables of each cell's context. Every part answers in the order in which it was asked."""
+        contexts, at = self.distinct_contexts
+        places = _dealt(_bucket(contexts, parts), parts)
+        customers, tables = np.empty(len(contexts)), np.empty(len(contexts))
+        for place, seated, used in zip(shares["place"], shares["customers"], shares["tables"]):
+            customers[places[place]], tables[places[place]] = _unpack(seated, float), _unpack(used, float)
         return customers[at], tables[at]
 
     def unsampled(self) -> Seating:
@@ -241,18 +318,18 @@ def _count(buckets: int):
 
 def _merge(rows: pd.DataFrame) -> pd.DataFrame:
     columns = (("words", np.uint64), ("contexts", np.uint64), ("counts", np.int64))
-    merged = _sorted_cells(*(np.concatenate([np.frombuffer(b, t) for b in rows[k]]) for k, t in columns))
+    merged = _sorted_cells(*(np.concatenate([_unpack(b, t) for b in rows[k]]) for k, t in columns))
     return _packed(rows["bucket"].iloc[0], words=merged[0], contexts=merged[1], counts=merged[2])
 
 
 _CELLS = "bucket bigint, words binary, contexts binary, counts binary"
-_SHARES = "bucket bigint, contexts binary, customers binary, tables binary"
-_STATS = f"kind string, place bigint, value double, {_SHARES}"
+_SHARES = "place bigint, bucket bigint, contexts binary, customers binary, tables binary"
+_STATS = f"kind string, value double, {_SHARES}"
 
 
 def _restaurants_of(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     columns = (("contexts", np.uint64), ("customers", float), ("tables", float))
-    return tuple(np.concatenate([np.empty(0, t), *(np.frombuffer(b, t) for b in rows[k])]) for k, t in columns)
+    return tuple(np.concatenate([np.empty(0, t), *(_unpack(b, t) for b in rows[k])]) for k, t in columns)
 
 
 def _statistics(bucket: int, cells: Cells, seating: Seating, parts: int) -> pd.DataFrame:
@@ -268,22 +345,24 @@ def _statistics(bucket: int, cells: Cells, seating: Seating, parts: int) -> pd.D
     for kind, values in out.items():
         place = np.flatnonzero(values)
         frames.append(pd.DataFrame({"kind": kind, "place": place, "value": np.asarray(values, float)[place]}))
-    contexts, at = np.unique(cells.contexts, return_inverse=True)
+    contexts, at = cells.distinct_contexts
     shares = np.bincount(at, cells.counts), np.bincount(at, seating.tables)
     for part, mine in enumerate(_dealt(_bucket(contexts, parts), parts)):
-        packed = _packed(bucket, contexts=contexts[mine], customers=shares[0][mine], tables=shares[1][mine])
-        frames.append(packed.assign(kind="restaurants", place=part, value=0.0))
-    return pd.concat(frames)[["kind", "place", "value", "bucket", "contexts", "customers", "tables"]].astype({"bucket": "Int64"})
+        if len(mine):
+            packed = _packed(bucket, contexts=contexts[mine], customers=shares[0][mine], tables=shares[1][mine])
+            frames.append(packed.assign(kind="restaurants", place=part, value=0.0))
+    return pd.concat(frames)[["kind", "value", "place", "bucket", "contexts", "customers", "tables"]].astype({"bucket": "Int64"})
 
 
 def _share_out(rows: pd.DataFrame) -> pd.DataFrame:
-    """Sum one part of the restaurants; each bucket gets those it asked about, and bucket -1 all of them."""
-    contexts, customers, tables = _restaurants_of(rows)
-    contexts, at = np.unique(contexts, return_inverse=True)
-    customers, tables = np.bincount(at, customers), np.bincount(at, tables)
-    ends = np.cumsum([len(b) // 8 for b in rows["contexts"]])[:-1]
-    asked = [*zip(rows["bucket"], np.split(at, ends)), (-1, np.arange(len(contexts)))]
-    return pd.concat([_packed(b, contexts=contexts[i], customers=customers[i], tables=tables[i]) for b, i in asked])
+    """Sum one part of the restaurants; each bucket gets those it asked about, in its order, and bucket -1 all of them."""
+    asked = [_unpack(b, np.uint64) for b in rows["contexts"]]
+    codes, contexts = pd.factorize(np.concatenate(asked))
+    customers, tables = (np.bincount(codes, np.concatenate([_unpack(b, float) for b in rows[k]])) for k in ("customers", "tables"))
+    answers = [*zip(rows["bucket"], np.split(codes, np.cumsum([len(a) for a in asked])[:-1])), (-1, np.arange(len(contexts)))]
+    return pd.concat([
+        _packed(b, contexts=contexts if b < 0 else contexts[:0], customers=customers[i], tables=tables[i]) for b, i in answers
+    ]).assign(place=rows["place"].iloc[0])
 
 
 def _totals(statistics: DataFrame) -> tuple[Totals, DataFrame]:
@@ -338,7 +417,7 @@ def fit(docs: DataFrame) -> Model:
 
     def seat(key: tuple, rows: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
         found = Cells.of(rows.iloc[0])
-        return _statistics(key[0], found, found.sample(first, found.restaurants(shares)[1], key[0]), parts)
+        return _statistics(key[0], found, found.sample(first, found.restaurants(shares, parts)[1], key[0]), parts)
 
     def with_shares(shares: DataFrame):
         return cells.groupBy("bucket").cogroup(shares.where("bucket >= 0").groupBy("bucket"))
@@ -348,7 +427,7 @@ def fit(docs: DataFrame) -> Model:
 
     def sample(key: tuple, rows: pd.DataFrame, shares: pd.DataFrame) -> pd.DataFrame:
         cells = Cells.of(rows.iloc[0])
-        customers, tables = cells.restaurants(shares)
+        customers, tables = cells.restaurants(shares, parts)
         seating = cells.sample(totals, tables, key[0])
         spare = CONCENTRATION + totals.discount * tables
         value = cells.counts - totals.discount * seating.mean_tables + spare * seating.ending[cells.of_ending]
@@ -370,7 +449,7 @@ def fit(docs: DataFrame) -> Model:
 
     schema = "bucket bigint, words binary, contexts binary, scores binary, by_ending binary, roots binary, totals binary, often binary"
     table = with_shares(shares).applyInPandas(sample, schema).transform(cut_lineage)
-    often = [np.frombuffer(r["often"], float).reshape(3, -1) for r in table.select("often").collect()]
+    often = [_unpack(r["often"], float).reshape(3, -1) for r in table.select("often").collect()]
     key, score, base = np.concatenate([*often, np.empty((3, 0))], axis=1)
     frequent = pd.DataFrame({"key": key.copy().view(np.uint64), "score": score, "base": base}).sort_values("key", ignore_index=True)
     contexts = shares.where("bucket < 0").mapInPandas(backoffs, "context bigint, backoff double, customers double")
@@ -432,8 +511,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         totals, _, common = shared.value
         if len(known):
             have = known.iloc[0]
-            words, contexts, in_text = (np.frombuffer(have[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("totals", np.int64)))
-            scores, by_ending, roots = (np.frombuffer(have[k], np.float32) for k in ("scores", "by_ending", "roots"))
+            words, contexts, in_text = (_unpack(have[k], t) for k, t in (("words", np.uint64), ("contexts", np.uint64), ("totals", np.int64)))
+            scores, by_ending, roots = (_unpack(have[k], np.float32) for k in ("scores", "by_ending", "roots"))
         else:
             words, contexts, in_text = np.empty(0, np.uint64), np.empty(0, np.uint64), np.empty(0, np.int64)
             scores = by_ending = roots = np.empty(0, np.float32)
@@ -446,29 +525,30 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         pairs, scores, distinct = pairs[order], scores[order], np.unique(words)
         out = []
         for _, part in asked.iterrows():
-            rows, doc = np.frombuffer(part["rows"], np.int64), np.frombuffer(part["docs"], np.uint32)
-            w, c = np.frombuffer(part["words"], np.uint64), np.frombuffer(part["contexts"], np.uint64)
+            rows, doc = _unpack(part["rows"], np.int64), _unpack(part["docs"], np.uint32)
+            w, c = _unpack(part["words"], np.uint64), _unpack(part["contexts"], np.uint64)
             at = np.searchsorted(distinct, w)
             seen = np.append(distinct, 0)[at] == w if len(distinct) else np.zeros(len(w), bool)
             root, count = np.full(len(w), totals.new_word_probability()), np.zeros(len(w), np.int64)
             root[seen], count[seen] = roots[at[seen]], in_text[at[seen]]
-            value = totals.ending_probability(_endings(c), 0, 0, root)
-            at, met = _find(ending_pairs, _pair(w, c >> np.uint64(48)))
-            value[met] = by_ending[at[met]]
-            value = np.log10(value)
+            value = np.empty(len(w))
             at, met = _find(pairs, _pair(w, c))
             value[met] = scores[at[met]]
-            # A pair never seen also takes what its context leaves to such words; rare contexts are looked up later.
-            left = common.reindex(c[~met].view(np.int64)).to_numpy(float)
-            value[~met] += np.nan_to_num(left)
-            rare = np.flatnonzero(~met)[np.isnan(left)]
+            # A pair never seen takes what its ending gives it and its context leaves to such words; rare contexts are looked up later.
+            new = np.flatnonzero(~met)
+            by_end = totals.ending_probability(_endings(c[new]), 0, 0, root[new])
+            at, met = _find(ending_pairs, _pair(w[new], c[new] >> np.uint64(48)))
+            by_end[met] = by_ending[at[met]]
+            left = common.reindex(c[new].view(np.int64)).to_numpy(float)
+            value[new] = np.log10(by_end) + np.nan_to_num(left)
+            rare = new[np.isnan(left)]
             rare = rare[np.argsort(doc[rare], kind="stable")]
             missed = np.split(c[rare].view(np.int64), np.searchsorted(doc[rare], np.arange(1, len(rows))))
             n = len(rows)
             sums = np.stack([np.zeros(n), np.bincount(doc, seen, n), np.bincount(doc, totals.base_score(count), n), np.bincount(doc, value, n)])
-            if len(part["sums"]):
-                sums += np.frombuffer(part["sums"], float).reshape(4, -1)
-            ids, missing = np.frombuffer(part["doc_ids"], np.int64).reshape(2, -1)
+            if len(here := _unpack(part["sums"], float)):
+                sums += here.reshape(4, -1)
+            ids, missing = _unpack(part["doc_ids"], np.int64).reshape(2, -1)
             out.append(pd.DataFrame({
                 "row": rows, "doc_id": pd.array(np.where(missing == 1, 0, ids), "Int64"), "n_tokens": sums[0].astype(np.int64),
                 "n_known": sums[1].astype(np.int64), "base_score": sums[2], "score": sums[3], "missed": pd.Series(missed, dtype=object),

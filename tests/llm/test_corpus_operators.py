@@ -285,7 +285,7 @@ def test_text_probabilities(docs, rows, empty):
     assert sum(r["score"] for r in got) > sum(r["base_score"] for r in got)
     # In every context, the probabilities of all known words and of a new one add up to one.
     table = [pitman_yor.pd.Series(r.asDict()) for r in model.table.collect()]
-    root = np.concatenate([np.frombuffer(r["roots"], np.float32)for r in table])
+    root = np.concatenate([pitman_yor._unpack(r["roots"], np.float32) for r in table])
     assert root.sum() + model.totals.new_word_probability() == pytest.approx(1, abs=0.05)
     assert pitman_yor.score(empty, pitman_yor.fit(empty)).count() == 0
 
@@ -297,3 +297,15 @@ def test_words_with_one_ending_are_different_contexts(spark):
     scored = pitman_yor.score(spark.createDataFrame([*enumerate(asked)], "doc_id bigint, text string"), pitman_yor.fit(docs))
     got = {r["doc_id"]: r["score"] for r in scored.collect()}
     assert all(got[i] > got[i + 1] + 0.5 for i in (0, 2, 4))
+
+
+def test_tokens_of_the_language_model():
+    texts = ["", "  ", "a", "The the THE cat\x0bsat\r\n on ", " Ünd ünd 日本 x", "q" * 600_000 + " z " + "Q" * 600_000, "ab ba abc " * 70_000, ""]
+    raw = [t.encode() for t in texts]
+    words, contexts, doc = pitman_yor._tokens(raw)
+    plain = [(i, w) for i, t in enumerate(raw) for w in [*t.lower().split(), b"\n"]]
+    assert doc.tolist() == [i for i, _ in plain]
+    before = [b"\n", *(w for _, w in plain[:-1])]
+    for hashes, named in ((words, [w for _, w in plain]), (contexts, before)):
+        # One hash for each word, and another for every other word.
+        assert len(set(zip(hashes.tolist(), named))) == len(set(named)) == len(set(hashes.tolist()))
