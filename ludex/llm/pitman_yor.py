@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludex.llm.words import mix, slices, texts_of
-from ludex.session import cut_lineage
+from ludex.session import cut_lineage, fresh_work_dir
 
 ENDINGS = 1 << 16
 END_OF_WORD = b" \t\n\x0b\x0c\r"
@@ -304,6 +304,18 @@ class Cells:
         return Seating(now.tables, now.ending_tables, now.root_tables, mean_tables, mean_ending, mean_root)
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """Store rows in the shared folder, dealt by ``bucket`` as a shuffle deals them: grouping them later moves nothing."""
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "word-pairs")
+    name = "word_pairs_" + path[-12:]
+    files = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(files, "bucket").option("path", path).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name: the files stay
+    return stored
+
+
 def _count(buckets: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE):
@@ -405,7 +417,7 @@ def fit(docs: DataFrame) -> Model:
     buckets = 8 * max(1, round(size / 6 / BUCKET_TOKENS / 8))
     parts = max(8, buckets // 4)  # of the single words' restaurants
     counted = docs.select("text").mapInArrow(_count(buckets), _CELLS)
-    cells = counted.groupBy("bucket").applyInPandas(_merge, _CELLS).transform(cut_lineage)
+    cells = counted.groupBy("bucket").applyInPandas(_merge, _CELLS).transform(_stored)
 
     def count_only(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -448,7 +460,7 @@ def fit(docs: DataFrame) -> Model:
             yield pd.DataFrame({"context": contexts.view(np.int64), "backoff": left, "customers": customers})
 
     schema = "bucket bigint, words binary, contexts binary, scores binary, by_ending binary, roots binary, totals binary, often binary"
-    table = with_shares(shares).applyInPandas(sample, schema).transform(cut_lineage)
+    table = with_shares(shares).applyInPandas(sample, schema).transform(_stored)
     often = [_unpack(r["often"], float).reshape(3, -1) for r in table.select("often").collect()]
     key, score, base = np.concatenate([*often, np.empty((3, 0))], axis=1)
     frequent = pd.DataFrame({"key": key.copy().view(np.uint64), "score": score, "base": base}).sort_values("key", ignore_index=True)
