@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
 from ludex.operators import (
-    approx, bursts, competition, extract, game_loads, graph, model, neighbours, quality, reports, snapshots, tables, versions,
+    approx, bursts, competition, extract, feature_sets, game_loads, graph, misspelt, model, neighbours, periods, quality, reports,
+    snapshots, tables, trios, versions,
 )
 from ludex.session import apply_settings, cut_lineage, fresh_work_dir
 from ludex.sources import snapshot_files, table_store
@@ -391,6 +392,16 @@ def game_update_bursts(spark: SparkSession, source_dir: str, gap_hours: float =
     return bursts.update_bursts(tables.good(versions.change_lines_typed(_open(spark, source_dir))), gap_hours)
 
 
+def distinct_games_by_period(spark: SparkSession, source_dir: str, store_as: str = "daily_game_sets",
+                             database: str | None = None) -> DataFrame:
+    """Distinct updated games per platform and day, week, month and in all, counted from stored daily summaries.
+
+    The summaries stay under the name ``store_as``; :func:`periods.distinct_games_between` answers any other period from them.
+    """
+    lines = tables.good(versions.change_lines_typed(_open(spark, source_dir), dedupe=False))  # copies don't change the sets
+    return periods.distinct_games_by_period(table_store.replace_table(periods.daily_game_sets(lines), store_as, database))
+
+
 def games_as_of(spark: SparkSession, source_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Each game's rating state as of an instant."""
     return versions.games_as_of(_open(spark, source_dir), as_of)
@@ -520,6 +531,17 @@ def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.where(F.col("games") >= 2)
 
 
+def misspelt_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of normalised titles of current games that are one or two characters apart."""
+    games = _games(spark, source_dir)[1]
+    return misspelt.misspelt_titles(games.select("id", normalise_title(F.col("name")).alias("name")))
+
+
+def frequent_feature_sets(spark: SparkSession, source_dir: str, percent: int = 1) -> DataFrame:
+    """Genres, platforms and engines that at least ``percent`` of the current games have together, and what they imply."""
+    return feature_sets.frequent_feature_sets(_games(spark, source_dir)[1], percent)
+
+
 # ---------------------------------------------------------------- quality
 
 
@@ -546,6 +568,11 @@ def company_collaboration_components(spark: SparkSession, source_dir: str) -> Da
     return graph.collaboration_components(tables.companies_one_per_id(_open(spark, source_dir)))
 
 
+def company_trios(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three companies that have each worked with both others, but never all three on one game."""
+    return trios.company_trios(tables.companies_one_per_id(_open(spark, source_dir)))
+
+
 def publisher_influence_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     pairs = reports.developer_publisher_pairs(tables.companies_one_per_id(_open(spark, source_dir)))
     return graph.influence_rank(pairs.select(F.col("developer_id").alias("src"), F.col("publisher_id").alias("dst")))

@@ -5,7 +5,7 @@ of rows (landing_id, pos, payload, extracted_at, written_at): the batch's
 record lines with its file metadata. Files are read with a declared schema, many
 per trigger; a batch is never split between triggers.
 
-Three jobs run on it:
+Four jobs run on it:
 
 * :func:`start_typed_change_lines` types every line and writes typed rows and
   quarantined lines to two Parquet tables, one folder per micro-batch attempt.
@@ -18,6 +18,9 @@ Three jobs run on it:
 * :func:`start_changes_per_hour` counts lines, games and batches per hour of
   extraction time. Each micro-batch is pre-aggregated to (hour, id) and
   (hour, batch) rows; the final counts combine those small tables.
+* :func:`start_update_runs` keeps, for each game, the spans of time in which it was updated without a
+  long pause. The pauses between them are the quiet periods; they can be read at any time, and a batch
+  that arrives late corrects what was reported before.
 
 All sinks are idempotent per micro-batch and all state lives below the
 checkpoint folder, so the jobs survive executor and driver restarts.
@@ -27,11 +30,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ludex.functions.json_typing import TYPING_BARRIER, keep_typed, spec_columns, type_frame
+from ludex.functions.scalars import micros_since_epoch
 from ludex.operators.tables import REASON
 from ludex.specs import GAMES
 
@@ -162,6 +166,43 @@ def read_changes_per_hour(spark: SparkSession, output_dir: str) -> DataFrame:
     return g.join(b, "window_start").select("window_start", "records", "games", "batches")
 
 
+def _joined_runs(runs: DataFrame, quiet_days: float) -> DataFrame:
+    """Runs (id, first, last) of a game that are at most ``quiet_days`` apart, joined into one."""
+    by_time = Window.partitionBy("id").orderBy("first", "last")
+    before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
+    pause = micros_since_epoch(F.col("first")) - micros_since_epoch(F.col("before"))
+    starts = (F.col("before").isNull() | (pause > int(quiet_days * 86_400_000_000))).cast("int")
+    numbered = runs.withColumn("before", before).withColumn("starts", starts).withColumn("run", F.sum("starts").over(by_time))
+    return numbered.groupBy("id", "run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("run")
+
+
+def start_update_runs(stream: DataFrame, output_dir: str, checkpoint_dir: str, quiet_days: float = 7) -> StreamingQuery:
+    """Keep the runs of each game's updates: first and last update time, with no pause over ``quiet_days`` between.
+
+    Runs only ever grow together when more updates become known, so each micro-batch appends its own
+    and readers join them. Lines that can't be typed don't count as updates.
+    """
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        times = keep_typed(_typed(batch)).select("id", F.col("extracted_at").alias("first")).distinct()
+        _land({output_dir: _joined_runs(times.withColumn("last", F.col("first")), quiet_days)}, epoch_id)
+
+    return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
+
+
+def read_quiet_games(spark: SparkSession, output_dir: str, quiet_days: float = 7) -> DataFrame:
+    """Pauses of over ``quiet_days`` in each game's updates, as known from the batches that have arrived.
+
+    ``resumed_at`` is NULL while a game is quiet, measured against the newest update of any game.
+    Use the ``quiet_days`` that the stream runs with, or more.
+    """
+    runs = _joined_runs(_landed(spark, output_dir), quiet_days)
+    newest = F.lit(_landed(spark, output_dir).agg(F.max("last")).first()[0]).cast("timestamp_ntz")
+    paused = runs.withColumn("resumed_at", F.lead("first").over(Window.partitionBy("id").orderBy("first")))
+    still_quiet = micros_since_epoch(newest) - micros_since_epoch(F.col("last")) > int(quiet_days * 86_400_000_000)
+    return paused.where(F.col("resumed_at").isNotNull() | still_quiet).select("id", F.col("last").alias("quiet_since"), "resumed_at")
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Process everything available, then stop (for replays and tests)."""
     try:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
-from ludex.streaming import changes
+from ludex.streaming import changes, page_landings
 
 # Made-up change batches: (landing_id, extracted_at, written_at, lines). Batch 3
 # lands last but was extracted first; batch 2 repeats a line (a double load).
@@ -80,3 +81,64 @@ def test_hourly_counts_include_late_batches(spark, scratch_dir):
         dt.datetime(2026, 9, 1, 10): (4, 3, 2),
         dt.datetime(2026, 9, 1, 11): (2, 2, 1),
     }
+
+
+def test_quiet_games_equal_a_scan_of_all_times(spark, scratch_dir):
+    rng = random.Random(4)
+    # Made-up batches over 60 days that arrive in random order; a line that can't be typed is no update.
+    batches = []
+    for i in range(1, 25):
+        when = (dt.datetime(2026, 9, 1) + dt.timedelta(hours=rng.randrange(60 * 24))).isoformat(sep=" ")
+        batches.append((i, when, when, [f'{{"id": {rng.randrange(1, 7)}}}' for _ in range(rng.randrange(1, 4))] + ['{"id": 9, "genres": 5}']))
+    batches += [(50, "2026-10-20 00:00:00", "2026-10-20 00:00:00", ['{"id": 8}']), (51, "2026-10-27 00:00:00", "2026-10-27 00:00:00", ['{"id": 8}'])]
+
+    def expected(arrived):
+        times = {}
+        for _, when, _, lines in arrived:
+            for line in lines[: len(lines) - ("genres" in lines[-1])]:
+                times.setdefault(int(line[7:-1]), set()).add(dt.datetime.fromisoformat(when))
+        end = max(t for ts in times.values() for t in ts)
+        out = set()
+        for i, ts in times.items():
+            for a, b in zip(sorted(ts), [*sorted(ts)[1:], None]):
+                if (b or end) - a > dt.timedelta(days=7):
+                    out.add((i, a, b))
+        return out
+
+    out, ckpt = f"{scratch_dir}/runs", f"{scratch_dir}/ckpt"
+    for part in (batches[:12], batches[12:]):
+        for batch in part:
+            _land(spark, scratch_dir, batch)
+        changes.run_to_end(changes.start_update_runs(changes.read_change_stream(spark, f"{scratch_dir}/source", 7), out, ckpt))
+        arrived = batches[: batches.index(part[-1]) + 1]
+        assert sorted(map(repr, map(tuple, changes.read_quiet_games(spark, out).collect()))) == sorted(map(repr, expected(arrived)))
+    assert expected(batches[:12]) - expected(batches)  # late batches took back earlier reports
+
+
+def test_each_page_is_reported_once(spark, scratch_dir):
+    def at(text):
+        return dt.datetime.fromisoformat(f"2026-09-{text}").replace(tzinfo=dt.timezone.utc)
+
+    # Made-up page log and files; rows with only a time move the clock.
+    pages = [[(1, 1, "games", 10, at("01 10:00")), (1, 2, "games", 10, at("01 10:05")), (1, 3, "games", None, at("01 10:06")), (1, 4, "games", 11, at("01 10:07"))],
+             [(2, 1, "games", 12, at("05 10:00")), (2, 2, "games", 13, at("05 10:01")), (2, 3, None, 14, at("05 10:02")), (2, 4, "games", 99, at("05 10:03"))],
+             [(None, None, None, None, at("20 00:00"))]]
+    files = [[(10, at("01 10:05")), (11, at("01 10:37:01")), (77, at("01 09:00"))],
+             [(12, at("05 10:30")), (13, at("05 10:00")), (14, at("05 10:02"))], [(None, at("20 00:00"))]]
+    want = {(1, 1): "landed", (1, 2): "landed", (1, 3): "overdue", (1, 4): "overdue",
+            (2, 1): "landed", (2, 2): "overdue", (2, 3): "landed", (2, 4): "overdue"}
+    for order in ([(0, 0), (1, 1), (2, 2)], [(0, None), (1, 0), (2, 1), (2, 2)]):
+        root = f"{scratch_dir}/{len(order)}"
+        spark.createDataFrame([], page_landings.PAGE_SCHEMA).write.parquet(f"{root}/pages")
+        spark.createDataFrame([], page_landings.FILE_SCHEMA).write.parquet(f"{root}/files")
+        for p, f in order:
+            if p is not None:
+                spark.createDataFrame(pages[p], page_landings.PAGE_SCHEMA).write.mode("append").parquet(f"{root}/pages")
+            if f is not None:
+                spark.createDataFrame(files[f], page_landings.FILE_SCHEMA).write.mode("append").parquet(f"{root}/files")
+            page_landings.start_page_landings(
+                page_landings.read_arrivals(spark, f"{root}/pages", page_landings.PAGE_SCHEMA),
+                page_landings.read_arrivals(spark, f"{root}/files", page_landings.FILE_SCHEMA), f"{root}/out", f"{root}/ckpt", until_read=True).awaitTermination()
+        got = page_landings.read_page_landings(spark, f"{root}/out").collect()
+        assert len(got) == len(want) and {(r["run_id"], r["page_no"]): r["outcome"] for r in got} == want
+        assert all((r["written_at"] is None) == (r["outcome"] == "overdue") for r in got)
