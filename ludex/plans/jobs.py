@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from ludex.functions import scalars
 from ludex.functions.text import normalise_title
 from ludex.operators import (
-    approx, bursts, competition, extract, feature_sets, game_loads, graph, misspelt, model, neighbours, periods, quality, reports,
-    snapshots, tables, trios, versions,
+    approx, bursts, competition, documents, extract, feature_sets, game_loads, graph, lifetimes, misspelt, model, neighbours, periods,
+    quality, reports, snapshots, tables, trios, versions,
 )
 from ludex.session import apply_settings, cut_lineage, fresh_work_dir
-from ludex.sources import snapshot_files, table_store
+from ludex.sources import clustered, snapshot_files, table_store
 from ludex.sources.landing import LandingTables
 from ludex.specs import CATALOGUE, JUNCTIONS, LOOKUP_ENTITIES, spec_for
 
@@ -230,6 +230,21 @@ def catalogue_quarantine_history(spark: SparkSession, source_dir: str, store_as:
     return table_store.replace_table(quality.refresh_quarantine(t, archive_landings, archive_lines, runs), store_as, database)
 
 
+def _snapshot_history(spark: SparkSession, source_dir: str) -> lifetimes.SnapshotHistory:
+    archived = (spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet") for name in ("archive_landings", "archive_lines"))
+    return lifetimes.SnapshotHistory.of(_open(spark, source_dir), *archived)
+
+
+def record_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each record of every entity appeared, vanished and came back, over current and archived snapshots."""
+    return lifetimes.record_lifetimes(_snapshot_history(spark, source_dir))
+
+
+def partial_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current and archived snapshots that :func:`record_lifetimes` leaves out because they are incomplete."""
+    return lifetimes.partial_snapshots(_snapshot_history(spark, source_dir))
+
+
 # ---------------------------------------------------------------- extraction
 
 
@@ -523,6 +538,30 @@ def release_competition(spark: SparkSession, source_dir: str, days: int = 14) ->
     return competition.release_competition(_games(spark, source_dir)[1], days)
 
 
+def games_by_year_and_rating(spark: SparkSession, source_dir: str, first_year: int | None = 2015, last_year: int | None = 2017,
+                             lowest_rating: float | None = 80, store_as: str = "games_by_year_and_rating",
+                             database: str | None = None) -> DataFrame:
+    """Store all current games laid out by release year and total rating, and search them.
+
+    A parameter that is None doesn't restrict. Later searches can filter the stored table directly.
+    """
+    games = clustered.clustered(_games(spark, source_dir)[1], ["release_year", "total_rating"])
+    found = table_store.replace_table(games, store_as, database)
+    limits = {"release_year >= {}": first_year, "release_year <= {}": last_year, "total_rating >= {}": lowest_rating}
+    for limit, value in limits.items():
+        found = found if value is None else found.where(limit.format(value))
+    return found.select("id", "name", "release_date", "release_year", "total_rating", "total_rating_count")
+
+
+def company_pages(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each company with all its current games as one JSON document, and return the documents as written."""
+    t, games = _games(spark, source_dir)
+    pages = documents.company_pages(tables.companies_one_per_id(t), games)
+    out_dir = out_dir or fresh_work_dir(spark, "company-pages")
+    pages.write.option("ignoreNullFields", False).json(out_dir)
+    return spark.read.schema(pages.schema).json(out_dir)
+
+
 def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current games whose names are equal after NFKC, case folding and blank collapsing."""
     games = _games(spark, source_dir)[1]
