@@ -25,6 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ludex.functions.scalars import FIRST_UNIX_DAY, LAST_UNIX_DAY, SECONDS_PER_DAY
 from ludex.specs import BIGINT, FLOAT, INT, INT_ARRAY, STRING, EntitySpec
 
 # Text that holds a number: optional sign, digits with an optional fraction,
@@ -36,7 +37,8 @@ BARE_NUMBER = r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+
 OBJECT_TEXT = r"^[ \t\r\n]*\{"
 
 _INT_RANGE = (-(2**31), 2**31 - 1)
-_BIGINT_RANGE = (-(2**63), 2**63 - 1)
+# 64-bit fields are epoch seconds, from the year 1 to 9999 like the dates made from them.
+_EPOCH_RANGE = (FIRST_UNIX_DAY * SECONDS_PER_DAY, (LAST_UNIX_DAY + 1) * SECONDS_PER_DAY - 1)
 
 
 def parse_record(payload: Column) -> Column:
@@ -114,7 +116,7 @@ def _sql_exact(v: str, k: str, t: str) -> str:
 
 
 def _sql_whole(d: str, bits: int) -> str:
-    low, high = _INT_RANGE if bits == 32 else _BIGINT_RANGE
+    low, high = _INT_RANGE if bits == 32 else _EPOCH_RANGE
     return f"({d} IS NOT NULL AND {d} = floor({d}) AND {d} BETWEEN {low} AND {high})"
 
 
@@ -174,7 +176,9 @@ def type_frame(df, fields: list[tuple[str, str, str]], keep: list[str], payload:
         second += [f"_k{i}", f"_n{i}"]
         if kind in (INT, BIGINT):
             target = "int" if kind == INT else "bigint"
-            second += [f"CASE WHEN {k} = 'BIGINT' THEN try_variant_get({v}, '$', '{target}') END AS _f{i}",
+            fast = f"try_variant_get({v}, '$', '{target}')"
+            in_range = f" AND {fast} BETWEEN {_EPOCH_RANGE[0]} AND {_EPOCH_RANGE[1]}" if kind == BIGINT else ""
+            second += [f"CASE WHEN {k} = 'BIGINT'{in_range} THEN {fast} END AS _f{i}",
                        f"{_sql_exact(v, k, f'_t{i}')} AS _d{i}"]
         elif kind == FLOAT:
             second.append(f"CAST(({_sql_float(v, k, f'_t{i}')}) AS float) AS _x{i}")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
 # Days from 1970-01-01 to 0001-01-01 and to 9999-12-31, the DATE range.
-_MIN_UNIX_DAY = -719162
-_MAX_UNIX_DAY = 2932896
+FIRST_UNIX_DAY = -719162
+LAST_UNIX_DAY = 2932896
 
 SNAPSHOT_STAMP_FORMAT = "yyyy-MM-dd_HH-mm-ss"
 
@@ -25,7 +25,7 @@ def epoch_to_date(seconds: Column) -> Column:
     """
     days = (seconds - F.pmod(seconds, F.lit(SECONDS_PER_DAY))) / F.lit(SECONDS_PER_DAY)
     days = days.cast("long")
-    return F.when(days.between(_MIN_UNIX_DAY, _MAX_UNIX_DAY), F.date_from_unix_date(days.cast("int")))
+    return F.when(days.between(FIRST_UNIX_DAY, LAST_UNIX_DAY), F.date_from_unix_date(days.cast("int")))
 
 
 def release_year(release_date: Column) -> Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass, field
 
 # Field types understood by the JSON typing functions.
 INT = "int"
-BIGINT = "bigint"
+BIGINT = "bigint"  # epoch seconds; those of years that a date can't hold don't type
 FLOAT = "float"
 STRING = "string"
 INT_ARRAY = "array<int>"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import math
 import re
@@ -46,7 +47,8 @@ def type_value(v, kind):
     if kind == "int":
         return _integer(v)
     if kind == "bigint":
-        return _integer(v, 64)
+        n = _integer(v, 64)  # epoch seconds of a day that a date can hold
+        return n if n is BAD or n is None or dt.date.min.toordinal() <= n // 86400 + 719163 <= dt.date.max.toordinal() else BAD
     if kind == "float":
         n = _number(v)
         return BAD if n is BAD else float(np.float32(n))

@@ -120,3 +120,13 @@ def test_overflowing_ratings_and_trailing_text_are_quarantined(spark):
     typed = type_frame(spark.createDataFrame(rows, "payload string"), [("id", "id", "int"), ("rating", "rating", "float")], ["payload"])
     got = {r["payload"]: r["_reason"] for r in typed.collect()}
     assert [got[r[0]] for r in rows] == ["bad_field:rating", "unparseable", "unparseable", None]
+
+
+def test_release_times_that_no_date_can_hold_are_quarantined(spark):
+    first, last = -62135596800, 253402300799  # first second of year 1, last of year 9999
+    values = [first, last, f'"{last}"', first - 1, last + 1, f'"{last + 1}"', "1e15", 2**62]
+    typed = _typed(spark, ['{"id": %d, "first_release_date": %s}' % (i, v) for i, v in enumerate(values)])
+    dates = {r["id"]: r["release_date"] for r in games_from_typed(keep_typed(typed)).collect()}
+    assert dates == {0: dt.date.min, 1: dt.date.max, 2: dt.date.max}
+    bad = keep_typed(typed, good=False).collect()
+    assert {(r["pos"], r["_reason"]) for r in bad} == {(i, "bad_field:first_release_date") for i in range(3, 8)}
