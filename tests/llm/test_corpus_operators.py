@@ -309,3 +309,30 @@ def test_tokens_of_the_language_model():
     for hashes, named in ((words, [w for _, w in plain]), (contexts, before)):
         # One hash for each word, and another for every other word.
         assert len(set(zip(hashes.tolist(), named))) == len(set(named)) == len(set(hashes.tolist()))
+
+
+def test_benchmark_items_equal_brute_force(spark):
+    rng = random.Random(11)
+    words = "red blue green one two three four".split()
+    docs = [(i, " ".join(rng.choices(words, k=rng.randrange(40)))) for i in range(80)] + [(80, None), (81, " \n"), (82, "RED\tblue")]
+    items = [(i, " ".join(rng.choices(words, k=1 + i % 4))) for i in range(12)] + [(20, None), (21, " "), (22, "Red  Blue")]
+    items += [(30 + i, " ".join(docs[i][1].split()[:9]) + " four" * (i % 3)) for i in range(20)]
+
+    def shingles(text, width):
+        run = (text or "").lower().split()
+        return {tuple(run[i : i + width]) for i in range(len(run) - width + 1)} if width else set()
+
+    want = set()
+    for item, text in items:
+        width = min(5, len((text or "").split()))
+        mine = shingles(text, width)
+        for doc, body in docs:
+            found = len(mine & shingles(body, width))
+            if mine and found >= 0.75 * len(mine):
+                want.add((doc, item, found, len(mine)))
+    tables = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame(items, "item_id int, text string")
+    got = decontaminate.contained_items(*tables).collect()
+    assert len(got) == len(want) > 100 and {tuple(r)[:4] for r in got} == want
+    kept = {r["doc_id"] for r in decontaminate.drop_contaminated(*tables).collect()}
+    long = {item for item, text in items if len((text or "").split()) >= 5}
+    assert kept == {doc for doc, _ in docs} - {doc for doc, item, _, _ in want if item in long}
