@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ludex.functions.id_arrays import distinct_ids
 from ludex.operators.components import connected_components
 from ludex.operators.ordering import global_row_number
-from ludex.operators.reports import distinct_ids
 from ludex.session import cut_lineage, ensure_checkpoint_dir
 
 
@@ -41,7 +41,7 @@ def collaboration_components(companies: DataFrame) -> DataFrame:
 
 
 def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_rounds: int = 1000,
-                   rounds_per_checkpoint: int = 10) -> DataFrame:
+                   rounds_per_checkpoint: int = 10, to_sets: DataFrame | None = None, members: DataFrame | None = None) -> DataFrame:
     """Stationary score of a random walk on directed edges (src, dst), with ranks.
 
     With probability ``damping`` the walk follows a uniform out-edge, otherwise
@@ -53,26 +53,48 @@ def influence_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1
     normalised once at the end. Every ``rounds_per_checkpoint`` rounds the
     lineage is cut and compared with the stored scores before; it ends once no node's
     score has changed by more than ``tolerance`` of itself. Duplicate edges count once.
+
+    Edges to very many nodes can be given by sets: each src in ``to_sets`` (src, set_id) has an edge to every other node
+    that ``members`` (set_id, dst) lists for the set. A node is in one set at most, and these edges aren't in ``edges``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     e = edges.select("src", "dst").distinct().transform(cut_lineage)
-    nodes = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node"))).distinct().transform(cut_lineage)
+    ends = e.select(F.col("src").alias("node")).union(e.select(F.col("dst").alias("node")))
+    # Links lead to a node (twice its id) or to all members of a set (an odd number); a member's link to itself is taken back.
+    to_node, to_set = F.col("dst").cast("bigint") * 2, F.col("set_id").cast("bigint") * 2 + 1
+    links = e.select("src", to_node.alias("to"), F.lit(1).alias("sign"), F.lit(1).cast("bigint").alias("reached"))
+    if members is not None and members.isEmpty():
+        members = None
+    if members is not None:
+        sizes = members.groupBy("set_id").agg(F.count(F.lit(1)).alias("reached"))
+        itself = to_sets.join(members.withColumn("src", F.col("dst")), ["set_id", "src"])
+        links = links.union(to_sets.join(sizes, "set_id").select("src", to_set, F.lit(1), "reached")).union(
+            itself.select("src", to_node, F.lit(-1), F.lit(1))
+        )
+        ends = ends.union(to_sets.select("src")).union(members.select("dst"))
+        members = members.select(to_set.alias("to"), F.col("dst").alias("member")).transform(cut_lineage)
+    nodes = ends.distinct().transform(cut_lineage)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "company_id int, score double, rank int")
-    out_deg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    out_deg = links.groupBy("src").agg(F.sum(F.col("sign") * F.col("reached")).alias("deg")).where("deg > 0")
     # Edges are hash-partitioned by source and nodes by id, with the shuffle
     # partition count: the score vector, partitioned by node, then joins the
     # edges without a shuffle, and only the per-target sum moves data.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = e.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
+    links = links.join(out_deg, "src").select("src", "to", (F.lit(damping) * F.col("sign") / F.col("deg")).alias("w"))
     links = links.repartition(parts, "src").transform(cut_lineage)
     nodes = nodes.repartition(parts, "node").transform(cut_lineage)
     y = settled = nodes.select("node", F.lit(1.0).alias("y"))
     for round_no in range(1, max_rounds + 1):
-        flow = links.join(y.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(F.sum(F.col("y") * F.col("w")).alias("inflow"))
-        y = nodes.join(flow.withColumnRenamed("dst", "node"), "node", "left").select(
+        flow = links.join(y.withColumnRenamed("node", "src"), "src").groupBy("to").agg(F.sum(F.col("y") * F.col("w")).alias("inflow"))
+        node = F.shiftright("to", 1).alias("node")
+        if members is None:
+            flow = flow.select(node, "inflow")
+        else:
+            flow = flow.join(members, "to", "left").groupBy(F.coalesce("member", node).alias("node")).agg(F.sum("inflow").alias("inflow"))
+        y = nodes.join(flow, "node", "left").select(
             "node", (F.lit(1.0) + F.coalesce("inflow", F.lit(0.0))).alias("y")
         )
         if round_no % rounds_per_checkpoint:

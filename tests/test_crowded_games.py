@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ludex.operators import developer_links
+from ludex.operators import developer_links, graph
 
 SCHEMA = "id int, game_developed array<int>, game_published array<int>"
 
@@ -34,3 +34,11 @@ def test_crowded_games_are_not_unfolded_into_pairs(spark):
     # Every company of the one game links to every other: 200 * 199 pairs, told by 200 rows on either side.
     links = developer_links.developer_links(spark.createDataFrame([(i, [1], [1]) for i in range(200)], SCHEMA))
     assert (links.few.count(), links.to_sets().count(), links.members().count()) == (0, 200, 200)
+
+
+def test_influence_over_sets_equals_influence_over_pairs(spark):
+    rows = _companies(4)
+    want = graph.influence_rank(spark.createDataFrame(list(_pairs(rows)), "src int, dst int"), tolerance=1e-9).collect()
+    links = developer_links.developer_links(spark.createDataFrame(rows, SCHEMA), 30)
+    got = graph.influence_rank(links.edges(), tolerance=1e-9, to_sets=links.to_sets(), members=links.members()).collect()
+    assert not links.sets.isEmpty() and {r["company_id"]: r["score"] for r in got} == pytest.approx({r["company_id"]: r["score"] for r in want}, rel=1e-7)
