@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import pytest
 
-from ludex.operators import developer_links, graph
+from ludex.operators import developer_links, graph, trios
 
 SCHEMA = "id int, game_developed array<int>, game_published array<int>"
 
@@ -42,3 +43,21 @@ def test_influence_over_sets_equals_influence_over_pairs(spark):
     links = developer_links.developer_links(spark.createDataFrame(rows, SCHEMA), 30)
     got = graph.influence_rank(links.edges(), tolerance=1e-9, to_sets=links.to_sets(), members=links.members()).collect()
     assert not links.sets.isEmpty() and {r["company_id"]: r["score"] for r in got} == pytest.approx({r["company_id"]: r["score"] for r in want}, rel=1e-7)
+
+
+@pytest.mark.parametrize("crowded", [3, 8, 1000])
+def test_trios_are_the_same_however_many_games_are_crowded(spark, crowded):
+    rng = random.Random(7)
+    rows = [(i, rng.sample(range(45), k=rng.randrange(3)), [g for g in range(90, 96) if rng.random() < 0.2]) for i in range(60)]
+    games = {i: {*d, *p} for i, d, p in rows}
+    want = {t for t in itertools.combinations(sorted(games), 3)
+            if all(games[a] & games[b] for a, b in itertools.combinations(t, 2)) and not games[t[0]] & games[t[1]] & games[t[2]]}
+    got = trios.company_trios(spark.createDataFrame(rows, SCHEMA), crowded).collect()
+    assert len(got) == len(want) > 100 and set(map(tuple, got)) == want
+
+
+def test_a_crowded_game_makes_no_edges_between_its_companies(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(trios, "_closed_by_edge", lambda edges, closed=trios._closed_by_edge: seen.append(edges.count()) or closed(edges))
+    rows = [(i, [1], [2] if i < 2 else []) for i in range(300)] + [(300, [3], [4])]
+    assert trios.company_trios(spark.createDataFrame(rows, SCHEMA)).count() == 0 and seen == [1]
