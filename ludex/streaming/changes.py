@@ -1,8 +1,8 @@
 """Structured Streaming over landed change batches.
 
-The stream source is a folder to which each change batch arrives as one file
-of rows (landing_id, pos, payload, extracted_at, written_at): the batch's
-record lines with its file metadata. Files are read with a declared schema, many
+The stream source is a folder of arriving files with rows (landing_id, pos, payload,
+extracted_at, written_at): record lines of one or more change batches with their
+metadata. Each batch lies whole in one file. Files are read with a declared schema, many
 per trigger; a batch is never split between triggers.
 
 Four jobs run on it:
@@ -44,7 +44,7 @@ RATING_FIELDS = ("id", "rating", "rating_count", "total_rating", "total_rating_c
 
 
 def read_change_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 200, fmt: str = "parquet") -> DataFrame:
-    """The change-batch stream: one arriving file is one batch, processed whole in one trigger.
+    """The change-batch stream: each arriving file holds whole batches and is processed in one trigger.
 
     Files count however old their modification time is.
     """
