@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from ludex.operators import tables
+from ludex.operators import quality, tables
 from ludex.sources.landing import LandingTables
 
 
@@ -24,3 +24,8 @@ def test_line_scans_read_only_needed_columns(spark, small_dir):
     t = LandingTables.from_dir(spark, small_dir)
     plan = _plan(tables.lookup_table(t))
     assert "ReadSchema: struct<landing_id:bigint,pos:int,payload:string>" in plan
+
+
+def test_null_profile_parses_each_record_once(spark, small_dir):
+    plan = quality.field_null_profile(LandingTables.from_dir(spark, small_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parsejson") == 1
