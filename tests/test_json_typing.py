@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from ludex.functions.json_typing import keep_typed, spec_columns, type_frame
+from ludex.functions.json_typing import _is_plain, _plain_record, keep_typed, spec_columns, type_frame
 from ludex.functions.scalars import zero_pad_code
 from ludex.operators.tables import games_from_typed
 from ludex.specs import COMPANIES, GAMES
@@ -130,3 +130,16 @@ def test_release_times_that_no_date_can_hold_are_quarantined(spark):
     assert dates == {0: dt.date.min, 1: dt.date.max, 2: dt.date.max}
     bad = keep_typed(typed, good=False).collect()
     assert {(r["pos"], r["_reason"]) for r in bad} == {(i, "bad_field:first_release_date") for i in range(3, 8)}
+
+
+def test_records_of_plain_values_skip_the_stages(spark):
+    # Made-up records: the stages judge values that aren't simply of their field's type.
+    rows = ['{"id": 1, "name": "Plain", "rating": -0.0, "genres": [1, null]}', '{"id": "2", "name": "Text id"}', '{"id": 3, "name": 1.10}', "{'id': 4}",
+            '{"id": 5, "name": "9 lives"}', '{"id": 6, "rating": NaN}', '{"id": 7} {"id": 8}']
+    df = spark.createDataFrame([(r,) for r in rows], "payload string")
+    kinds = dict(GAMES.fields)
+    record = _plain_record(F.col("payload"), kinds)
+    assert [r[0] for r in df.select(_is_plain(F.col("payload"), record, kinds)).collect()] == [True] + [False] * 6
+    typed = {r["pos"]: r for r in _typed(spark, rows).collect()}
+    assert [(typed[i]["id"], typed[i]["name"]) for i in (0, 1, 2, 4)] == [(1, "Plain"), (2, "Text id"), (3, "1.10"), (5, "9 lives")]
+    assert str(typed[0]["rating"]) == "0.0" and [typed[i]["_reason"] for i in (5, 6)] == ["unparseable"] * 2
