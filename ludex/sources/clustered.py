@@ -39,4 +39,6 @@ def clustered(rows: DataFrame, columns: list[str], rows_per_file: int = ROWS_PER
     place = _place([_band(c, b) for c, b in zip(columns, bounds)])
     # Ranges go on within a place by a hash of the row, so that very many alike rows are shared out between files.
     files = max(FEWEST_FILES, total // rows_per_file)
-    return rows.repartitionByRange(files, place, F.hash(*rows.columns)).sortWithinPartitions(place, *columns)
+    # The place is a column of its own, so that sorting doesn't compute it at every comparison.
+    placed = rows.select("*", place.alias("_place"))
+    return placed.repartitionByRange(files, "_place", F.hash(*rows.columns)).sortWithinPartitions("_place", *columns).drop("_place")

@@ -47,6 +47,13 @@ def test_layout_of_empty_and_null_columns(spark):
     assert clustered.clustered(none.where("false"), ["year", "rating"]).count() == 0
 
 
+def test_layout_sorts_by_a_stored_place(spark):
+    df = spark.createDataFrame([(2001, 5.0), (2002, 6.0)], "year int, rating double")
+    plan = clustered.clustered(df, ["year", "rating"])._jdf.queryExecution().optimizedPlan().toString()
+    sort = next(line for line in plan.splitlines() if "Sort [" in line)
+    assert "_place" in sort and "lambda" not in sort and "filter(" not in sort
+
+
 def test_lifetimes_equal_a_scan_of_snapshots(spark):
     rng = random.Random(7)
     landings, archived, lines, archive_lines, listed = [], [], [], [], {}
