@@ -61,6 +61,15 @@ def _typed(lines: DataFrame) -> DataFrame:
     return type_frame(lines, spec_columns(GAMES), ["landing_id", "pos", "extracted_at", "written_at"])
 
 
+def _land_parts(shared: DataFrame, outputs: dict[str, DataFrame], epoch_id: int) -> None:
+    """:func:`_land` for outputs made from the same rows, which are computed once and kept until all are written."""
+    shared.persist()
+    try:
+        _land(outputs, epoch_id)
+    finally:
+        shared.unpersist()
+
+
 def _land(outputs: dict[str, DataFrame], epoch_id: int) -> None:
     """Write one attempt at a micro-batch: rows by output folder, each into a new folder of its own.
 
@@ -90,12 +99,12 @@ def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir:
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
-        typed = _typed(batch.dropDuplicates(["landing_id", "pos"]))
+        typed = _typed(batch.dropDuplicates(["landing_id", "pos"])).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER)
         good = keep_typed(typed).select("landing_id", "pos", "extracted_at", *RATING_FIELDS)
         bad = keep_typed(typed, good=False).select(
             "landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason")
         )
-        _land({output_dir: good, quarantine_dir: bad}, epoch_id)
+        _land_parts(typed, {output_dir: good, quarantine_dir: bad}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
@@ -120,14 +129,14 @@ def start_current_games(stream: DataFrame, output_dir: str, quarantine_dir: str,
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
-        typed = _typed(batch.dropDuplicates(["landing_id", "pos"]))
+        typed = _typed(batch.dropDuplicates(["landing_id", "pos"])).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER)
         state = F.struct("rating", "rating_count", "total_rating", "total_rating_count", F.col("extracted_at").alias("version_at"))
         order = F.struct("extracted_at", "landing_id", "pos")
         newest = keep_typed(typed).groupBy("id").agg(
             F.max_by(state, order).alias("v"), F.max(order).alias("version"), F.count(F.lit(1)).alias("updates")
         )
         bad = keep_typed(typed, good=False).select("landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason"))
-        _land({output_dir: newest, quarantine_dir: bad}, epoch_id)
+        _land_parts(typed, {output_dir: newest, quarantine_dir: bad}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 
@@ -152,7 +161,7 @@ def start_changes_per_hour(stream: DataFrame, output_dir: str, checkpoint_dir: s
         )
         per_game = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("records"))
         per_batch = ids.select("window_start", "landing_id").distinct()
-        _land({f"{output_dir}/games": per_game, f"{output_dir}/batches": per_batch}, epoch_id)
+        _land_parts(ids, {f"{output_dir}/games": per_game, f"{output_dir}/batches": per_batch}, epoch_id)
 
     return stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_dir).start()
 

@@ -49,6 +49,21 @@ def test_typed_lines_survive_restart(spark, scratch_dir):
     assert reasons == [(2, 1, "bad_id"), (2, 2, "bad_field:genres")]
 
 
+def test_outputs_of_a_micro_batch_share_its_rows(spark, scratch_dir, monkeypatch):
+    _land(spark, scratch_dir, BATCHES[1])
+    plans, land = [], changes._land
+
+    def recorded(outputs, epoch_id):
+        plans.extend(rows._jdf.queryExecution().withCachedData().toString() for rows in outputs.values())
+        land(outputs, epoch_id)
+
+    monkeypatch.setattr(changes, "_land", recorded)
+    stream = changes.read_change_stream(spark, f"{scratch_dir}/source")
+    changes.run_to_end(changes.start_typed_change_lines(stream, f"{scratch_dir}/typed", f"{scratch_dir}/bad", f"{scratch_dir}/c1"))
+    changes.run_to_end(changes.start_changes_per_hour(stream, f"{scratch_dir}/hourly", f"{scratch_dir}/c2"))
+    assert len(plans) == 4 and all("InMemoryRelation" in plan for plan in plans)
+
+
 def test_current_games_state_orders_by_extraction_time(spark, scratch_dir):
     for batch in BATCHES:
         _land(spark, scratch_dir, batch)
