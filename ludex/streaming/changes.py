@@ -61,6 +61,14 @@ def _typed(lines: DataFrame) -> DataFrame:
     return type_frame(lines, spec_columns(GAMES), ["landing_id", "pos", "extracted_at", "written_at"])
 
 
+def _each_line_once(typed: DataFrame) -> DataFrame:
+    """Drop the copies of lines, once they are typed: the rows to compare are then much smaller than the records.
+
+    A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
+    """
+    return typed.dropDuplicates(["landing_id", "pos"])
+
+
 def _land_parts(shared: DataFrame, outputs: dict[str, DataFrame], epoch_id: int) -> None:
     """:func:`_land` for outputs made from the same rows, which are computed once and kept until all are written."""
     shared.persist()
@@ -98,8 +106,7 @@ def start_typed_change_lines(stream: DataFrame, output_dir: str, quarantine_dir:
     """Land change lines as typed rows and quarantined lines, exactly once per line."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
-        typed = _typed(batch.dropDuplicates(["landing_id", "pos"])).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER)
+        typed = _each_line_once(_typed(batch).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER))
         good = keep_typed(typed).select("landing_id", "pos", "extracted_at", *RATING_FIELDS)
         bad = keep_typed(typed, good=False).select(
             "landing_id", "pos", F.lit("games").alias("entity"), F.col(REASON).alias("reason")
@@ -128,8 +135,7 @@ def start_current_games(stream: DataFrame, output_dir: str, quarantine_dir: str,
     """
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        # A line's copies arrive in the same file, so dropping copies inside the micro-batch is enough.
-        typed = _typed(batch.dropDuplicates(["landing_id", "pos"])).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER)
+        typed = _each_line_once(_typed(batch).select("landing_id", "pos", "extracted_at", *RATING_FIELDS, REASON, TYPING_BARRIER))
         state = F.struct("rating", "rating_count", "total_rating", "total_rating_count", F.col("extracted_at").alias("version_at"))
         order = F.struct("extracted_at", "landing_id", "pos")
         newest = keep_typed(typed).groupBy("id").agg(
@@ -154,9 +160,8 @@ def start_changes_per_hour(stream: DataFrame, output_dir: str, checkpoint_dir: s
     """Pre-aggregate each batch to (hour, id, lines) and (hour, batch) rows for the hourly counts."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        lines = batch.dropDuplicates(["landing_id", "pos"])
-        typed = type_frame(lines, [("id", "id", "int")], ["landing_id", "extracted_at"])
-        ids = typed.where(F.col("id").isNotNull()).drop(TYPING_BARRIER).select(
+        typed = type_frame(batch, [("id", "id", "int")], ["landing_id", "pos", "extracted_at"])
+        ids = _each_line_once(typed.select("landing_id", "pos", "extracted_at", "id", TYPING_BARRIER)).where(F.col("id").isNotNull()).select(
             F.window("extracted_at", "1 hour").start.alias("window_start"), "landing_id", "id"
         )
         per_game = ids.groupBy("window_start", "id").agg(F.count(F.lit(1)).alias("records"))

@@ -49,6 +49,23 @@ def test_typed_lines_survive_restart(spark, scratch_dir):
     assert reasons == [(2, 1, "bad_id"), (2, 2, "bad_field:genres")]
 
 
+def test_copies_are_dropped_without_carrying_the_records(spark, scratch_dir, monkeypatch):
+    _land(spark, scratch_dir, BATCHES[1])
+    plans, land_parts = [], changes._land_parts
+
+    def recorded(shared, outputs, epoch_id):
+        plans.append(shared._jdf.queryExecution().optimizedPlan().toString())
+        land_parts(shared, outputs, epoch_id)
+
+    monkeypatch.setattr(changes, "_land_parts", recorded)
+    stream = changes.read_change_stream(spark, f"{scratch_dir}/source")
+    changes.run_to_end(changes.start_changes_per_hour(stream, f"{scratch_dir}/hours", f"{scratch_dir}/hours-ckpt"))
+    changes.run_to_end(changes.start_typed_change_lines(stream, f"{scratch_dir}/typed", f"{scratch_dir}/bad", f"{scratch_dir}/typed-ckpt"))
+    assert len(plans) == 2
+    for plan in plans:
+        assert "first(extracted_at" in plan and "first(payload" not in plan
+
+
 def test_outputs_of_a_micro_batch_share_its_rows(spark, scratch_dir, monkeypatch):
     _land(spark, scratch_dir, BATCHES[1])
     plans, land = [], changes._land
