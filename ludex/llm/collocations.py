@@ -6,12 +6,15 @@ parts (all words but the last, all but the first) have reached the threshold, an
 counted until it has seen every shard once. So phrases of all lengths are counted
 in the same scans, and two cycles suffice.
 
-Whether a phrase has reached the threshold is read from a table of small counters
-that phrases share by hash. A counter is never below a phrase's own
-count, so no frequent phrase is missed; a rare one that shares a counter with
-others is merely counted for nothing. Exact counts are summed up once, at the end, and
-for those phrases only. The table grows with the corpus up to ``MAX_SLOTS``;
-beyond that more rare phrases are counted.
+Whether a phrase has reached the threshold is read from small counters that phrases
+share by hash. A counter is never below a phrase's own count, so no frequent phrase is
+missed; a rare one that shares a counter with others is merely counted for nothing.
+Exact counts are summed up once, at the end, and for those phrases only.
+
+There are about as many counters as letters in the corpus. They are kept in segments, each summed
+up in a task of its own, and no task holds them all. What every task gets is a table of
+the counters that have reached the threshold, which only frequent phrases fill.
+It has ``MAX_SLOTS`` places at most; neighbouring counters then share one.
 """
 
 from __future__ import annotations
@@ -22,7 +25,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,14 +36,15 @@ TOP = 2000
 SHARDS = 4
 CONTAINED_PERCENT = 50  # a phrase goes if a longer one makes up so much of its occurrences
 MAX_SLOTS = 1 << 26
-SEGMENT_SLOTS = 1 << 20
-MERGED_AT_ONCE = 64
+COUNTER_BITS = 36  # counters are numbered by so many bits of a phrase's hash at most
+SEGMENT_BITS = 22
+MAX_SEGMENTS_BITS = 12
 NEVER = 255
 _UNKNOWN_LANGUAGE = "und"
 # Pieces end at these characters; tabs part words as spaces do.
 _BORDERS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 _BORDER, _NOTHING = -1, -2
-_STEP_SCHEMA = "segment int, part int, counters binary, lang string, phrase string, words int, n bigint"
+_STEP_SCHEMA = "segment int, counters binary, lang string, phrase string, words int, n bigint"
 
 
 class _WordNumbers(dict):
@@ -84,17 +87,36 @@ def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mix(first * np.uint64(3) + mix(second))
 
 
-def _scan(step: int, slots: int, table):
-    """Count the phrases active in this step; in the first cycle, also fill the shared counters."""
+def _packed(counted: np.ndarray) -> bytes:
+    """Sorted numbers below 2^32 as compressed differences, byte by byte: about two bytes for each."""
+    steps = np.diff(counted, prepend=counted.dtype.type(0)).astype(np.uint32)
+    return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * size, codec="zstd", asbytes=True), np.uint8).reshape(4, size)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).ravel(), dtype=np.uint64)
+
+
+def _scan(step: int, counter_bits: int, segment_bits: int, slots: int, table):
+    """Count the phrases active in this step; in the first cycle, also list what the shared counters are to add."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = np.frombuffer(pa.decompress(table.value, slots, codec="zstd", asbytes=True), np.uint8)
-        counters = np.zeros(slots, np.uint8) if step < SHARDS else None
-        mask = np.uint64(slots - 1)
+        place = np.uint64(64 - (slots.bit_length() - 1))
 
-        def add(at: np.ndarray, counts: np.ndarray) -> None:
-            total = np.bincount(np.searchsorted(found := np.unique(at), at), np.minimum(counts, MIN_COUNT))
-            counters[found] = np.minimum(counters[found] + total, MIN_COUNT)
+        def reached_at(hashes: np.ndarray) -> np.ndarray:
+            return since[(hashes >> place).astype(np.int64)]
+
+        def additions(hashes: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+            """A row for each segment: its counters in order, each with what to add in the last four bits."""
+            counter = np.concatenate(hashes) >> np.uint64(64 - counter_bits)
+            added = np.sort(counter << np.uint64(4) | np.minimum(np.concatenate(counts), MIN_COUNT).astype(np.uint64))
+            width = np.uint64(segment_bits + 4)
+            segments, starts, sizes = np.unique(added >> width, return_index=True, return_counts=True)
+            added &= (np.uint64(1) << width) - np.uint64(1)
+            packed = [_packed(added[i : i + n]) for i, n in zip(starts, sizes)]
+            return _rows(len(packed), segment=pa.array(segments.astype(np.int32)), counters=pa.array(packed, pa.binary()), n=pa.array(sizes, pa.int64()))
 
         def active(start: np.ndarray) -> np.ndarray:
             return (start <= step) & (step < start.astype(np.int64) + SHARDS)
@@ -106,19 +128,14 @@ def _scan(step: int, slots: int, table):
                 continue
             rows = []
             counts = np.bincount(text[text >= 0], minlength=size)
-            word_slots = (part.hashes & mask).astype(np.int64)
             if step < SHARDS:
                 rows.append((1, range(size), words, counts))
             at = np.flatnonzero((text[:-1] >= 0) & (text[1:] >= 0))
             pairs, pair_of, pair_counts = np.unique(text[at] * size + text[at + 1], return_inverse=True, return_counts=True)
             one, two = pairs // size, pairs % size
             pair_hashes = _pairs(part.hashes[one], part.hashes[two])
-            pair_slots = (pair_hashes & mask).astype(np.int64)
-            if counters is not None:
-                add(word_slots, counts)
-                add(pair_slots, pair_counts)
-            reached = since[word_slots]
-            start = np.maximum(np.maximum(reached[one], reached[two]), since[pair_slots])
+            reached = reached_at(part.hashes)
+            start = np.maximum(np.maximum(reached[one], reached[two]), reached_at(pair_hashes))
             chosen = np.flatnonzero(active(start))
             a, b = one[chosen].tolist(), two[chosen].tolist()
             rows.append((2, a, [words[i] + b" " + words[j] for i, j in zip(a, b)], pair_counts[chosen]))
@@ -126,42 +143,39 @@ def _scan(step: int, slots: int, table):
             follows = np.flatnonzero(at[1:] == at[:-1] + 1)
             begins = start[pair_of]
             begins = np.maximum(begins[follows], begins[follows + 1])
-            if counters is None:
+            if step >= SHARDS:
                 follows, begins = follows[begins <= step], begins[begins <= step]
             triples, where, triple_counts = np.unique(pair_of[follows] * size + text[at[follows] + 2], return_index=True, return_counts=True)
             left, last = triples // size, triples % size
-            triple_slots = (_pairs(pair_hashes[left], part.hashes[last]) & mask).astype(np.int64)
-            if counters is not None:
-                add(triple_slots, triple_counts)
-            chosen = np.flatnonzero(active(np.maximum(begins[where], since[triple_slots])))
+            triple_hashes = _pairs(pair_hashes[left], part.hashes[last])
+            if step < SHARDS:
+                yield additions([part.hashes, pair_hashes, triple_hashes], [counts, pair_counts, triple_counts])
+            chosen = np.flatnonzero(active(np.maximum(begins[where], reached_at(triple_hashes))))
             a, b, c = one[left[chosen]].tolist(), two[left[chosen]].tolist(), last[chosen].tolist()
             rows.append((3, a, [b" ".join((words[i], words[j], words[k])) for i, j, k in zip(a, b, c)], triple_counts[chosen]))
             for length, owners, phrases, n in rows:
                 yield _rows(len(phrases), lang=pa.array([part.languages[i] for i in owners], pa.string()),
                             phrase=pa.array(phrases, pa.binary()).cast(pa.string()), words=pa.array(np.full(len(phrases), length, np.int32)), n=pa.array(n, pa.int64()))
-        if counters is not None:
-            for segment, chunk in enumerate(counters.reshape(-1, min(slots, SEGMENT_SLOTS))):
-                if chunk.any():
-                    packed = pa.compress(chunk.tobytes(), codec="zstd", asbytes=True)
-                    yield _rows(1, segment=pa.array([segment], pa.int32()), part=pa.array([TaskContext.get().partitionId()], pa.int32()), counters=pa.array([packed], pa.binary()))
 
     return scan
 
 
 def _rows(count: int, **columns: pa.Array) -> pa.RecordBatch:
     """A batch of the step schema, with NULL in columns that aren't given."""
-    kinds = {"segment": pa.int32(), "part": pa.int32(), "counters": pa.binary(), "lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()}
+    kinds = {"segment": pa.int32(), "counters": pa.binary(), "lang": pa.string(), "phrase": pa.string(), "words": pa.int32(), "n": pa.int64()}
     return pa.RecordBatch.from_arrays([columns[name] if name in columns else pa.nulls(count, kind) for name, kind in kinds.items()], names=list(kinds))
 
 
-def _merged_counters(segment_slots: int):
+def _merged_counters(segment_bits: int, places: int):
+    """Sum up one segment; ``reached`` has a bit for each of its places in the table."""
+
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(segment_slots, np.uint8)
-        for packed in rows["counters"]:
-            chunk = np.frombuffer(pa.decompress(packed, segment_slots, codec="zstd", asbytes=True), np.uint8)
-            total = np.minimum(total + chunk, MIN_COUNT)
-        packed = pa.compress(total.tobytes(), codec="zstd", asbytes=True)
-        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "part": rows["part"].iloc[:1] // MERGED_AT_ONCE, "counters": [packed]})
+        added = np.concatenate([_unpacked(packed, n) for packed, n in zip(rows["counters"], rows["n"])])
+        total = np.bincount((added >> np.uint64(4)).astype(np.int64), added & np.uint64(15), 1 << segment_bits)
+        total = np.minimum(total, MIN_COUNT).astype(np.uint64)
+        used = np.flatnonzero(total).astype(np.uint64)
+        reached = np.packbits((total >= MIN_COUNT).reshape(places, -1).any(axis=1)).tobytes()
+        return pd.DataFrame({"segment": rows["segment"].iloc[:1], "counters": [_packed(used << np.uint64(4) | total[total > 0])], "n": [len(used)], "reached": [reached]})
 
     return merge
 
@@ -174,29 +188,24 @@ def phrase_counts(docs: DataFrame) -> DataFrame:
     rows.withColumn("shard", F.monotonically_increasing_id() % SHARDS).write.partitionBy("shard").parquet(f"{folder}/shards")
     stored = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
     letters = stored.agg(F.sum(F.length("text"))).first()[0] or 0
-    slots = min(MAX_SLOTS, max(1 << 16, 1 << (letters // 2).bit_length()))
-    segment_slots = min(slots, SEGMENT_SLOTS)
-    merge = _merged_counters(segment_slots)
+    counter_bits = min(COUNTER_BITS, max(16, (letters // 2).bit_length()))
+    slots = min(MAX_SLOTS, 1 << counter_bits)
+    segment_bits = max(min(counter_bits, SEGMENT_BITS), counter_bits - min(MAX_SEGMENTS_BITS, slots.bit_length() - 1))
+    places = slots >> (counter_bits - segment_bits)
+    merge = _merged_counters(segment_bits, places)
     since = np.full(slots, NEVER, np.uint8)
-    counters = None
     for step in range(2 * SHARDS):
         table = spark.sparkContext.broadcast(pa.compress(since.tobytes(), codec="zstd", asbytes=True))
         shard = stored.where(F.col("shard") == step % SHARDS).select("lang", "text")
-        shard.mapInArrow(_scan(step, slots, table), _STEP_SCHEMA).write.parquet(f"{folder}/steps/{step}")
+        shard.mapInArrow(_scan(step, counter_bits, segment_bits, slots, table), _STEP_SCHEMA).write.parquet(f"{folder}/steps/{step}")
         if step < SHARDS:
-            new = spark.read.parquet(f"{folder}/steps/{step}").where("segment IS NOT NULL").select("segment", "part", "counters")
-            counters = new if counters is None else counters.unionByName(new)
-            parts = (counters.agg(F.max("part")).first()[0] or 0) + 1
-            while True:
-                counters = counters.groupBy("segment", F.expr(f"part div {MERGED_AT_ONCE}")).applyInPandas(merge, "segment int, part int, counters binary")
-                parts = -(-parts // MERGED_AT_ONCE)
-                if parts == 1:
-                    break
-            counters.write.parquet(f"{folder}/counters/{step}")
-            counters = spark.read.parquet(f"{folder}/counters/{step}")
-            for row in counters.toLocalIterator():
-                reached = np.frombuffer(pa.decompress(row["counters"], segment_slots, codec="zstd", asbytes=True), np.uint8) >= MIN_COUNT
-                of_segment = since[row["segment"] * segment_slots :][:segment_slots]
+            added = spark.read.schema(_STEP_SCHEMA).parquet(f"{folder}/steps/{step}").where("segment IS NOT NULL").select("segment", "counters", "n")
+            if step:
+                added = added.unionByName(spark.read.parquet(f"{folder}/counters/{step - 1}").drop("reached"))
+            added.groupBy("segment").applyInPandas(merge, "segment int, counters binary, n bigint, reached binary").write.parquet(f"{folder}/counters/{step}")
+            for row in spark.read.parquet(f"{folder}/counters/{step}").select("segment", "reached").collect():
+                reached = np.unpackbits(np.frombuffer(row["reached"], np.uint8), count=places).astype(bool)
+                of_segment = since[row["segment"] * places :][:places]
                 of_segment[reached & (of_segment == NEVER)] = step + 1
         table.destroy()
     counted = spark.read.schema(_STEP_SCHEMA).parquet(*[f"{folder}/steps/{step}" for step in range(2 * SHARDS)]).where("phrase IS NOT NULL")

@@ -80,6 +80,19 @@ def test_collocations_with_crowded_counters(docs, rows, monkeypatch):
     assert sorted(map(tuple, collocations.collocations(docs, top=10_000).collect())) == _plain_collocations(rows)
 
 
+def test_rare_phrases_are_not_counted_for_nothing(spark, scratch_dir, monkeypatch):
+    """Rare phrases don't fill the table of frequent ones, however many there are."""
+    monkeypatch.setattr(collocations, "MAX_SLOTS", 1 << 12)
+    monkeypatch.setattr(collocations, "fresh_work_dir", lambda *_: f"{scratch_dir}/phrases")
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(300)}" for _ in range(500)) + ". New York city" for _ in range(200)]
+    docs = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").repartition(4)
+    frequent = {r["phrase"]: r["n"] for r in collocations.phrase_counts(docs).where("words > 1").collect()}
+    assert frequent["new york city"] == 200
+    counted = spark.read.parquet(*[f"{scratch_dir}/phrases/steps/{i}" for i in range(8)]).where("words > 1").select("phrase").distinct().count()
+    assert counted < 20_000  # of about 170,000 different ones
+
+
 def _one_edit(a: str, b: str) -> bool:
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) == 1
