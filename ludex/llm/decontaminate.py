@@ -17,11 +17,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludex.session import cut_lineage
+from ludex.session import BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.75
-BROADCAST_ROWS = 1_000_000  # sketch values (24 bytes each) up to which they are sent to every executor
 
 
 def _words() -> Column:
@@ -108,4 +107,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, containment: float
     keyed = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
     hit = contained_items(keyed, benchmark, containment, SHINGLE_WORDS).select(F.col("doc_id.doc_id").alias("_hit"), F.col("doc_id.text_hash").alias("_hit_text"))
     same = F.col("doc_id").eqNullSafe(F.col("_hit")) & (F.xxhash64("text") == F.col("_hit_text"))
-    return docs.join(hit.distinct().transform(cut_lineage), same, "left_anti")
+    return docs.join(hit.distinct().transform(cut_lineage).transform(broadcast_if_small), same, "left_anti")

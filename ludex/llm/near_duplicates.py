@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from ludex.llm.words import mix, shingle_set, slices, texts_of, word_hash_cache
 from ludex.operators.components import connected_components
-from ludex.session import cut_lineage
+from ludex.session import BROADCAST_ROWS, broadcast_if_small, cut_lineage
 
 GROUPS = 14  # groups in each of the two collections
 GROUP_VALUES = 3  # MinHash values in a group
@@ -183,7 +183,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     families = _families(members).transform(cut_lineage)
     sized = families.join(members.select("member", "text_hash", "n_shingles"), "member")
     blocks = sized.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    wanted = sized.join(blocks, "family").select("member", "family", "blocks", "text_hash")
+    wanted = sized.join(blocks, "family").select("member", "family", "blocks", "text_hash").transform(cut_lineage)
+    if wanted.count() <= BROADCAST_ROWS:  # then texts that aren't compared needn't move
+        source = source.join(F.broadcast(wanted.select("text_hash")), "text_hash", "left_semi")
     # One text for each hash before anything else: copies go where they are read, not into one task.
     texts = source.groupBy("text_hash").agg(F.any_value("text").alias("text")).join(wanted, "text_hash")
     compared = (
@@ -219,6 +221,6 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
         F.bool_or("kept").alias("kept"), F.count(F.lit(1)).alias("n")
     ).where("NOT kept OR n > 1").transform(cut_lineage)
     match = F.col("doc_id").eqNullSafe(F.col("_d")) & F.xxhash64("text").eqNullSafe(F.col("_h"))
-    single = docs.join(keys.select("_d", "_h"), match, "left_anti")
-    repeated = docs.join(keys.where("kept").select("_d", "_h"), match, "inner")
+    single = docs.join(keys.select("_d", "_h").transform(broadcast_if_small), match, "left_anti")
+    repeated = docs.join(keys.where("kept").select("_d", "_h").transform(broadcast_if_small), match, "inner")
     return single.unionByName(repeated.dropDuplicates(["_d", "_h"]).select(*docs.columns))

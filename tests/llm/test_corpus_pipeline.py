@@ -42,3 +42,17 @@ def test_empty_documents(spark, small_dir):
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, small_dir).isEmpty()
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark, small_dir, capsys):
+    """Documents to drop are sent to the texts, also where Spark itself would broadcast nothing."""
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+            stage(spark, docs, small_dir).explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
